@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admitflow.plans import analyses
+from admitflow.plans import analyses, approximate, dashboard, profiles
 from admitflow.sources.tables import read_admissions
 
 
@@ -51,3 +51,127 @@ def demographic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blood_type_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.blood_type_concentration(read_admissions(spark, data_dir))
+
+
+def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.kpi_summary(read_admissions(spark, data_dir))
+
+
+def risk_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.risk_tier_distribution(read_admissions(spark, data_dir))
+
+
+def monthly_volume_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.monthly_volume_revenue(read_admissions(spark, data_dir))
+
+
+def medication_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.medication_outcome_mix(read_admissions(spark, data_dir))
+
+
+def hospital_stay_vs_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.hospital_stay_vs_cost(read_admissions(spark, data_dir))
+
+
+def billing_by_insurer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.billing_by_insurer(read_admissions(spark, data_dir))
+
+
+def negative_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.negative_billing_audit(read_admissions(spark, data_dir))
+
+
+def yearly_emergency_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.yearly_emergency_share(read_admissions(spark, data_dir))
+
+
+def readmission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.readmission_summary(read_admissions(spark, data_dir))
+
+
+def top_condition_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_condition_by_demographic(read_admissions(spark, data_dir))
+
+
+def best_medication_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.best_medication_by_condition(read_admissions(spark, data_dir))
+
+
+def top_payer_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_payer_by_condition(read_admissions(spark, data_dir))
+
+
+def repeated_admission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.repeated_admission_rows(read_admissions(spark, data_dir))
+
+
+def distinct_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.distinct_admissions(read_admissions(spark, data_dir))
+
+
+def implausible_admissions_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.implausible_admissions_audit(read_admissions(spark, data_dir))
+
+
+def table_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.table_contract_violations(read_admissions(spark, data_dir))
+
+
+def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.name_variant_groups(read_admissions(spark, data_dir))
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.column_null_profile(read_admissions(spark, data_dir))
+
+
+def comorbidity_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.comorbidity_patterns(read_admissions(spark, data_dir))
+
+
+def critical_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.critical_risk_profile(read_admissions(spark, data_dir))
+
+
+def patient_lifetime_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.patient_lifetime_rank(read_admissions(spark, data_dir))
+
+
+def readmission_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.readmission_gaps(read_admissions(spark, data_dir))
+
+
+def hospital_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.hospital_monthly_trend(read_admissions(spark, data_dir))
+
+
+def payer_mix_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.payer_mix_by_hospital(read_admissions(spark, data_dir))
+
+
+def age_band_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.age_band_risk_matrix(read_admissions(spark, data_dir))
+
+
+def stay_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.stay_length_distribution(read_admissions(spark, data_dir))
+
+
+def insurer_monthly_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.insurer_monthly_billing(read_admissions(spark, data_dir))
+
+
+def doctor_hospital_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.doctor_hospital_mix(read_admissions(spark, data_dir))
+
+
+def approx_patients_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_patients_by_hospital(read_admissions(spark, data_dir))
+
+
+def approx_monthly_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_monthly_distinct_patients(read_admissions(spark, data_dir))
+
+
+def billing_percentiles_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.billing_percentiles_by_condition(read_admissions(spark, data_dir))
