@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admitflow.plans import analyses, approximate, dashboard, profiles
-from admitflow.sources.tables import read_admissions
+from admitflow.plans import analyses, approximate, cleaning, dashboard, profiles
+from admitflow.sources.csv_lines import parse_extract_lines
+from admitflow.sources.tables import read_admission_extract, read_admissions, read_extract_lines
 
 
 def billing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +176,32 @@ def approx_monthly_distinct_patients(spark: SparkSession, data_dir: str) -> Data
 
 def billing_percentiles_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.billing_percentiles_by_condition(read_admissions(spark, data_dir))
+
+
+def extract_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.extract_contract_violations(read_admission_extract(spark, data_dir))
+
+
+def clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_extract(read_admission_extract(spark, data_dir))
+
+
+def extract_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.extract_duplicate_groups(read_admission_extract(spark, data_dir))
+
+
+def extract_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.extract_file_summary(read_admission_extract(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.late_arrivals(read_admission_extract(spark, data_dir))
+
+
+def csv_extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_extract_lines(read_extract_lines(spark, data_dir)).records
+
+
+def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = parse_extract_lines(read_extract_lines(spark, data_dir)).records
+    return cleaning.clean_extract(records)
