@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admitflow.plans import analyses, approximate, cleaning, dashboard, profiles
+from admitflow.operators.materialize import work_path
+from admitflow.plans import analyses, approximate, cleaning, dashboard, loading, models, profiles
 from admitflow.sources.csv_lines import parse_extract_lines
 from admitflow.sources.tables import read_admission_extract, read_admissions, read_extract_lines
 
@@ -205,3 +206,21 @@ def csv_extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     records = parse_extract_lines(read_extract_lines(spark, data_dir)).records
     return cleaning.clean_extract(records)
+
+
+def already_loaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.already_loaded_records(read_admissions(spark, data_dir), read_admission_extract(spark, data_dir))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and load the extract into a fresh table under the session's checkpoint folder
+    and write the ten analyses there; returns one row per analysis with its row count."""
+    return loading.full_refresh(spark, read_admission_extract(spark, data_dir), work_path(spark, "full_refresh"))
+
+
+def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stay_length_model(read_admissions(spark, data_dir))
+
+
+def abnormal_result_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.abnormal_result_model(read_admissions(spark, data_dir))

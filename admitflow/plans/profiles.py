@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admitflow.functions import exprs as X
+from admitflow.functions.contract import table_row_reasons
 from admitflow.functions.text import normalized_name
 from admitflow.operators.aggregates import sorted_distinct_list
 from admitflow.operators.materialize import materialize
@@ -18,7 +19,7 @@ from admitflow.operators.ranking import global_rank
 from admitflow.operators.rows import row_counts
 from admitflow.operators.windows import growth_pct, previous_value, share_of_partition
 from admitflow.plans.dashboard import with_risk
-from admitflow.schema import ADMISSION_COLUMNS, REQUIRED_COLUMNS, TEXT_LIMITS
+from admitflow.schema import ADMISSION_COLUMNS
 
 
 def repeated_admission_rows(admissions: DataFrame) -> DataFrame:
@@ -77,18 +78,10 @@ WHERE age < 0 OR discharge_date < date_of_admission
 """
 
 
-def contract_reasons_of_table_rows() -> F.Column:
-    """Sorted reasons a typed admissions row breaks the table contract: 'COL:missing' for a
-    null required column, 'COL:too_long' for text over its limit (in characters)."""
-    checks = [F.when(F.col(c).isNull(), F.lit(f"{c}:missing")) for c in REQUIRED_COLUMNS]
-    checks += [F.when(F.length(c) > F.lit(limit), F.lit(f"{c}:too_long")) for c, limit in TEXT_LIMITS.items()]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
-
-
 def table_contract_violations(admissions: DataFrame) -> DataFrame:
     """Rows of the loaded table that break the table contract, with every reason."""
     return (
-        admissions.withColumn("reasons", contract_reasons_of_table_rows())
+        admissions.withColumn("reasons", table_row_reasons())
         .where(F.size("reasons") > 0)
         .select(*ADMISSION_COLUMNS, "reasons")
     )
