@@ -21,55 +21,39 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def is_missing(c: str | Column) -> Column:
     c = col(c)
-    return c.isNull() | (c == F.lit("")) | c.isin(MISSING_TOKENS)
+    return c.isNull() | c.isin("", *MISSING_TOKENS)
 
 
 def present(c: str | Column) -> Column:
-    """The text itself, or null when the field is missing."""
+    """The text itself, or null when the field is missing (null input stays null)."""
     c = col(c)
-    return F.when(~is_missing(c), c)
+    return F.when(~c.isin("", *MISSING_TOKENS), c)
 
 
 def is_plain_numeral(c: str | Column) -> Column:
     return col(c).rlike(PLAIN_NUMERAL)
 
 
-def _sign(c: Column) -> Column:
-    return F.when(c.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-
-
-def _int_digits(c: Column) -> Column:
-    """Integer digits of a plain numeral without leading zeros ('0' stays)."""
-    return F.regexp_replace(F.regexp_extract(c, r"^-?([0-9]+)", 1), r"^0+(?=[0-9])", "")
-
-
-def _fraction_digits(c: Column) -> Column:
-    """Fraction digits of a plain numeral without trailing zeros (may be empty)."""
-    return F.regexp_replace(F.regexp_extract(c, r"\.([0-9]+)$", 1), r"0+$", "")
-
-
 def canonical_numeral(c: str | Column) -> Column:
-    """One text per number for a plain numeral: '007.50' → '7.5', '-0.0' → '0'."""
+    """One text per number for a plain numeral ('007.50' → '7.5', '-0.0' → '0'); any other
+    text is returned unchanged. Each step is a regular expression anchored to the whole
+    numeral, applied in a chain, so the expression stays linear in size."""
     c = col(c)
-    digits = _int_digits(c)
-    fraction = _fraction_digits(c)
-    is_zero = (digits == F.lit("0")) & (fraction == F.lit(""))
-    sign = F.when(is_zero, F.lit("")).otherwise(_sign(c))
-    return F.concat(sign, digits, F.when(fraction != F.lit(""), F.concat(F.lit("."), fraction)).otherwise(F.lit("")))
+    no_leading_zeros = F.regexp_replace(c, r"^(-?)0+([0-9]+(\.[0-9]+)?)$", "$1$2")
+    no_zero_fraction = F.regexp_replace(no_leading_zeros, r"^(-?[0-9]+)\.0+$", "$1")
+    no_trailing_zeros = F.regexp_replace(no_zero_fraction, r"^(-?[0-9]+\.[0-9]*[1-9])0+$", "$1")
+    return F.regexp_replace(no_trailing_zeros, r"^-0$", "0")
 
 
 def numeric_key(c: str | Column) -> Column:
     """Comparison key of an age or bill field: null when missing, the canonical numeral when
     the text is a plain numeral, else the exact text (a non-numeral never equals a numeral)."""
-    c = col(c)
-    return F.when(is_missing(c), F.lit(None).cast("string")).when(is_plain_numeral(c), canonical_numeral(c)).otherwise(c)
+    return canonical_numeral(present(c))
 
 
 def truncated_age(numeral: str | Column) -> Column:
     """Integer part of a plain numeral as int (truncation toward zero); null outside 32 bits."""
-    numeral = col(numeral)
-    text = F.concat(_sign(numeral), _int_digits(numeral))
-    return text.try_cast("int")
+    return F.regexp_extract(col(numeral), r"^(-?[0-9]+)", 1).try_cast("int")
 
 
 def _cents_magnitude(numeral: Column) -> Column:
@@ -77,8 +61,7 @@ def _cents_magnitude(numeral: Column) -> Column:
 
     Rounding to cents half away from zero depends on the first three fraction digits only,
     so the cut loses nothing. Null when the integer part has more than 35 digits."""
-    first_three = F.rpad(F.substring(F.regexp_extract(numeral, r"\.([0-9]+)$", 1), 1, 3), 3, "0")
-    return F.concat(_int_digits(numeral), F.lit("."), first_three).try_cast("decimal(38,3)")
+    return F.regexp_extract(numeral, r"^-?([0-9]+(\.[0-9]{1,3})?)", 1).try_cast("decimal(38,3)")
 
 
 def bill_out_of_range(numeral: str | Column) -> Column:
@@ -88,12 +71,12 @@ def bill_out_of_range(numeral: str | Column) -> Column:
 
 
 def bill_in_cents(numeral: str | Column) -> Column:
-    """A plain numeral rounded to cents, half away from zero, as decimal(10,2); null when it
-    is not a plain numeral or its rounded absolute value reaches the limit of 10^8."""
+    """A plain numeral rounded to cents, half away from zero, as decimal(10,2); null when
+    its rounded absolute value reaches the limit of 10^8."""
     numeral = col(numeral)
     rounded = F.round(_cents_magnitude(numeral), 2)
     signed = F.when(numeral.startswith("-"), -rounded).otherwise(rounded)
-    return F.when(is_plain_numeral(numeral) & ~bill_out_of_range(numeral), signed.cast("decimal(10,2)"))
+    return F.when(rounded < F.lit(BILL_LIMIT), signed.cast("decimal(10,2)"))
 
 
 def iso_date(c: str | Column) -> Column:

@@ -62,18 +62,26 @@ def parse_extract_lines(lines: DataFrame) -> ParsedExtract:
         )
     )
     check_headers(headers)
+    # Per file, the position of each field in its lines: computed once per file.
+    positions = headers.select(
+        "file_name",
+        *[F.array_position(F.col("_header"), F.lit(header)).cast("int").alias(f"_at_{column}") for header, column in RAW_FIELDS],
+    )
 
     data = (
         text.where((F.col("line_number") > 1) & (F.col("line") != F.lit("")))
         .select("file_name", "line_number", "line", _tokens(F.col("line")).alias("t"))
+        .select(
+            "file_name",
+            "line_number",
+            "line",
+            F.col("t._malformed").alias("_malformed"),
+            F.array(*[F.col(f"t.f{i}") for i in range(_WIDTH)]).alias("_tokens"),
+        )
     )
-    malformed = data.where(F.col("t._malformed").isNotNull()).select("file_name", "line_number", "line")
-    parsed = data.where(F.col("t._malformed").isNull()).join(headers.select("file_name", "_header"), "file_name", "inner")
-    tokens = F.array(*[F.col(f"t.f{i}") for i in range(_WIDTH)])
-    fields = []
-    for header, column in RAW_FIELDS:
-        position = F.array_position(F.col("_header"), F.lit(header)).cast("int")
-        fields.append(present(F.element_at(tokens, position)).alias(column))
+    malformed = data.where(F.col("_malformed").isNotNull()).select("file_name", "line_number", "line")
+    parsed = data.where(F.col("_malformed").isNull()).join(positions, "file_name", "inner")
+    fields = [present(F.element_at("_tokens", F.col(f"_at_{column}"))).alias(column) for _, column in RAW_FIELDS]
     records = parsed.select("file_name", "line_number", *fields)
     return ParsedExtract(records=records.select("file_name", "line_number", *RAW_COLUMNS), malformed=malformed)
 
