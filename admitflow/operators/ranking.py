@@ -14,7 +14,7 @@ operators compute the same numbers in distributed steps:
    key are split by a salt and numbered within (key, salt), so no key lands in one task.
 
 The plain window versions are kept as `window_rank` and `window_ntile`: they are the
-reference for tests and fine for inputs known to be small.
+oracle in tests and fine for inputs known to be small.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ def global_rank(
 
 
 def window_rank(df: DataFrame, value: str, rank_col: str = "rank", *, descending: bool = True, nulls_first: bool = True) -> DataFrame:
-    """RANK() with a plain global window: one task; for small inputs and as a test reference."""
+    """RANK() with a plain global window: one task; for small inputs and as a test oracle."""
     if descending:
         order = F.desc_nulls_first(value) if nulls_first else F.desc_nulls_last(value)
     else:

@@ -171,7 +171,7 @@ def late_arrivals(extract: DataFrame, max_days: int = 30) -> DataFrame:
     return dated.where(F.col("days_late") > F.lit(max_days))
 
 
-# Reference statements in DuckDB SQL over a view named `admission_extract`. They share one
+# Statements of record in DuckDB SQL over a view named `admission_extract`. They share one
 # normalising step, written independently of the Spark expressions above.
 _NORMALIZED_EXTRACT_SQL = """
 missing_free AS (
