@@ -75,6 +75,24 @@ def _rows_before(hist: DataFrame, count_col: str, extra_order: list[str], bucket
     return keyed.withColumn("_before", offset + before_in_bucket).drop("_od", "_b"), running
 
 
+def rank_lookup(
+    df: DataFrame,
+    value: str,
+    rank_col: str = "rank",
+    *,
+    descending: bool = True,
+    nulls_first: bool = True,
+    buckets: int | None = None,
+    rel_error: float = 0.001,
+) -> DataFrame:
+    """One row per distinct value of numeric column `value` (null included) with its RANK()
+    over all rows of `df`: columns `_v` and `rank_col`. Join it back with a null-safe match."""
+    hist = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    hist = _with_order_columns(hist, descending, nulls_first)
+    before, _ = _rows_before(hist, "_n", [], buckets, rel_error)
+    return before.select("_v", (F.col("_before") + 1).cast("int").alias(rank_col))
+
+
 def global_rank(
     df: DataFrame,
     value: str,
@@ -91,11 +109,8 @@ def global_rank(
     descending with nulls first, so a null value ranks 1. `df` is read twice, so pass a
     materialised DataFrame (see `admitflow.operators.materialize`).
     """
-    hist = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    hist = _with_order_columns(hist, descending, nulls_first)
-    before, _ = _rows_before(hist, "_n", [], buckets, rel_error)
-    before = before.select("_v", (F.col("_before") + 1).cast("int").alias(rank_col))
-    return df.join(before, df[value].eqNullSafe(before["_v"]), "inner").drop("_v")
+    lookup = rank_lookup(df, value, rank_col, descending=descending, nulls_first=nulls_first, buckets=buckets, rel_error=rel_error)
+    return df.join(lookup, df[value].eqNullSafe(lookup["_v"]), "inner").drop("_v")
 
 
 def window_rank(df: DataFrame, value: str, rank_col: str = "rank", *, descending: bool = True, nulls_first: bool = True) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from admitflow.functions import exprs as X
 from admitflow.operators.aggregates import sorted_distinct_list
 from admitflow.operators.materialize import broadcast_if_small, materialize
-from admitflow.operators.ranking import global_ntile, global_rank
+from admitflow.operators.ranking import global_ntile, rank_lookup
 from admitflow.operators.windows import growth_pct, previous_value, share_of_partition
 
 PEER_GROUP = ["medical_condition", "admission_type"]
@@ -139,8 +139,10 @@ def doctor_scorecard(admissions: DataFrame) -> DataFrame:
     )
     # Read three times below (two rank histograms and the report): compute it once.
     per_doctor = materialize(per_doctor)
-    ranked = global_rank(per_doctor, "total_patients", "volume_rank")
-    ranked = global_rank(materialize(ranked), "_mean_bill", "billing_rank")
+    by_volume = rank_lookup(per_doctor, "total_patients", "volume_rank")
+    by_bill = rank_lookup(per_doctor, "_mean_bill", "billing_rank")
+    ranked = per_doctor.join(by_volume, per_doctor["total_patients"].eqNullSafe(by_volume["_v"])).drop("_v")
+    ranked = ranked.join(by_bill, ranked["_mean_bill"].eqNullSafe(by_bill["_v"])).drop("_v")
     return ranked.select(
         "doctor",
         "total_patients",

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitflow.operators.materialize import materialize
+from admitflow.operators.materialize import broadcast_if_small, materialize
 from admitflow.operators.rows import anti_join_rows, null_safe_match, row_counts
 from admitflow.plans import analyses, cleaning
 from admitflow.schema import ADMISSION_COLUMNS
@@ -31,8 +31,8 @@ def merge_new_admissions(spark: SparkSession, extract: DataFrame, table_path: st
     """Idempotent load: append one copy of each distinct cleaned row that the table does not
     already hold (all 14 columns equal, null equal to null). Existing rows are never updated
     or deleted, and running the merge again appends nothing. Returns the merged table."""
-    cleaned = cleaning.clean_extract(extract).distinct()
-    existing = warehouse.read_table(spark, table_path)
+    cleaned = materialize(cleaning.clean_extract(extract).distinct())
+    existing = rows_like(warehouse.read_table(spark, table_path), cleaned)
     # Computed once and cut from the table it was compared with, before writing into it.
     new_rows = materialize(anti_join_rows(cleaned, existing, ADMISSION_COLUMNS))
     if not new_rows.isEmpty():
@@ -40,13 +40,28 @@ def merge_new_admissions(spark: SparkSession, extract: DataFrame, table_path: st
     return warehouse.read_table(spark, table_path)
 
 
+def rows_like(table: DataFrame, batch: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """The rows of `table` equal (all 14 columns, null-safe) to some row of `batch`.
+
+    A load batch is usually small next to the table. The admission-date range of the batch
+    is pushed to the table scan. When the batch has at most `max_broadcast_rows` rows it is
+    broadcast after that count, so the table is scanned once and never shuffled; a larger
+    batch is joined with a shuffle."""
+    first, last = batch.agg(F.min("date_of_admission"), F.max("date_of_admission")).first()
+    if first is None:
+        return table.limit(0)
+    candidates = table.where(F.col("date_of_admission").between(F.lit(first), F.lit(last)))
+    keys = broadcast_if_small(batch.select(*ADMISSION_COLUMNS), max_broadcast_rows)
+    return candidates.join(keys, null_safe_match(candidates, keys, ADMISSION_COLUMNS), "left_semi")
+
+
 def already_loaded_records(admissions: DataFrame, extract: DataFrame) -> DataFrame:
     """Distinct cleaned rows that the table already holds, with the number of copies there.
 
     The table side is first collapsed to one row per distinct value with its count, so the
     join sees each value once however often a batch was appended."""
-    cleaned = cleaning.clean_extract(extract).distinct()
-    copies = row_counts(admissions, ADMISSION_COLUMNS, "existing_copies")
+    cleaned = materialize(cleaning.clean_extract(extract).distinct())
+    copies = row_counts(rows_like(admissions, cleaned), ADMISSION_COLUMNS, "existing_copies")
     joined = cleaned.join(copies, null_safe_match(cleaned, copies, ADMISSION_COLUMNS), "inner")
     return joined.select(*[cleaned[c] for c in ADMISSION_COLUMNS], copies["existing_copies"])
 

@@ -7,8 +7,9 @@ commas, and a doubled quote inside it stands for one quote. One trailing carriag
 is dropped and empty lines are skipped. A line whose field count differs from the
 header's is malformed and set aside with its file and line number. Values are not trimmed.
 
-Lines are parsed where they are read; the only shuffle joins each data line to its file's
-header (one row per file), which AQE turns into a broadcast when the file list is small.
+Lines are parsed where they are read. When all files share one header layout (the usual
+case, checked with a query that returns at most two rows) field positions are constants
+and nothing is shuffled; otherwise each line is joined to its file's field positions.
 """
 
 from __future__ import annotations
@@ -62,26 +63,29 @@ def parse_extract_lines(lines: DataFrame) -> ParsedExtract:
         )
     )
     check_headers(headers)
-    # Per file, the position of each field in its lines: computed once per file.
-    positions = headers.select(
-        "file_name",
-        *[F.array_position(F.col("_header"), F.lit(header)).cast("int").alias(f"_at_{column}") for header, column in RAW_FIELDS],
-    )
+    layouts = [row["_header"] for row in headers.select("_header").distinct().limit(2).collect()]
 
+    # `inline` turns the parsed struct into columns. As a generator it is evaluated once per
+    # line, so filters pushed down later cannot copy the parse into every field reference.
     data = (
         text.where((F.col("line_number") > 1) & (F.col("line") != F.lit("")))
-        .select("file_name", "line_number", "line", _tokens(F.col("line")).alias("t"))
-        .select(
-            "file_name",
-            "line_number",
-            "line",
-            F.col("t._malformed").alias("_malformed"),
-            F.array(*[F.col(f"t.f{i}") for i in range(_WIDTH)]).alias("_tokens"),
-        )
+        .select("file_name", "line_number", "line", F.inline(F.array(_tokens(F.col("line")))))
     )
     malformed = data.where(F.col("_malformed").isNotNull()).select("file_name", "line_number", "line")
-    parsed = data.where(F.col("_malformed").isNull()).join(positions, "file_name", "inner")
-    fields = [present(F.element_at("_tokens", F.col(f"_at_{column}"))).alias(column) for _, column in RAW_FIELDS]
+    parsed = data.where(F.col("_malformed").isNull())
+    if len(layouts) == 1:
+        # Every file has the same header: field positions are constants and no line moves.
+        at = {header: layouts[0].index(header) for header, _ in RAW_FIELDS}
+        fields = [present(F.col(f"f{at[header]}")).alias(column) for header, column in RAW_FIELDS]
+    else:
+        # Files differ in layout: join each line to its file's field positions.
+        positions = headers.select(
+            "file_name",
+            *[F.array_position(F.col("_header"), F.lit(header)).cast("int").alias(f"_at_{column}") for header, column in RAW_FIELDS],
+        )
+        parsed = parsed.join(positions, "file_name", "inner")
+        tokens = F.array(*[F.col(f"f{i}") for i in range(_WIDTH)])
+        fields = [present(F.element_at(tokens, F.col(f"_at_{column}"))).alias(column) for _, column in RAW_FIELDS]
     records = parsed.select("file_name", "line_number", *fields)
     return ParsedExtract(records=records.select("file_name", "line_number", *RAW_COLUMNS), malformed=malformed)
 
