@@ -224,3 +224,11 @@ def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abnormal_result_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.abnormal_result_model(read_admissions(spark, data_dir))
+
+
+def readmission_within_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.readmission_within_days(read_admissions(spark, data_dir))
+
+
+def length_of_stay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.length_of_stay_outliers(read_admissions(spark, data_dir))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from admitflow.functions import exprs as X
 from admitflow.operators.aggregates import sorted_distinct_list
-from admitflow.operators.materialize import broadcast_if_small, materialize
+from admitflow.operators.materialize import materialize
+from admitflow.operators.outliers import peer_zscores
 from admitflow.operators.ranking import global_ntile, rank_lookup
 from admitflow.operators.windows import growth_pct, previous_value, share_of_partition
 
@@ -27,17 +28,9 @@ def billing_anomalies(admissions: DataFrame, z: float = 2.0, tolerance: float =
     """Admissions whose bill is more than `z` sample standard deviations above the mean bill
     of their (condition, admission type) peer group. Every row counts towards its own group;
     a z within `tolerance` of the limit is not above it. Sorted by z descending."""
-    stats = admissions.groupBy(*PEER_GROUP).agg(
-        X.money_mean("billing_amount").alias("_mean"),
-        X.mean_rounded("billing_amount", 2).alias("condition_avg"),
-        F.stddev_samp("billing_amount").alias("_sd"),
-    )
-    # One row per peer group: broadcast after checking that it is small, else shuffle-join.
-    stats = broadcast_if_small(stats)
     scored = (
-        admissions.where(F.col("billing_amount").isNotNull())
-        .join(stats, PEER_GROUP, "inner")
-        .withColumn("_z", F.try_divide((F.col("billing_amount") - F.col("_mean")).cast("double"), F.col("_sd")))
+        peer_zscores(admissions.where(F.col("billing_amount").isNotNull()), PEER_GROUP, "billing_amount")
+        .withColumnRenamed("_mean_rounded", "condition_avg")
         .where(F.col("_z") > F.lit(z + tolerance))
     )
     return scored.select(

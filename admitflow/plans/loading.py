@@ -104,7 +104,7 @@ def full_refresh(spark: SparkSession, extract: DataFrame, work_dir: str, output:
 
     `work_dir` must be a new folder: the job creates everything in it and replaces nothing."""
     cleaned = run_cleaning_job(extract, f"{work_dir}/cleaned_csv", f"{work_dir}/rejects")
-    table = f"{work_dir}/admissions"
+    table = warehouse.new_table(spark, work_dir)
     warehouse.append(warehouse.read_csv(spark, cleaned.cleaned_csv), table)
     reloaded = warehouse.read_table(spark, table)
     written = []

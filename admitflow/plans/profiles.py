@@ -7,7 +7,7 @@ per doctor and hospital, per patient). Each function takes the admissions DataFr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitflow.functions import exprs as X
@@ -15,6 +15,7 @@ from admitflow.functions.contract import table_row_reasons
 from admitflow.functions.text import normalized_name
 from admitflow.operators.aggregates import sorted_distinct_list
 from admitflow.operators.materialize import materialize
+from admitflow.operators.outliers import peer_zscores
 from admitflow.operators.ranking import global_rank
 from admitflow.operators.rows import row_counts
 from admitflow.operators.windows import growth_pct, previous_value, share_of_partition
@@ -418,3 +419,82 @@ SELECT doctor, hospital, admissions,
 FROM s
 """
 
+
+
+def readmission_within_days(admissions: DataFrame, days: int = 30) -> DataFrame:
+    """Per hospital: admissions, those followed by another admission of the same patient
+    name within `days` days (on a later day), and that share: the readmission rate.
+
+    Rows are first collapsed to (name, day) for the next-admission lookup and to
+    (name, day, hospital) for counting, so no window or join sees raw rows."""
+    per_day = admissions.groupBy("name", "date_of_admission").agg(F.count(F.lit(1)).alias("_n"))
+    per_day = per_day.withColumn(
+        "_next", F.lead("date_of_admission").over(Window.partitionBy("name").orderBy("date_of_admission"))
+    ).withColumn("_readmitted", F.coalesce(F.datediff("_next", "date_of_admission") <= F.lit(days), F.lit(False)))
+    per_hospital_day = admissions.groupBy("name", "date_of_admission", "hospital").agg(F.count(F.lit(1)).alias("_rows"))
+    flagged = per_hospital_day.join(per_day.select("name", "date_of_admission", "_readmitted"), ["name", "date_of_admission"])
+    per_hospital = flagged.groupBy("hospital").agg(
+        F.sum("_rows").alias("admissions"),
+        F.coalesce(F.sum(F.when(F.col("_readmitted"), F.col("_rows"))), F.lit(0)).cast("long").alias("readmissions"),
+    )
+    return per_hospital.withColumn("readmission_rate_pct", X.percent(F.col("readmissions"), F.col("admissions"))).orderBy(
+        F.desc("admissions"), "hospital"
+    )
+
+
+READMISSION_WITHIN_DAYS_SQL = """
+WITH d AS (
+    SELECT name, date_of_admission,
+           lead(date_of_admission) OVER (PARTITION BY name ORDER BY date_of_admission) AS next_day
+    FROM (SELECT DISTINCT name, date_of_admission FROM admissions)
+), h AS (
+    SELECT a.hospital, count(*) AS admissions,
+           count(*) FILTER (WHERE d.next_day - a.date_of_admission <= 30) AS readmissions
+    FROM admissions a JOIN d ON a.name = d.name AND a.date_of_admission = d.date_of_admission
+    GROUP BY a.hospital
+)
+SELECT hospital, admissions, readmissions,
+       CAST((2000 * readmissions + admissions) // (2 * admissions) AS DECIMAL(38,0)) * 0.1 AS readmission_rate_pct
+FROM h ORDER BY admissions DESC, hospital
+"""
+
+
+def length_of_stay_outliers(admissions: DataFrame, z: float = 2.0, tolerance: float = 1e-9) -> DataFrame:
+    """Admissions whose stay is more than `z` sample deviations above the mean stay of their
+    (condition, admission type) peer group; the stay counterpart of billing anomalies."""
+    stays = admissions.withColumn("length_of_stay", X.stay_days()).where(F.col("length_of_stay").isNotNull())
+    scored = peer_zscores(stays, ["medical_condition", "admission_type"], "length_of_stay").where(F.col("_z") > F.lit(z + tolerance))
+    return scored.select(
+        "name",
+        "age",
+        "medical_condition",
+        "admission_type",
+        "hospital",
+        "length_of_stay",
+        F.col("_mean_rounded").alias("condition_avg_stay"),
+        X.round_half_up("_sd", 2).alias("condition_stddev_stay"),
+        X.round_half_up("_z", 2).alias("z_score"),
+        F.lit("LONG STAY").alias("flag"),
+    ).orderBy(F.desc("z_score"))
+
+
+LENGTH_OF_STAY_OUTLIERS_SQL = """
+WITH s AS (
+    SELECT *, CAST(discharge_date - date_of_admission AS INTEGER) AS length_of_stay
+    FROM admissions WHERE discharge_date IS NOT NULL
+), peer AS (
+    SELECT medical_condition, admission_type, sum(length_of_stay) AS total, count(*) AS n,
+           stddev_samp(CAST(length_of_stay AS DOUBLE)) AS sd
+    FROM s GROUP BY 1, 2
+), z AS (
+    SELECT s.*, p.total, p.n, p.sd,
+           (s.length_of_stay - CAST(p.total AS DOUBLE) / p.n) / NULLIF(p.sd, 0) AS z
+    FROM s JOIN peer p ON s.medical_condition = p.medical_condition AND s.admission_type = p.admission_type
+)
+SELECT name, age, medical_condition, admission_type, hospital, length_of_stay,
+       CAST(sign(total) * ((200 * abs(total) + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 AS condition_avg_stay,
+       CAST(round(sd, 2) AS DECIMAL(38,2)) AS condition_stddev_stay,
+       CAST(round(z, 2) AS DECIMAL(38,2)) AS z_score,
+       'LONG STAY' AS flag
+FROM z WHERE z > 2 + 1e-9 ORDER BY z_score DESC
+"""

@@ -34,6 +34,35 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*ADMISSION_COLUMNS)
 
 
+def new_table(spark: SparkSession, root: str) -> str:
+    """Create an empty admissions table in a new folder under `root` and return its path.
+
+    A full refresh starts from such a table instead of dropping the old one: nothing that
+    exists is deleted, and readers of the old table are not disturbed."""
+    path = os.path.join(root, f"admissions-{new_load_id()}")
+    spark.createDataFrame([], ADMISSIONS_SCHEMA).write.mode("errorifexists").parquet(os.path.join(path, f"{LOAD_ID}=empty"))
+    return path
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Read an admissions table from an external database, split into `partitions` range
+    queries on a numeric column when one is given, so executors read it in parallel."""
+    if partition_column is not None:
+        df = spark.read.jdbc(url, table, partition_column, lower_bound, upper_bound, partitions, properties=properties)
+    else:
+        df = spark.read.jdbc(url, table, properties=properties)
+    return table_rows(df)
+
+
 def new_load_id() -> str:
     return uuid.uuid4().hex
 

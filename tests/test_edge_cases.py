@@ -221,3 +221,22 @@ def test_table_contract_violations(spark):
     rows = [admission(name="x" * 256, blood_type="ABCDEFGHIJK"), admission(gender=""), admission()]
     result = profiles.table_contract_violations(admissions(spark, rows)).collect()
     assert [r.reasons for r in result] == [["blood_type:too_long", "name:too_long"]]
+
+
+def test_long_stay_flagged(spark):
+    rows = [admission(stay=3) for _ in range(8)] + [admission(name="Long", stay=40), admission(name="NoDischarge", stay=None)]
+    result = profiles.length_of_stay_outliers(admissions(spark, rows)).collect()
+    assert [(r.name, r.length_of_stay, r.flag) for r in result] == [("Long", 40, "LONG STAY")]
+
+
+def test_readmission_within_days(spark):
+    day = datetime.date(2023, 5, 1)
+    rows = [
+        admission(name="A", hospital="H1", date_of_admission=day),
+        admission(name="A", hospital="H1", date_of_admission=day),  # repeated row: both count
+        admission(name="A", hospital="H2", date_of_admission=day + datetime.timedelta(days=30)),
+        admission(name="B", hospital="H1", date_of_admission=day),
+        admission(name="B", hospital="H1", date_of_admission=day + datetime.timedelta(days=31)),
+    ]
+    result = {r.hospital: (r.admissions, r.readmissions, r.readmission_rate_pct) for r in profiles.readmission_within_days(admissions(spark, rows)).collect()}
+    assert result == {"H1": (4, 2, D("50.0")), "H2": (1, 0, D("0.0"))}

@@ -75,3 +75,31 @@ def test_cleaning_job_writes_rows_and_rejects(spark, tmp_path):
     assert warehouse.read_csv(spark, out.cleaned_csv).count() == 1
     rejects = spark.read.parquet(out.rejects).collect()
     assert [r.reasons for r in rejects] == [["age:not_a_number"]]
+
+
+def test_new_table_starts_empty(spark, tmp_path):
+    path = warehouse.new_table(spark, str(tmp_path))
+    assert warehouse.read_table(spark, path).count() == 0
+    warehouse.append(admissions(spark, [admission()]), path)
+    assert warehouse.read_table(spark, path).count() == 1
+    assert warehouse.new_table(spark, str(tmp_path)) != path
+
+
+def test_raw_csv_files_read_from_storage(spark, tmp_path):
+    from admitflow.plans import cleaning
+    from admitflow.sources.csv_files import read_extract_csv
+    from tests.test_csv_lines import HEADER, csv_text, made_up_line
+
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    (folder / "a.csv").write_text(HEADER + "\n" + "\n".join(csv_text(made_up_line(i, name=f"P{i}, Jr")) for i in range(5)) + "\n")
+    (folder / "b.csv").write_text(HEADER + "\n" + csv_text(made_up_line(9, bill="NaN")) + "\n")
+    records = read_extract_csv(spark, str(folder))
+    assert records.count() == 6
+    assert records.where("billing_amount IS NULL").count() == 1
+    assert cleaning.clean_extract(records).count() == 6
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "c.csv").write_text(HEADER.replace(",Room Number", "") + "\n" + ",".join(["x"] * 14) + "\n")
+    with pytest.raises(Exception):
+        read_extract_csv(spark, str(bad)).collect()

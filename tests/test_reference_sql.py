@@ -49,6 +49,8 @@ WITH_SQL = {
     "stay_length_distribution": profiles.STAY_LENGTH_DISTRIBUTION_SQL,
     "insurer_monthly_billing": profiles.INSURER_MONTHLY_BILLING_SQL,
     "doctor_hospital_mix": profiles.DOCTOR_HOSPITAL_MIX_SQL,
+    "readmission_within_days": profiles.READMISSION_WITHIN_DAYS_SQL,
+    "length_of_stay_outliers": profiles.LENGTH_OF_STAY_OUTLIERS_SQL,
     "extract_contract_violations": cleaning.EXTRACT_CONTRACT_VIOLATIONS_SQL,
     "clean_extract": cleaning.CLEAN_EXTRACT_SQL,
     "extract_duplicate_groups": cleaning.EXTRACT_DUPLICATE_GROUPS_SQL,
