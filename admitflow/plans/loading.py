@@ -40,7 +40,7 @@ def merge_new_admissions(spark: SparkSession, extract: DataFrame, table_path: st
     return warehouse.read_table(spark, table_path)
 
 
-def rows_like(table: DataFrame, batch: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def rows_like(table: DataFrame, batch: DataFrame, max_broadcast_rows: int = 200_000) -> DataFrame:
     """The rows of `table` equal (all 14 columns, null-safe) to some row of `batch`.
 
     A load batch is usually small next to the table. The admission-date range of the batch

@@ -64,3 +64,34 @@ def test_streamed_aggregates_equal_batch(spark, tmp_path):
     S.start_billing_anomalies(spark, glob, state, str(tmp_path / "c3"), max_files_per_trigger=1).awaitTermination()
     assert_same_rows(S.anomalies(spark, state).collect(), analyses.billing_anomalies(cleaned).collect())
     assert S.anomalies(spark, state).count() > 0
+
+
+def test_failed_batch_is_replayed_without_doubling(spark, tmp_path, monkeypatch):
+    first, second = waves(spark)
+    landing, table, run = (str(tmp_path / d) for d in ("landing", "table", "run"))
+    land(first, landing, 1)
+    land(second, landing, 2)
+    glob = os.path.join(landing, "*")
+    args = (spark, glob, table, os.path.join(run, "rejects"), os.path.join(run, "ckpt"))
+
+    real_append = warehouse.append
+    calls = []
+
+    def append_then_fail(batch, path, load_id=None, check=True):
+        written = real_append(batch, path, load_id, check)
+        calls.append(load_id)
+        if len(calls) == 2:
+            raise RuntimeError("made-up failure after the second batch wrote its rows")
+        return written
+
+    monkeypatch.setattr(warehouse, "append", append_then_fail)
+    query = S.start_extract_load(*args, max_files_per_trigger=1)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert len(calls) == 2
+    monkeypatch.setattr(warehouse, "append", real_append)
+    S.start_extract_load(*args, max_files_per_trigger=1).awaitTermination()
+    expected = cleaning.clean_extract(first.unionByName(second))
+    assert_same_rows(warehouse.read_table(spark, table).collect(), expected.collect())
