@@ -376,11 +376,17 @@ def hospital_efficiency(admissions: DataFrame, tiles: int = 4) -> DataFrame:
         X.percent(F.col("_abnormal"), F.col("total_patients")).alias("abnormal_rate_pct"),
         "num_doctors",
     )
+    # Read three times below (two tilings and the report): compute it once.
     report = materialize(report)
     # Ties are ordered by hospital name (salts=1): a tie group holds one row per hospital,
     # already aggregated, so even a large one is cheap to number in one task.
-    report = global_ntile(report, "avg_los_days", "hospital", tiles, "los_efficiency_quartile", salts=1)
-    report = global_ntile(materialize(report), "abnormal_rate_pct", "hospital", tiles, "outcome_quality_quartile", salts=1)
+    by_stay = global_ntile(report.select("hospital", "avg_los_days"), "avg_los_days", "hospital", tiles, "los_efficiency_quartile", salts=1)
+    by_outcome = global_ntile(
+        report.select("hospital", "abnormal_rate_pct"), "abnormal_rate_pct", "hospital", tiles, "outcome_quality_quartile", salts=1
+    )
+    report = report.join(by_stay.select("hospital", "los_efficiency_quartile"), "hospital").join(
+        by_outcome.select("hospital", "outcome_quality_quartile"), "hospital"
+    )
     return report.orderBy(F.desc("total_patients"))
 
 

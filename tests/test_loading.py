@@ -103,3 +103,15 @@ def test_raw_csv_files_read_from_storage(spark, tmp_path):
     (bad / "c.csv").write_text(HEADER.replace(",Room Number", "") + "\n" + ",".join(["x"] * 14) + "\n")
     with pytest.raises(Exception):
         read_extract_csv(spark, str(bad)).collect()
+
+
+def test_large_batches_take_the_shuffle_path(spark, tmp_path):
+    from admitflow.operators.materialize import broadcast_if_small
+    from admitflow.plans.loading import rows_like
+
+    table = admissions(spark, [admission(name=n) for n in ("A", "B", "C")])
+    batch = admissions(spark, [admission(name="B"), admission(name="Z")])
+    small = rows_like(table, batch)
+    large = rows_like(table, batch, max_broadcast_rows=0)
+    assert [r.name for r in small.collect()] == [r.name for r in large.collect()] == ["B"]
+    assert "Broadcast" not in str(broadcast_if_small(batch, 1)._jdf.queryExecution().logical())
