@@ -43,8 +43,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast `df` only after counting it: at most `max_rows` rows gives a broadcast hint,
-    anything larger is left to a shuffle join. `df` is persisted so it is computed once."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    anything larger is left to a shuffle join. `df` is materialised first, so it is computed
+    once for the count and the join."""
+    df = materialize(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
