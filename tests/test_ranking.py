@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from admitflow.operators.ranking import global_ntile, global_rank, window_ntile, window_rank
 
