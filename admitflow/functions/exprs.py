@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 # Result types of the rounded figures.
 MONEY = "decimal(38,2)"
-ONE_PLACE = "decimal(38,1)"
 
 # Bills are cast to decimal(12,2) before summing, so a sum is decimal(22,2): room for
 # 10^20 dollars. An unrounded mean divides that by a decimal(12,0) count and keeps 15 places.

@@ -19,11 +19,6 @@ PLAIN_NUMERAL = r"^-?[0-9]+(\.[0-9]+)?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def is_missing(c: str | Column) -> Column:
-    c = col(c)
-    return c.isNull() | c.isin("", *MISSING_TOKENS)
-
-
 def present(c: str | Column) -> Column:
     """The text itself, or null when the field is missing (null input stays null)."""
     c = col(c)
