@@ -182,3 +182,30 @@ def month_start(c: str | Column = "date_of_admission") -> Column:
 def month_abbrev(c: str | Column = "date_of_admission") -> Column:
     """English three-letter month name, 'Jan' … 'Dec'."""
     return F.date_format(col(c), "MMM")
+
+
+# A check is a boolean condition and the label reported when it holds.
+Check = tuple[Column, str]
+
+
+def any_check(checks: Sequence[Check]) -> Column:
+    """True when at least one check holds (a null condition does not hold); never null."""
+    held = [F.coalesce(cond, F.lit(False)) for cond, _ in checks]
+    result = held[0]
+    for h in held[1:]:
+        result = result | h
+    return result
+
+
+def check_labels(checks: Sequence[Check]) -> Column:
+    """Labels of the checks that hold, distinct and sorted by code point; empty array when none.
+
+    Built from `concat_ws`, `split` and `sort_array`, which compile into whole-stage code.
+    (`array_compact` and `array_sort` are higher-order functions that Spark evaluates row by
+    row in interpreted mode, which would pull every check out of the generated code.)"""
+    for _, label in checks:
+        if "," in label:
+            raise ValueError(f"check label {label!r} must not contain a comma")
+    joined = F.concat_ws(",", *[F.when(cond, F.lit(label)) for cond, label in checks])
+    labels = F.sort_array(F.array_distinct(F.split(joined, ",")))
+    return F.when(joined == F.lit(""), F.array().cast("array<string>")).otherwise(labels)

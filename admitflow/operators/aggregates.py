@@ -12,12 +12,13 @@ def sorted_distinct_list(c: str | Column, separator: str = ", ") -> Column:
     """Distinct non-null values sorted by code point and joined by `separator`; null when none.
 
     `collect_set` runs as a partial aggregate before the shuffle, so a group's rows never
-    travel together; only its distinct values do.
+    travel together; only its distinct values do. `sort_array` (not the higher-order
+    `array_sort`) keeps the sort inside generated code.
     """
-    values = F.array_sort(F.collect_set(col(c)))
+    values = F.sort_array(F.collect_set(col(c)))
     return F.when(F.size(values) > 0, F.array_join(values, separator))
 
 
 def sorted_distinct_array(c: str | Column) -> Column:
     """Distinct non-null values as an array sorted by code point (empty when none)."""
-    return F.array_sort(F.collect_set(col(c)))
+    return F.sort_array(F.collect_set(col(c)))

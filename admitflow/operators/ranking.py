@@ -39,6 +39,16 @@ def _with_order_columns(hist: DataFrame, descending: bool, nulls_first: bool) ->
     )
 
 
+def _cuts_below(value: Column, cuts: list[float], lo: int = 0, hi: int | None = None) -> Column:
+    """The number of sorted `cuts` strictly below `value`, as a binary search of nested
+    CASE expressions: about log2(len(cuts)) comparisons per row."""
+    hi = len(cuts) if hi is None else hi
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(value > F.lit(cuts[mid]), _cuts_below(value, cuts, mid + 1, hi)).otherwise(_cuts_below(value, cuts, lo, mid))
+
+
 def _rows_before(hist: DataFrame, count_col: str, extra_order: list[str], buckets: int | None, rel_error: float) -> tuple[DataFrame, int]:
     """For each histogram row, the number of rows ordered strictly before it.
 
@@ -52,10 +62,7 @@ def _rows_before(hist: DataFrame, count_col: str, extra_order: list[str], bucket
     if probabilities:
         found = keyed.where(F.col("_g") == 1).approxQuantile("_od", probabilities, rel_error)
         cuts = sorted(set(found))
-    if cuts:
-        below = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col("_od")))
-    else:
-        below = F.lit(0)
+    below = _cuts_below(F.col("_od"), cuts)
     last = len(cuts) + 2
     keyed = keyed.withColumn(
         "_b",

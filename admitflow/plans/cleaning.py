@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from admitflow.functions import exprs as X
 from admitflow.functions import raw as R
 from admitflow.operators.aggregates import sorted_distinct_array
 from admitflow.schema import ADMISSION_COLUMNS, REQUIRED_COLUMNS, TEXT_LIMITS
@@ -43,22 +44,30 @@ def normalized_records(extract: DataFrame, keep: list[str] | None = None) -> Dat
     return extract.select(*carried, *[comparison_key(c).alias(c) for c in ADMISSION_COLUMNS])
 
 
-def contract_reasons() -> Column:
-    """Sorted, distinct reasons a normalized record breaks the table contract:
-    'COL:missing', 'COL:not_a_number', 'COL:not_a_date', 'COL:too_long',
-    'age:out_of_range' and 'billing_amount:out_of_range'."""
-    checks = [F.when(F.col(c).isNull(), F.lit(f"{c}:missing")) for c in REQUIRED_COLUMNS]
+def contract_checks() -> list[X.Check]:
+    """The table contract as checks over a normalized record, labelled 'COL:missing',
+    'COL:not_a_number', 'COL:not_a_date', 'COL:too_long', 'age:out_of_range' and
+    'billing_amount:out_of_range'."""
+    checks = [(F.col(c).isNull(), f"{c}:missing") for c in REQUIRED_COLUMNS]
     for c in NUMERIC_FIELDS:
-        checks.append(F.when(F.col(c).isNotNull() & ~R.is_plain_numeral(c), F.lit(f"{c}:not_a_number")))
+        checks.append((F.col(c).isNotNull() & ~R.is_plain_numeral(c), f"{c}:not_a_number"))
     for c in DATE_FIELDS:
-        checks.append(F.when(F.col(c).isNotNull() & R.iso_date(c).isNull(), F.lit(f"{c}:not_a_date")))
+        checks.append((F.col(c).isNotNull() & R.iso_date(c).isNull(), f"{c}:not_a_date"))
     for c, limit in TEXT_LIMITS.items():
-        checks.append(F.when(F.length(c) > F.lit(limit), F.lit(f"{c}:too_long")))
-    checks.append(F.when(R.is_plain_numeral("age") & R.truncated_age("age").isNull(), F.lit("age:out_of_range")))
-    checks.append(
-        F.when(R.is_plain_numeral("billing_amount") & R.bill_out_of_range("billing_amount"), F.lit("billing_amount:out_of_range"))
-    )
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
+        checks.append((F.length(c) > F.lit(limit), f"{c}:too_long"))
+    checks.append((R.is_plain_numeral("age") & R.truncated_age("age").isNull(), "age:out_of_range"))
+    checks.append((R.is_plain_numeral("billing_amount") & R.bill_out_of_range("billing_amount"), "billing_amount:out_of_range"))
+    return checks
+
+
+def breaks_contract() -> Column:
+    """True when a normalized record breaks the table contract."""
+    return X.any_check(contract_checks())
+
+
+def contract_reasons() -> Column:
+    """Sorted, distinct reasons a normalized record breaks the table contract (empty when none)."""
+    return X.check_labels(contract_checks())
 
 
 def typed_admissions(valid: DataFrame) -> DataFrame:
@@ -87,9 +96,8 @@ class CleanedExtract:
 def clean_records(extract: DataFrame) -> CleanedExtract:
     """Clean raw extract records (any lineage columns are ignored)."""
     distinct = normalized_records(extract).distinct()
-    checked = distinct.withColumn("reasons", contract_reasons())
-    valid = checked.where(F.size("reasons") == 0).drop("reasons")
-    rejects = checked.where(F.size("reasons") > 0)
+    valid = distinct.where(~breaks_contract())
+    rejects = distinct.where(breaks_contract()).withColumn("reasons", contract_reasons())
     return CleanedExtract(rows=typed_admissions(valid), rejects=rejects)
 
 
@@ -100,8 +108,8 @@ def clean_extract(extract: DataFrame) -> DataFrame:
 
 def extract_contract_violations(extract: DataFrame) -> DataFrame:
     """Every raw extract record (copies included) the table would reject, with all reasons."""
-    checked = normalized_records(extract, ["file_name", "line_number"]).withColumn("reasons", contract_reasons())
-    return checked.where(F.size("reasons") > 0).select("file_name", "line_number", "reasons")
+    normalized = normalized_records(extract, ["file_name", "line_number"])
+    return normalized.where(breaks_contract()).select("file_name", "line_number", contract_reasons().alias("reasons"))
 
 
 def extract_duplicate_groups(extract: DataFrame) -> DataFrame:
@@ -129,7 +137,7 @@ def extract_file_summary(extract: DataFrame) -> DataFrame:
     repeats of a file are its records minus the class-first records it holds; the firsts
     come from one grouped minimum per class, without joining records back to classes."""
     normalized = normalized_records(extract, ["file_name", "line_number", "received_at"]).withColumn(
-        "_invalid", F.size(contract_reasons()) > 0
+        "_invalid", breaks_contract()
     )
     per_file = normalized.groupBy("file_name").agg(
         F.min("received_at").alias("received_at"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitflow.functions import exprs as X
-from admitflow.functions.contract import table_row_reasons
+from admitflow.functions.contract import breaks_table_contract, table_row_reasons
 from admitflow.functions.text import normalized_name
 from admitflow.operators.aggregates import sorted_distinct_list
 from admitflow.operators.materialize import materialize
@@ -48,14 +48,7 @@ def implausible_admissions_audit(admissions: DataFrame) -> DataFrame:
     """Rows that loaded although implausible: a negative age or a discharge before admission."""
     negative_age = F.col("age") < 0
     discharge_first = F.col("discharge_date") < F.col("date_of_admission")
-    reasons = F.array_sort(
-        F.array_compact(
-            F.array(
-                F.when(negative_age, F.lit("negative_age")),
-                F.when(discharge_first, F.lit("discharge_before_admission")),
-            )
-        )
-    )
+    reasons = X.check_labels([(negative_age, "negative_age"), (discharge_first, "discharge_before_admission")])
     return admissions.where(negative_age | discharge_first).select(
         "name",
         "age",
@@ -81,11 +74,7 @@ WHERE age < 0 OR discharge_date < date_of_admission
 
 def table_contract_violations(admissions: DataFrame) -> DataFrame:
     """Rows of the loaded table that break the table contract, with every reason."""
-    return (
-        admissions.withColumn("reasons", table_row_reasons())
-        .where(F.size("reasons") > 0)
-        .select(*ADMISSION_COLUMNS, "reasons")
-    )
+    return admissions.where(breaks_table_contract()).select(*ADMISSION_COLUMNS, table_row_reasons().alias("reasons"))
 
 
 TABLE_CONTRACT_VIOLATIONS_SQL = """
@@ -121,7 +110,7 @@ def name_variant_groups(admissions: DataFrame) -> DataFrame:
     # Normalisation runs once per distinct name, not per row.
     normalized = names.withColumn("normalized_name", normalized_name(F.col("name")))
     groups = normalized.groupBy("normalized_name").agg(
-        F.array_sort(F.collect_list("name")).alias("variants"),
+        F.sort_array(F.collect_list("name")).alias("variants"),
         F.sum("_rows").alias("admissions"),
     )
     return groups.where(F.size("variants") >= 2).select("normalized_name", "variants", "admissions")

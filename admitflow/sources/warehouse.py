@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admitflow.functions.contract import table_row_reasons
+from admitflow.functions.contract import breaks_table_contract, table_row_reasons
 from admitflow.schema import ADMISSION_COLUMNS, ADMISSIONS_SCHEMA, COLUMN_TO_HEADER
 
 LOAD_ID = "load_id"
@@ -74,7 +74,8 @@ def table_rows(df: DataFrame) -> DataFrame:
 
 def batch_violations(batch: DataFrame) -> DataFrame:
     """Rows of a typed batch that the table would reject, with their reasons."""
-    return table_rows(batch).withColumn("reasons", table_row_reasons()).where(F.size("reasons") > 0)
+    rows = table_rows(batch)
+    return rows.where(breaks_table_contract()).withColumn("reasons", table_row_reasons())
 
 
 def check_batch(batch: DataFrame, examples: int = 5) -> None:

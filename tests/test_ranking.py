@@ -15,7 +15,7 @@ def values(spark, n, distinct, nulls, seed):
     return spark.createDataFrame(rows, "key string, v int")
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 8])
+@pytest.mark.parametrize("buckets", [1, 3, 8, 500])
 @pytest.mark.parametrize("descending,nulls_first", [(True, True), (False, False), (False, True)])
 @pytest.mark.parametrize("distinct", [3, 500])
 def test_rank_equals_window(spark, buckets, descending, nulls_first, distinct):
