@@ -17,6 +17,7 @@ Steps, in this order:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,30 +45,35 @@ def normalized_records(extract: DataFrame, keep: list[str] | None = None) -> Dat
     return extract.select(*carried, *[comparison_key(c).alias(c) for c in ADMISSION_COLUMNS])
 
 
-def contract_checks() -> list[X.Check]:
+def contract_checks(field: Callable[[str], Column] = F.col) -> list[X.Check]:
     """The table contract as checks over a normalized record, labelled 'COL:missing',
     'COL:not_a_number', 'COL:not_a_date', 'COL:too_long', 'age:out_of_range' and
-    'billing_amount:out_of_range'."""
-    checks = [(F.col(c).isNull(), f"{c}:missing") for c in REQUIRED_COLUMNS]
+    'billing_amount:out_of_range'.
+
+    With `field=R.present` the checks read a raw record directly: canonicalising a numeral
+    changes none of the checked properties (presence, being a plain numeral, its integer
+    part, its value in cents), so no normalising expression needs to be evaluated."""
+    checks = [(field(c).isNull(), f"{c}:missing") for c in REQUIRED_COLUMNS]
     for c in NUMERIC_FIELDS:
-        checks.append((F.col(c).isNotNull() & ~R.is_plain_numeral(c), f"{c}:not_a_number"))
+        checks.append((field(c).isNotNull() & ~R.is_plain_numeral(field(c)), f"{c}:not_a_number"))
     for c in DATE_FIELDS:
-        checks.append((F.col(c).isNotNull() & R.iso_date(c).isNull(), f"{c}:not_a_date"))
+        checks.append((field(c).isNotNull() & R.iso_date(field(c)).isNull(), f"{c}:not_a_date"))
     for c, limit in TEXT_LIMITS.items():
-        checks.append((F.length(c) > F.lit(limit), f"{c}:too_long"))
-    checks.append((R.is_plain_numeral("age") & R.truncated_age("age").isNull(), "age:out_of_range"))
-    checks.append((R.is_plain_numeral("billing_amount") & R.bill_out_of_range("billing_amount"), "billing_amount:out_of_range"))
+        checks.append((F.length(field(c)) > F.lit(limit), f"{c}:too_long"))
+    age, bill = field("age"), field("billing_amount")
+    checks.append((R.is_plain_numeral(age) & R.truncated_age(age).isNull(), "age:out_of_range"))
+    checks.append((R.is_plain_numeral(bill) & R.bill_out_of_range(bill), "billing_amount:out_of_range"))
     return checks
 
 
-def breaks_contract() -> Column:
-    """True when a normalized record breaks the table contract."""
-    return X.any_check(contract_checks())
+def breaks_contract(field: Callable[[str], Column] = F.col) -> Column:
+    """True when a record breaks the table contract (see `contract_checks`)."""
+    return X.any_check(contract_checks(field))
 
 
-def contract_reasons() -> Column:
-    """Sorted, distinct reasons a normalized record breaks the table contract (empty when none)."""
-    return X.check_labels(contract_checks())
+def contract_reasons(field: Callable[[str], Column] = F.col) -> Column:
+    """Sorted, distinct reasons a record breaks the table contract (empty when none)."""
+    return X.check_labels(contract_checks(field))
 
 
 def typed_admissions(valid: DataFrame) -> DataFrame:
@@ -95,9 +101,14 @@ class CleanedExtract:
 
 def clean_records(extract: DataFrame) -> CleanedExtract:
     """Clean raw extract records (any lineage columns are ignored)."""
-    distinct = normalized_records(extract).distinct()
-    valid = distinct.where(~breaks_contract())
-    rejects = distinct.where(breaks_contract()).withColumn("reasons", contract_reasons())
+    # Deduplicate by grouping, counting copies. The validity test below then refers to an
+    # aggregate as well, so Catalyst keeps it above the deduplication: it runs once per
+    # distinct record, after the shuffle, on plain columns. A test on the keys alone would be
+    # pushed below the aggregate with every normalising expression inlined into it.
+    distinct = normalized_records(extract).groupBy(*ADMISSION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    breaks = F.when(F.col("_copies") > 0, breaks_contract())
+    valid = distinct.where(~breaks).drop("_copies")
+    rejects = distinct.where(breaks).select(*ADMISSION_COLUMNS, contract_reasons().alias("reasons"))
     return CleanedExtract(rows=typed_admissions(valid), rejects=rejects)
 
 
@@ -108,8 +119,7 @@ def clean_extract(extract: DataFrame) -> DataFrame:
 
 def extract_contract_violations(extract: DataFrame) -> DataFrame:
     """Every raw extract record (copies included) the table would reject, with all reasons."""
-    normalized = normalized_records(extract, ["file_name", "line_number"])
-    return normalized.where(breaks_contract()).select("file_name", "line_number", contract_reasons().alias("reasons"))
+    return extract.where(breaks_contract(R.present)).select("file_name", "line_number", contract_reasons(R.present).alias("reasons"))
 
 
 def extract_duplicate_groups(extract: DataFrame) -> DataFrame:
@@ -136,9 +146,8 @@ def extract_file_summary(extract: DataFrame) -> DataFrame:
     A record repeats an earlier one unless it is the first member of its class, so the
     repeats of a file are its records minus the class-first records it holds; the firsts
     come from one grouped minimum per class, without joining records back to classes."""
-    normalized = normalized_records(extract, ["file_name", "line_number", "received_at"]).withColumn(
-        "_invalid", breaks_contract()
-    )
+    flagged = extract.withColumn("_invalid", breaks_contract(R.present))
+    normalized = normalized_records(flagged, ["file_name", "line_number", "received_at", "_invalid"])
     per_file = normalized.groupBy("file_name").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("records"),

@@ -49,3 +49,20 @@ def test_cleaning_filter_stays_in_generated_code(spark):
     plan = cleaned.rows._jdf.queryExecution().executedPlan().toString()
     assert "CodegenFallback" not in plan
     assert "lambdafunction" not in plan.lower()
+
+
+def test_validity_is_tested_after_deduplication(spark):
+    # Made-up raw records; two copies differ only in room and in how the bill is written.
+    header = ["name", "age", "gender", "blood_type", "medical_condition", "date_of_admission", "doctor", "hospital",
+              "insurance_provider", "billing_amount", "room_number", "admission_type", "discharge_date", "medication",
+              "test_results"]
+    first = ["Bo", "51", "Male", "O-", "Flu", "2023-03-01", "Dr Y", "H2", "Cigna", "20.50", "7", "Elective",
+             "2023-03-04", "Ibuprofen", "Abnormal"]
+    second = list(first)
+    second[9], second[10] = "20.5", "8"
+    df = spark.createDataFrame([first, second], ", ".join(f"{h} string" for h in header))
+    rows = cleaning.clean_extract(df)
+    assert rows.count() == 1
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    aggregate = next(i for i, line in enumerate(plan) if "Aggregate" in line)
+    assert not any("Filter" in line for line in plan[aggregate:])
