@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,10 +82,12 @@ def batch_violations(batch: DataFrame) -> DataFrame:
 def check_batch(batch: DataFrame, examples: int = 5) -> None:
     """Raise ContractViolation when any row of the batch breaks the contract.
 
-    One distributed pass; only up to `examples` offending rows reach the driver."""
-    bad = batch_violations(batch).limit(examples).collect()
-    if bad:
-        raise ContractViolation(f"batch breaks the admissions table contract, nothing written; for example {bad}")
+    One distributed pass counts the offending rows; only when there are some does a second
+    pass bring up to `examples` of them to the driver."""
+    broken = table_rows(batch).agg(F.count_if(breaks_table_contract())).first()[0]
+    if broken:
+        bad = batch_violations(batch).limit(examples).collect()
+        raise ContractViolation(f"{broken} rows break the admissions table contract, nothing written; for example {bad}")
 
 
 def append(batch: DataFrame, path: str, load_id: str | None = None, check: bool = True) -> str:
@@ -94,10 +97,18 @@ def append(batch: DataFrame, path: str, load_id: str | None = None, check: bool
     call replaces that one load folder only, which makes replays of the same batch
     idempotent."""
     rows = table_rows(batch)
-    if check:
-        check_batch(rows)
     load_id = load_id or new_load_id()
-    rows.write.mode("overwrite").parquet(os.path.join(path, f"{LOAD_ID}={load_id}"))
+    if not check:
+        rows.write.mode("overwrite").parquet(os.path.join(path, f"{LOAD_ID}={load_id}"))
+        return load_id
+    # The check and the write both read the whole batch: keep it between them, so the
+    # plan that produces it (a cleaning job, say) runs once. Lost blocks are recomputed.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_batch(rows)
+        rows.write.mode("overwrite").parquet(os.path.join(path, f"{LOAD_ID}={load_id}"))
+    finally:
+        rows.unpersist()
     return load_id
 
 
