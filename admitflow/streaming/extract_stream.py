@@ -164,6 +164,9 @@ def start_monthly_volume(
     return _start(monthly, _snapshot_writer(result_path), checkpoint, name, "complete", processing_time=processing_time)
 
 
+HOSPITAL_DAY = ["hospital", "date_of_admission"]
+
+
 def start_hospital_daily_admissions(
     spark: SparkSession,
     landing_dir: str,
@@ -174,15 +177,29 @@ def start_hospital_daily_admissions(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Admissions and emergencies per hospital and admission day over the cleaned stream.
+
     The aggregation combines partially before its shuffle, so the hospital carrying a
-    tenth of the traffic sends one partial row per task and day, not its records."""
+    tenth of the traffic sends one partial row per task and day, not its records. The
+    query runs in update mode: a micro-batch writes only the (hospital, day) cells it
+    changed, with their new totals, so its output grows with the batch rather than with
+    the history of every hospital and day. `current_cells` reads the result."""
     use_rocksdb_state_store(spark)
     rows = cleaned_rows(read_extract_stream(spark, landing_dir, max_files_per_trigger))
-    daily = rows.groupBy("hospital", "date_of_admission").agg(
+    daily = rows.groupBy(*HOSPITAL_DAY).agg(
         F.count(F.lit(1)).alias("admissions"),
         X.count_equal("admission_type", "Emergency").alias("emergency_admissions"),
     )
-    return _start(daily, _snapshot_writer(result_path), checkpoint, name, "complete", processing_time=processing_time)
+    return _start(daily, _snapshot_writer(result_path), checkpoint, name, "update", processing_time=processing_time)
+
+
+def current_cells(spark: SparkSession, result_path: str, keys: list[str] | None = None) -> DataFrame:
+    """The current result of an update-mode aggregation: for each key, the values written by
+    the newest micro-batch that changed it (one grouped pass over the written changes)."""
+    keys = keys or HOSPITAL_DAY
+    changes = spark.read.parquet(result_path)
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_newest"))
+    return newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
 
 
 _PEER = ["medical_condition", "admission_type"]

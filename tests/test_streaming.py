@@ -57,8 +57,16 @@ def test_streamed_aggregates_equal_batch(spark, tmp_path):
     assert_same_rows(S.latest_snapshot(spark, result).collect(), monthly.collect())
 
     daily = str(tmp_path / "daily")
-    S.start_hospital_daily_admissions(spark, glob, daily, str(tmp_path / "c2")).awaitTermination()
-    assert S.latest_snapshot(spark, daily).agg(F.sum("admissions")).first()[0] == cleaned.count()
+    S.start_hospital_daily_admissions(spark, glob, daily, str(tmp_path / "c2"), max_files_per_trigger=1).awaitTermination()
+    per_day = cleaned.groupBy("hospital", "date_of_admission").agg(
+        F.count(F.lit(1)), F.count_if(F.col("admission_type") == "Emergency")
+    )
+    assert_same_rows(S.current_cells(spark, daily).collect(), per_day.collect())
+    # Update mode: later batches rewrote only some cells, so the changes hold fewer rows
+    # than one full copy of the result per batch would.
+    changes = spark.read.parquet(daily)
+    assert changes.select("batch_id").distinct().count() >= 2
+    assert changes.count() < changes.select("batch_id").distinct().count() * per_day.count()
 
     state = str(tmp_path / "anomalies")
     S.start_billing_anomalies(spark, glob, state, str(tmp_path / "c3"), max_files_per_trigger=1).awaitTermination()
