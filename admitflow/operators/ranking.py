@@ -5,8 +5,9 @@ operators compute the same numbers in distributed steps:
 
 1. Pre-aggregate the sort key into a histogram: one row per distinct key value (and salt,
    for NTILE) with its row count. A key value shared by a third of all rows is one row here.
-2. Cut the histogram into buckets of balanced size at approximate quantiles of the key.
-   The cut points only affect balance, never results: equal keys always share a bucket.
+2. Cut the histogram into buckets at approximate quantiles of the key, taken over the
+   input rows in one pass without a shuffle. The cut points only affect balance, never
+   results: equal keys always share a bucket, and a hot key is one histogram row.
 3. Per bucket, total the counts. That table has one row per bucket (a fixed, small number),
    so its running totals are taken on the driver and added back as a literal map.
 4. Inside each bucket, a window partitioned by bucket gives the rows before each key.
@@ -49,18 +50,29 @@ def _cuts_below(value: Column, cuts: list[float], lo: int = 0, hi: int | None =
     return F.when(value > F.lit(cuts[mid]), _cuts_below(value, cuts, mid + 1, hi)).otherwise(_cuts_below(value, cuts, lo, mid))
 
 
-def _rows_before(hist: DataFrame, count_col: str, extra_order: list[str], buckets: int | None, rel_error: float) -> tuple[DataFrame, int]:
+def _sort_key(value: str, descending: bool) -> Column:
+    """The ascending sort key of a value as a double, for cut points (null for null)."""
+    v = col(value).cast("double")
+    return -v if descending else v
+
+
+def _rows_before(
+    hist: DataFrame, count_col: str, extra_order: list[str], buckets: int | None, rel_error: float, keys: DataFrame
+) -> tuple[DataFrame, int]:
     """For each histogram row, the number of rows ordered strictly before it.
 
     `hist` has _g, _o, the count column and optional extra order columns; rows are unique
-    in (_g, _o, *extra_order). Returns the histogram with column _before, and the total.
+    in (_g, _o, *extra_order). `keys` has the sort key of every input row as column _od
+    (see `_sort_key`); the cut points are its approximate quantiles, read straight from the
+    input without building the histogram first. Returns the histogram with column _before,
+    and the total.
     """
     n_buckets = _bucket_count(hist, buckets)
     keyed = hist.withColumn("_od", F.col("_o").cast("double"))
     probabilities = [i / n_buckets for i in range(1, n_buckets)]
     cuts: list[float] = []
     if probabilities:
-        found = keyed.where(F.col("_g") == 1).approxQuantile("_od", probabilities, rel_error)
+        found = keys.where(F.col("_od").isNotNull()).approxQuantile("_od", probabilities, rel_error)
         cuts = sorted(set(found))
     below = _cuts_below(F.col("_od"), cuts)
     last = len(cuts) + 2
@@ -90,13 +102,13 @@ def rank_lookup(
     descending: bool = True,
     nulls_first: bool = True,
     buckets: int | None = None,
-    rel_error: float = 0.001,
+    rel_error: float = 0.01,
 ) -> DataFrame:
     """One row per distinct value of numeric column `value` (null included) with its RANK()
     over all rows of `df`: columns `_v` and `rank_col`. Join it back with a null-safe match."""
     hist = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     hist = _with_order_columns(hist, descending, nulls_first)
-    before, _ = _rows_before(hist, "_n", [], buckets, rel_error)
+    before, _ = _rows_before(hist, "_n", [], buckets, rel_error, df.select(_sort_key(value, descending).alias("_od")))
     return before.select("_v", (F.col("_before") + 1).cast("int").alias(rank_col))
 
 
@@ -108,7 +120,7 @@ def global_rank(
     descending: bool = True,
     nulls_first: bool = True,
     buckets: int | None = None,
-    rel_error: float = 0.001,
+    rel_error: float = 0.01,
 ) -> DataFrame:
     """Add `rank_col` = RANK() over all rows ordered by numeric column `value`.
 
@@ -151,7 +163,7 @@ def global_ntile(
     nulls_first: bool = False,
     salts: int = 16,
     buckets: int | None = None,
-    rel_error: float = 0.001,
+    rel_error: float = 0.01,
 ) -> DataFrame:
     """Add `tile_col` = NTILE(tiles) over all rows ordered by numeric `value` (ascending,
     nulls last by default). Tile sizes differ by at most one, larger tiles first.
@@ -164,7 +176,7 @@ def global_ntile(
     rows = df.withColumn("_s", salt)
     hist = rows.groupBy(F.col(value).alias("_v"), "_s").agg(F.count(F.lit(1)).alias("_n"))
     hist = _with_order_columns(hist, descending, nulls_first)
-    before, total = _rows_before(hist, "_n", ["_s"], buckets, rel_error)
+    before, total = _rows_before(hist, "_n", ["_s"], buckets, rel_error, df.select(_sort_key(value, descending).alias("_od")))
     before = before.select("_v", F.col("_s").alias("_hs"), "_before")
     joined = rows.join(before, rows[value].eqNullSafe(before["_v"]) & (rows["_s"] == before["_hs"]), "inner")
     within = Window.partitionBy("_v", "_s").orderBy(col(tie_break))
