@@ -232,3 +232,7 @@ def readmission_within_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_of_stay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.length_of_stay_outliers(read_admissions(spark, data_dir))
+
+
+def emergency_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.emergency_seasonality(read_admissions(spark, data_dir))

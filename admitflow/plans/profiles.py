@@ -18,7 +18,7 @@ from admitflow.operators.materialize import materialize
 from admitflow.operators.outliers import peer_zscores
 from admitflow.operators.ranking import global_rank
 from admitflow.operators.rows import row_counts
-from admitflow.operators.windows import growth_pct, previous_value, share_of_partition
+from admitflow.operators.windows import growth_pct, partition_total, previous_value, share_of_partition
 from admitflow.plans.dashboard import with_risk
 from admitflow.schema import ADMISSION_COLUMNS
 
@@ -487,3 +487,50 @@ SELECT name, age, medical_condition, admission_type, hospital, length_of_stay,
        'LONG STAY' AS flag
 FROM z WHERE z > 2 + 1e-9 ORDER BY z_score DESC
 """
+
+
+def emergency_seasonality(admissions: DataFrame) -> DataFrame:
+    """Emergency share of admissions per calendar month of the year, pooled over all years,
+    next to the overall emergency share and the month's difference from it in percentage
+    points: shows whether emergencies rise entering the winter months.
+
+    The group-by has at most 13 keys (12 months and an unknown date), so every task sends
+    at most 13 partial rows to the shuffle, and the overall totals are a window over those
+    few aggregated rows."""
+    monthly = admissions.groupBy(F.month("date_of_admission").alias("admission_month")).agg(
+        F.count(F.lit(1)).alias("total_admissions"),
+        X.count_equal("admission_type", "Emergency").alias("emergency_admissions"),
+    )
+    overall = X.percent(partition_total("emergency_admissions", []), partition_total("total_admissions", []))
+    shares = monthly.select(
+        "admission_month",
+        X.month_abbrev(F.make_date(F.lit(2000), F.col("admission_month"), F.lit(1))).alias("month_name"),
+        "total_admissions",
+        "emergency_admissions",
+        X.percent(F.col("emergency_admissions"), F.col("total_admissions")).alias("emergency_share_pct"),
+        overall.alias("overall_share_pct"),
+    )
+    return shares.withColumn("share_vs_overall_pp", F.col("emergency_share_pct") - F.col("overall_share_pct")).orderBy(
+        F.asc_nulls_last("admission_month")
+    )
+
+
+EMERGENCY_SEASONALITY_SQL = """
+WITH m AS (
+    SELECT CAST(month(date_of_admission) AS INTEGER) AS admission_month,
+           count(*) AS total_admissions,
+           count(*) FILTER (WHERE admission_type = 'Emergency') AS emergency_admissions
+    FROM admissions GROUP BY 1
+), t AS (
+    SELECT *, sum(total_admissions) OVER () AS n, sum(emergency_admissions) OVER () AS e FROM m
+), s AS (
+    SELECT admission_month,
+           strftime(make_date(2000, admission_month, 1), '%b') AS month_name,
+           total_admissions, emergency_admissions,
+           CAST((2000 * emergency_admissions + total_admissions) // (2 * total_admissions) AS DECIMAL(38,0)) * 0.1
+               AS emergency_share_pct,
+           CAST((2000 * e + n) // (2 * n) AS DECIMAL(38,0)) * 0.1 AS overall_share_pct
+    FROM t
+)
+SELECT *, emergency_share_pct - overall_share_pct AS share_vs_overall_pp FROM s ORDER BY admission_month
+"""

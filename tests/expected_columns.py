@@ -548,4 +548,13 @@ EXPECTED_COLUMNS: dict[str, list[tuple[str, str]]] = {
         ("emergency_admissions", "LongType"),
         ("emergency_share_pct", "DecimalType(38,1)"),
     ],
+    "emergency_seasonality": [
+        ("admission_month", "IntegerType"),
+        ("month_name", "StringType"),
+        ("total_admissions", "LongType"),
+        ("emergency_admissions", "LongType"),
+        ("emergency_share_pct", "DecimalType(38,1)"),
+        ("overall_share_pct", "DecimalType(38,1)"),
+        ("share_vs_overall_pp", "DecimalType(38,1)"),
+    ],
 }

@@ -240,3 +240,22 @@ def test_readmission_within_days(spark):
     ]
     result = {r.hospital: (r.admissions, r.readmissions, r.readmission_rate_pct) for r in profiles.readmission_within_days(admissions(spark, rows)).collect()}
     assert result == {"H1": (4, 2, D("50.0")), "H2": (1, 0, D("0.0"))}
+
+
+def test_emergency_seasonality(spark):
+    jan, feb, dec = datetime.date(2021, 1, 5), datetime.date(2022, 2, 7), datetime.date(2020, 12, 31)
+    rows = [
+        admission(date_of_admission=jan, admission_type="Emergency"),
+        admission(date_of_admission=jan, admission_type="Emergency"),  # repeated row: both count
+        admission(date_of_admission=datetime.date(2023, 1, 20), admission_type="Urgent"),
+        admission(date_of_admission=feb, admission_type="emergency"),  # other case: not an emergency
+        admission(date_of_admission=dec, admission_type="Elective"),
+        admission(date_of_admission=dec, admission_type="Emergency"),
+    ]
+    result = [tuple(r) for r in profiles.emergency_seasonality(admissions(spark, rows)).collect()]
+    # Overall: 3 emergencies in 6 admissions.
+    assert result == [
+        (1, "Jan", 3, 2, D("66.7"), D("50.0"), D("16.7")),
+        (2, "Feb", 1, 0, D("0.0"), D("50.0"), D("-50.0")),
+        (12, "Dec", 2, 1, D("50.0"), D("50.0"), D("0.0")),
+    ]
