@@ -236,3 +236,7 @@ def length_of_stay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emergency_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.emergency_seasonality(read_admissions(spark, data_dir))
+
+
+def doctor_case_mix_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.doctor_case_mix_outcomes(read_admissions(spark, data_dir))

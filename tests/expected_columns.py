@@ -557,4 +557,15 @@ EXPECTED_COLUMNS: dict[str, list[tuple[str, str]]] = {
         ("overall_share_pct", "DecimalType(38,1)"),
         ("share_vs_overall_pp", "DecimalType(38,1)"),
     ],
+    "doctor_case_mix_outcomes": [
+        ("doctor", "StringType"),
+        ("admissions", "LongType"),
+        ("observed_abnormal", "LongType"),
+        ("expected_abnormal", "DecimalType(38,2)"),
+        ("observed_rate_pct", "DecimalType(38,1)"),
+        ("expected_rate_pct", "DecimalType(38,1)"),
+        ("abnormal_ratio", "DecimalType(38,3)"),
+        ("z_score", "DecimalType(38,2)"),
+        ("flag", "StringType"),
+    ],
 }

@@ -259,3 +259,24 @@ def test_emergency_seasonality(spark):
         (2, "Feb", 1, 0, D("0.0"), D("50.0"), D("-50.0")),
         (12, "Dec", 2, 1, D("50.0"), D("50.0"), D("0.0")),
     ]
+
+
+def test_doctor_case_mix_outcomes(spark):
+    def rows_for(doctor, condition, results):
+        return [admission(doctor=doctor, medical_condition=condition, test_results=r) for r in results]
+
+    # Asthma: 2 Abnormal in 12 (p = 1/6); Cancer: none in 3 (p = 0), one result unknown.
+    rows = (
+        rows_for("A", "Asthma", ["Abnormal", "Abnormal"])
+        + rows_for("B", "Asthma", ["Normal", "Normal"])
+        + rows_for("B", "Cancer", ["Normal", None])
+        + rows_for("C", "Cancer", ["Normal"])
+        + rows_for("D", "Asthma", ["Normal"] * 8)
+    )
+    result = [tuple(r) for r in profiles.doctor_case_mix_outcomes(admissions(spark, rows)).collect()]
+    assert result == [
+        ("A", 2, 2, D("0.33"), D("100.0"), D("16.7"), D("6.000"), D("3.16"), "ABOVE EXPECTED"),
+        ("B", 4, 0, D("0.33"), D("0.0"), D("8.3"), D("0.000"), D("-0.63"), None),
+        ("D", 8, 0, D("1.33"), D("0.0"), D("16.7"), D("0.000"), D("-1.26"), None),
+        ("C", 1, 0, D("0.00"), D("0.0"), D("0.0"), None, None, None),  # no variance: no score
+    ]
