@@ -3,8 +3,14 @@
 Both models use the same features: age as a number, and gender, blood type, condition,
 admission type, insurer and medication as one-hot categories (unseen or null values get
 their own slot). Training is distributed (L-BFGS over partitions); the fitted pipeline
-scores any admissions DataFrame. Each job holds out a random share of the rows and
-returns the model's predictions on them, so its quality can be measured on unseen rows.
+scores any admissions DataFrame. Each job holds out a share of the rows and returns the
+model's predictions on them, so its quality can be measured on unseen rows.
+
+The held-out rows are chosen by a hash of the whole row and a seed, not by
+`randomSplit`: no partition has to be sorted to make the split repeatable, a task
+recomputed after a lost executor puts every row on the same side again, and exact
+repeated rows land on the same side, so a copy of a training row is never scored as
+unseen.
 """
 
 from __future__ import annotations
@@ -28,15 +34,18 @@ IDENTITY = ["name", "date_of_admission", "hospital"]
 
 
 def _features(categories: list[str]) -> list:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"_{c}_index", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in categories
-    ]
+    # One indexer for all columns: their distinct values are counted in a single pass.
+    indexer = StringIndexer(
+        inputCols=categories,
+        outputCols=[f"_{c}_index" for c in categories],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"_{c}_index" for c in categories], outputCols=[f"_{c}_onehot" for c in categories], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=["_age", *[f"_{c}_onehot" for c in categories]], outputCol="features")
-    return [*indexers, encoder, assembler]
+    return [indexer, encoder, assembler]
 
 
 def _prepared(admissions: DataFrame, categories: list[str]) -> DataFrame:
@@ -46,6 +55,14 @@ def _prepared(admissions: DataFrame, categories: list[str]) -> DataFrame:
     return admissions.select(*others, *filled).withColumn("_age", F.col("age").cast("double"))
 
 
+def _split(rows: DataFrame, test_share: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out rows, by a hash of every column and the seed."""
+    slots = 1_000_000
+    slot = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns], F.lit(seed)), F.lit(slots))
+    held_out = slot < F.lit(int(round(test_share * slots)))
+    return rows.where(~held_out), rows.where(held_out)
+
+
 @dataclass
 class HeldOut:
     """A fitted pipeline and its predictions on held-out rows."""
@@ -57,7 +74,7 @@ class HeldOut:
 def fit_stay_length_model(admissions: DataFrame, test_share: float = 0.2, seed: int = 7) -> HeldOut:
     """Linear regression of length of stay (days, rows with a discharge date) on the features."""
     rows = _prepared(admissions, STAY_CATEGORIES).withColumn("label", X.stay_days().cast("double")).where(F.col("label").isNotNull())
-    train, test = rows.randomSplit([1.0 - test_share, test_share], seed)
+    train, test = _split(rows, test_share, seed)
     pipeline = Pipeline(stages=[*_features(STAY_CATEGORIES), LinearRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0)])
     model = pipeline.fit(train)
     scored = model.transform(test).select(
@@ -73,7 +90,7 @@ def fit_abnormal_result_model(admissions: DataFrame, test_share: float = 0.2, se
         .where(F.col("test_results").isNotNull())
         .withColumn("label", (F.col("test_results") == F.lit("Abnormal")).cast("double"))
     )
-    train, test = rows.randomSplit([1.0 - test_share, test_share], seed)
+    train, test = _split(rows, test_share, seed)
     pipeline = Pipeline(stages=[*_features(ABNORMAL_CATEGORIES), LogisticRegression(maxIter=50, regParam=0.01)])
     model = pipeline.fit(train)
     scored = model.transform(test).select(

@@ -103,3 +103,16 @@ def test_name_variant_groups_match_direct_computation(spark):
     actual = {r.normalized_name: (r.variants, r.admissions) for r in profiles.name_variant_groups(df).collect()}
     assert actual == expected
     assert expected["zoë smith"][1] == 5
+
+
+def test_held_out_split_keeps_copies_together(spark):
+    # 5,000 distinct rows, each four times.
+    rows = spark.range(20_000).select((F.col("id") % 5_000).alias("key"), (F.col("id") % 5_000 % 7).alias("other"))
+    train, test = models._split(rows, 0.2, seed=7)
+    train_keys = {tuple(r) for r in train.distinct().collect()}
+    test_keys = {tuple(r) for r in test.distinct().collect()}
+    assert len(train_keys | test_keys) == 5_000
+    assert not train_keys & test_keys  # a repeated row is never on both sides
+    assert train.count() + test.count() == 20_000
+    assert 0.17 < test.count() / 20_000 < 0.23
+    assert {tuple(r) for r in models._split(rows, 0.2, seed=7)[1].collect()} == {tuple(r) for r in test.collect()}
