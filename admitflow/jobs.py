@@ -240,3 +240,7 @@ def emergency_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doctor_case_mix_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.doctor_case_mix_outcomes(read_admissions(spark, data_dir))
+
+
+def hospital_case_mix_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.hospital_case_mix_outcomes(read_admissions(spark, data_dir))

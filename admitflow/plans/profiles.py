@@ -14,10 +14,11 @@ from admitflow.functions import exprs as X
 from admitflow.functions.contract import breaks_table_contract, table_row_reasons
 from admitflow.functions.text import normalized_name
 from admitflow.operators.aggregates import sorted_distinct_list
-from admitflow.operators.materialize import broadcast_if_small, materialize
+from admitflow.operators.materialize import materialize
 from admitflow.operators.outliers import peer_zscores
 from admitflow.operators.ranking import global_rank
 from admitflow.operators.rows import row_counts
+from admitflow.operators.standardization import observed_vs_expected
 from admitflow.operators.windows import growth_pct, partition_total, previous_value, share_of_partition
 from admitflow.plans.dashboard import with_risk
 from admitflow.schema import ADMISSION_COLUMNS
@@ -536,75 +537,71 @@ SELECT *, emergency_share_pct - overall_share_pct AS share_vs_overall_pp FROM s
 """
 
 
-def doctor_case_mix_outcomes(
-    admissions: DataFrame, z: float = 2.0, tolerance: float = 1e-9, max_broadcast_conditions: int = 100_000
+def case_mix_outcomes(
+    admissions: DataFrame, unit: str = "doctor", z: float = 2.0, tolerance: float = 1e-9
 ) -> DataFrame:
-    """Per doctor: Abnormal test results observed against those expected from the doctor's
-    mix of medical conditions (indirect standardisation), so that doctors who treat
-    harder conditions are not flagged for it.
-
-    A condition's Abnormal rate p is taken over the whole table. A doctor's expected count
-    is the sum over their admissions of p for the admission's condition; the variance of
-    the observed count, if every admission were an independent draw at its condition's
-    rate, is the sum of p(1 - p). The z-score is (observed - expected) / its deviation, and
-    doctors beyond `z` either way are flagged. Rows with a null result count as not
-    Abnormal, as in every abnormal rate.
-
-    Rows are first reduced to one per (doctor, condition); the per-condition rates have one
-    row per condition and are broadcast only after counting them."""
-    pairs = admissions.groupBy("doctor", "medical_condition").agg(
-        F.count(F.lit(1)).alias("_n"),
-        X.count_equal("test_results", "Abnormal").alias("_abnormal"),
-    )
-    pairs = materialize(pairs)
-    rates = pairs.groupBy("medical_condition").agg(
-        (F.sum("_abnormal").cast("double") / F.sum("_n").cast("double")).alias("_p")
-    )
-    rates = broadcast_if_small(rates, max_broadcast_conditions)
-    scored = pairs.join(rates, "medical_condition").groupBy("doctor").agg(
-        F.sum("_n").alias("admissions"),
-        F.sum("_abnormal").alias("observed_abnormal"),
-        F.sum(F.col("_n") * F.col("_p")).alias("_expected"),
-        F.sum(F.col("_n") * F.col("_p") * (F.lit(1.0) - F.col("_p"))).alias("_variance"),
-    )
-    z_score = F.try_divide(F.col("observed_abnormal") - F.col("_expected"), F.sqrt("_variance"))
-    scored = scored.withColumn("_z", F.when(F.col("_variance") > 0, z_score))
+    """Per `unit` (doctor or hospital): Abnormal test results observed against those
+    expected from the unit's mix of medical conditions (indirect standardisation), so that
+    units treating harder conditions are not flagged for it.
+
+    A condition's Abnormal rate p is taken over the whole table. A unit's expected count
+    is the sum over its admissions of p for the admission's condition; the z-score divides
+    observed minus expected by the deviation it would have if every admission were an
+    independent draw at its condition's rate, and units beyond `z` either way are
+    flagged. Rows with a null result count as not Abnormal, as in every abnormal rate."""
+    scored = observed_vs_expected(admissions, unit, "medical_condition", F.col("test_results") == F.lit("Abnormal"))
     flag = F.when(F.col("_z") > F.lit(z + tolerance), F.lit("ABOVE EXPECTED")).when(
         F.col("_z") < F.lit(-z - tolerance), F.lit("BELOW EXPECTED")
     )
     return scored.select(
-        "doctor",
-        "admissions",
-        "observed_abnormal",
+        unit,
+        F.col("_n").alias("admissions"),
+        F.col("_observed").alias("observed_abnormal"),
         X.round_half_up("_expected", 2).alias("expected_abnormal"),
-        X.percent(F.col("observed_abnormal"), F.col("admissions")).alias("observed_rate_pct"),
-        X.round_half_up(F.col("_expected") * F.lit(100.0) / F.col("admissions"), 1).alias("expected_rate_pct"),
-        X.round_half_up(F.try_divide(F.col("observed_abnormal").cast("double"), F.col("_expected")), 3).alias("abnormal_ratio"),
+        X.percent(F.col("_observed"), F.col("_n")).alias("observed_rate_pct"),
+        X.round_half_up(F.col("_expected") * F.lit(100.0) / F.col("_n"), 1).alias("expected_rate_pct"),
+        X.round_half_up(F.try_divide(F.col("_observed").cast("double"), F.col("_expected")), 3).alias("abnormal_ratio"),
         X.round_half_up("_z", 2).alias("z_score"),
         flag.alias("flag"),
-    ).orderBy(F.desc_nulls_last("z_score"), "doctor")
+    ).orderBy(F.desc_nulls_last("z_score"), unit)
+
 
+def doctor_case_mix_outcomes(admissions: DataFrame) -> DataFrame:
+    """Per doctor: observed against expected Abnormal results given the doctor's conditions."""
+    return case_mix_outcomes(admissions, "doctor")
 
-DOCTOR_CASE_MIX_OUTCOMES_SQL = """
+
+def hospital_case_mix_outcomes(admissions: DataFrame) -> DataFrame:
+    """Per hospital: observed against expected Abnormal results given the hospital's
+    conditions; the case-mix adjusted counterpart of the outcome quartile of
+    `hospital_efficiency`."""
+    return case_mix_outcomes(admissions, "hospital")
+
+
+CASE_MIX_OUTCOMES_SQL = """
 WITH pairs AS (
-    SELECT doctor, medical_condition, count(*) AS n,
+    SELECT {unit}, medical_condition, count(*) AS n,
            count(*) FILTER (WHERE test_results = 'Abnormal') AS abnormal
     FROM admissions GROUP BY 1, 2
 ), rates AS (
     SELECT medical_condition, CAST(sum(abnormal) AS DOUBLE) / sum(n) AS p FROM pairs GROUP BY 1
 ), d AS (
-    SELECT doctor, sum(n) AS admissions, sum(abnormal) AS observed_abnormal,
+    SELECT {unit}, sum(n) AS admissions, sum(abnormal) AS observed_abnormal,
            sum(n * p) AS expected, sum(n * p * (1 - p)) AS variance
     FROM pairs JOIN rates USING (medical_condition) GROUP BY 1
 ), z AS (
     SELECT *, CASE WHEN variance > 0 THEN (observed_abnormal - expected) / sqrt(variance) END AS z FROM d
 )
-SELECT doctor, admissions, observed_abnormal,
+SELECT {unit}, admissions, observed_abnormal,
        CAST(round(expected, 2) AS DECIMAL(38,2)) AS expected_abnormal,
        CAST((2000 * observed_abnormal + admissions) // (2 * admissions) AS DECIMAL(38,0)) * 0.1 AS observed_rate_pct,
        CAST(round(expected * 100 / admissions, 1) AS DECIMAL(38,1)) AS expected_rate_pct,
        CAST(round(observed_abnormal / NULLIF(expected, 0), 3) AS DECIMAL(38,3)) AS abnormal_ratio,
        CAST(round(z, 2) AS DECIMAL(38,2)) AS z_score,
        CASE WHEN z > 2 + 1e-9 THEN 'ABOVE EXPECTED' WHEN z < -2 - 1e-9 THEN 'BELOW EXPECTED' END AS flag
-FROM z ORDER BY z_score DESC NULLS LAST, doctor
+FROM z ORDER BY z_score DESC NULLS LAST, {unit}
 """
+
+DOCTOR_CASE_MIX_OUTCOMES_SQL = CASE_MIX_OUTCOMES_SQL.format(unit="doctor")
+HOSPITAL_CASE_MIX_OUTCOMES_SQL = CASE_MIX_OUTCOMES_SQL.format(unit="hospital")
+

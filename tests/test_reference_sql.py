@@ -53,6 +53,7 @@ WITH_SQL = {
     "length_of_stay_outliers": profiles.LENGTH_OF_STAY_OUTLIERS_SQL,
     "emergency_seasonality": profiles.EMERGENCY_SEASONALITY_SQL,
     "doctor_case_mix_outcomes": profiles.DOCTOR_CASE_MIX_OUTCOMES_SQL,
+    "hospital_case_mix_outcomes": profiles.HOSPITAL_CASE_MIX_OUTCOMES_SQL,
     "extract_contract_violations": cleaning.EXTRACT_CONTRACT_VIOLATIONS_SQL,
     "clean_extract": cleaning.CLEAN_EXTRACT_SQL,
     "extract_duplicate_groups": cleaning.EXTRACT_DUPLICATE_GROUPS_SQL,
