@@ -9,7 +9,8 @@ header's is malformed and set aside with its file and line number. Values are no
 
 Lines are parsed where they are read. When all files share one header layout (the usual
 case, checked with a query that returns at most two rows) field positions are constants
-and nothing is shuffled; otherwise each line is joined to its file's field positions.
+and nothing is shuffled; otherwise each line is joined to its file's field positions,
+broadcast after a count of the files (a shuffle join beyond `max_broadcast_files`).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admitflow.functions.raw import present
+from admitflow.operators.materialize import broadcast_if_small
 from admitflow.schema import HEADER_TO_COLUMN, RAW_COLUMNS, RAW_FIELDS
 
 _WIDTH = len(RAW_FIELDS)
@@ -40,7 +42,7 @@ def _tokens(line: F.Column) -> F.Column:
     return F.from_csv(line, _TOKEN_SCHEMA, _CSV_OPTIONS)
 
 
-def parse_extract_lines(lines: DataFrame) -> ParsedExtract:
+def parse_extract_lines(lines: DataFrame, max_broadcast_files: int = 100_000) -> ParsedExtract:
     """Split extract lines (file_name, line_number, line) into raw records.
 
     `records` has file_name, line_number and the 15 raw fields under their column names,
@@ -78,12 +80,14 @@ def parse_extract_lines(lines: DataFrame) -> ParsedExtract:
         at = {header: layouts[0].index(header) for header, _ in RAW_FIELDS}
         fields = [present(F.col(f"f{at[header]}")).alias(column) for header, column in RAW_FIELDS]
     else:
-        # Files differ in layout: join each line to its file's field positions.
+        # Files differ in layout: join each line to its file's field positions. That table
+        # has one row per file, so it is broadcast after counting it and the lines stay
+        # where they are read, however many of them one file holds.
         positions = headers.select(
             "file_name",
             *[F.array_position(F.col("_header"), F.lit(header)).cast("int").alias(f"_at_{column}") for header, column in RAW_FIELDS],
         )
-        parsed = parsed.join(positions, "file_name", "inner")
+        parsed = parsed.join(broadcast_if_small(positions, max_broadcast_files), "file_name", "inner")
         tokens = F.array(*[F.col(f"f{i}") for i in range(_WIDTH)])
         fields = [present(F.element_at(tokens, F.col(f"_at_{column}"))).alias(column) for _, column in RAW_FIELDS]
     records = parsed.select("file_name", "line_number", *fields)

@@ -56,9 +56,10 @@ def expected(lines):
     return sorted(records), sorted(malformed)
 
 
-def test_parse_matches_python_csv(spark):
+@pytest.mark.parametrize("max_broadcast_files", [100_000, 0])  # broadcast and shuffle join of the field positions
+def test_parse_matches_python_csv(spark, max_broadcast_files):
     lines = build_lines()
-    parsed = parse_extract_lines(spark.createDataFrame(lines, "file_name string, line_number bigint, line string"))
+    parsed = parse_extract_lines(spark.createDataFrame(lines, "file_name string, line_number bigint, line string"), max_broadcast_files)
     records, malformed = expected(lines)
     assert sorted(tuple(r) for r in parsed.records.collect()) == records
     assert sorted((r.file_name, r.line_number) for r in parsed.malformed.collect()) == malformed
