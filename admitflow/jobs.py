@@ -244,3 +244,7 @@ def doctor_case_mix_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_case_mix_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.hospital_case_mix_outcomes(read_admissions(spark, data_dir))
+
+
+def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.monthly_coverage(read_admissions(spark, data_dir))

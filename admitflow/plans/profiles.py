@@ -605,3 +605,42 @@ FROM z ORDER BY z_score DESC NULLS LAST, {unit}
 DOCTOR_CASE_MIX_OUTCOMES_SQL = CASE_MIX_OUTCOMES_SQL.format(unit="doctor")
 HOSPITAL_CASE_MIX_OUTCOMES_SQL = CASE_MIX_OUTCOMES_SQL.format(unit="hospital")
 
+
+
+def monthly_coverage(admissions: DataFrame) -> DataFrame:
+    """Per calendar month of admission: admissions, the number of distinct days with an
+    admission, the days in the month, the share of days covered, and a PARTIAL flag when
+    some day has no admission, as in a month cut off at the start or end of the data.
+
+    Rows are first reduced to one per admission day (partial aggregation before the
+    shuffle), so a month's count of days needs no distinct aggregate over raw rows."""
+    days = admissions.where(F.col("date_of_admission").isNotNull()).groupBy("date_of_admission").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    monthly = days.groupBy(X.month_start().alias("month_start")).agg(
+        F.sum("_rows").alias("admissions"),
+        F.count(F.lit(1)).alias("days_with_admissions"),
+    )
+    days_in_month = F.dayofmonth(F.last_day("month_start"))
+    return (
+        monthly.withColumn("days_in_month", days_in_month)
+        .withColumn("coverage_pct", X.percent(F.col("days_with_admissions"), F.col("days_in_month")))
+        .withColumn("flag", F.when(F.col("days_with_admissions") < F.col("days_in_month"), F.lit("PARTIAL")))
+        .orderBy("month_start")
+    )
+
+
+MONTHLY_COVERAGE_SQL = """
+WITH m AS (
+    SELECT CAST(date_trunc('month', date_of_admission) AS DATE) AS month_start,
+           count(*) AS admissions,
+           count(DISTINCT date_of_admission) AS days_with_admissions
+    FROM admissions WHERE date_of_admission IS NOT NULL GROUP BY 1
+), d AS (
+    SELECT *, CAST(day(last_day(month_start)) AS INTEGER) AS days_in_month FROM m
+)
+SELECT month_start, admissions, days_with_admissions, days_in_month,
+       CAST((2000 * days_with_admissions + days_in_month) // (2 * days_in_month) AS DECIMAL(38,0)) * 0.1 AS coverage_pct,
+       CASE WHEN days_with_admissions < days_in_month THEN 'PARTIAL' END AS flag
+FROM d ORDER BY month_start
+"""

@@ -579,4 +579,12 @@ EXPECTED_COLUMNS: dict[str, list[tuple[str, str]]] = {
         ("z_score", "DecimalType(38,2)"),
         ("flag", "StringType"),
     ],
+    "monthly_coverage": [
+        ("month_start", "DateType"),
+        ("admissions", "LongType"),
+        ("days_with_admissions", "LongType"),
+        ("days_in_month", "IntegerType"),
+        ("coverage_pct", "DecimalType(38,1)"),
+        ("flag", "StringType"),
+    ],
 }

@@ -280,3 +280,17 @@ def test_doctor_case_mix_outcomes(spark):
         ("D", 8, 0, D("1.33"), D("0.0"), D("16.7"), D("0.000"), D("-1.26"), None),
         ("C", 1, 0, D("0.00"), D("0.0"), D("0.0"), None, None, None),  # no variance: no score
     ]
+
+
+def test_monthly_coverage(spark):
+    january = [admission(date_of_admission=datetime.date(2023, 1, d)) for d in range(1, 32)]
+    leap_february = [
+        admission(date_of_admission=datetime.date(2024, 2, 28)),
+        admission(date_of_admission=datetime.date(2024, 2, 28)),  # repeated row: one day, two admissions
+        admission(date_of_admission=datetime.date(2024, 2, 29)),
+    ]
+    result = [tuple(r) for r in profiles.monthly_coverage(admissions(spark, january + leap_february)).collect()]
+    assert result == [
+        (datetime.date(2023, 1, 1), 31, 31, 31, D("100.0"), None),
+        (datetime.date(2024, 2, 1), 3, 2, 29, D("6.9"), "PARTIAL"),
+    ]

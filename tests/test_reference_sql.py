@@ -54,6 +54,7 @@ WITH_SQL = {
     "emergency_seasonality": profiles.EMERGENCY_SEASONALITY_SQL,
     "doctor_case_mix_outcomes": profiles.DOCTOR_CASE_MIX_OUTCOMES_SQL,
     "hospital_case_mix_outcomes": profiles.HOSPITAL_CASE_MIX_OUTCOMES_SQL,
+    "monthly_coverage": profiles.MONTHLY_COVERAGE_SQL,
     "extract_contract_violations": cleaning.EXTRACT_CONTRACT_VIOLATIONS_SQL,
     "clean_extract": cleaning.CLEAN_EXTRACT_SQL,
     "extract_duplicate_groups": cleaning.EXTRACT_DUPLICATE_GROUPS_SQL,
