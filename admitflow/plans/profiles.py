@@ -413,16 +413,16 @@ FROM s
 
 def readmission_within_days(admissions: DataFrame, days: int = 30) -> DataFrame:
     """Per hospital: admissions, those followed by another admission of the same patient
-    name within `days` days (on a later day), and that share: the readmission rate.
-
-    Rows are first collapsed to (name, day) for the next-admission lookup and to
-    (name, day, hospital) for counting, so no window or join sees raw rows."""
-    per_day = admissions.groupBy("name", "date_of_admission").agg(F.count(F.lit(1)).alias("_n"))
-    per_day = per_day.withColumn(
-        "_next", F.lead("date_of_admission").over(Window.partitionBy("name").orderBy("date_of_admission"))
-    ).withColumn("_readmitted", F.coalesce(F.datediff("_next", "date_of_admission") <= F.lit(days), F.lit(False)))
-    per_hospital_day = admissions.groupBy("name", "date_of_admission", "hospital").agg(F.count(F.lit(1)).alias("_rows"))
-    flagged = per_hospital_day.join(per_day.select("name", "date_of_admission", "_readmitted"), ["name", "date_of_admission"])
+    name within `days` days (on a later day), and that share: the readmission rate. Every
+    row counts as an admission; one without an admission date is never a readmission.
+
+    Rows are first collapsed to (name, day, hospital) with their count. A range window over
+    each name's days, from the next day to `days` days ahead, then says whether a later
+    admission exists; it sees one row per day and hospital of a name, never raw rows."""
+    cells = admissions.groupBy("name", "date_of_admission", "hospital").agg(F.count(F.lit(1)).alias("_rows"))
+    ahead = Window.partitionBy("name").orderBy(F.unix_date("date_of_admission")).rangeBetween(1, days)
+    later = F.count(F.lit(1)).over(ahead) > 0
+    flagged = cells.withColumn("_readmitted", F.col("date_of_admission").isNotNull() & later)
     per_hospital = flagged.groupBy("hospital").agg(
         F.sum("_rows").alias("admissions"),
         F.coalesce(F.sum(F.when(F.col("_readmitted"), F.col("_rows"))), F.lit(0)).cast("long").alias("readmissions"),
@@ -436,11 +436,12 @@ READMISSION_WITHIN_DAYS_SQL = """
 WITH d AS (
     SELECT name, date_of_admission,
            lead(date_of_admission) OVER (PARTITION BY name ORDER BY date_of_admission) AS next_day
-    FROM (SELECT DISTINCT name, date_of_admission FROM admissions)
+    FROM (SELECT DISTINCT name, date_of_admission FROM admissions WHERE date_of_admission IS NOT NULL)
 ), h AS (
     SELECT a.hospital, count(*) AS admissions,
            count(*) FILTER (WHERE d.next_day - a.date_of_admission <= 30) AS readmissions
-    FROM admissions a JOIN d ON a.name = d.name AND a.date_of_admission = d.date_of_admission
+    FROM admissions a LEFT JOIN d
+      ON a.name IS NOT DISTINCT FROM d.name AND a.date_of_admission = d.date_of_admission
     GROUP BY a.hospital
 )
 SELECT hospital, admissions, readmissions,

@@ -238,8 +238,14 @@ def test_readmission_within_days(spark):
         admission(name="B", hospital="H1", date_of_admission=day),
         admission(name="B", hospital="H1", date_of_admission=day + datetime.timedelta(days=31)),
     ]
+    rows += [
+        admission(name="C", hospital="H3", date_of_admission=None, stay=None),  # undated: counted, never readmitted
+        admission(name="C", hospital="H3", date_of_admission=None, stay=None),
+        admission(name=None, hospital="H3", date_of_admission=day),  # rows without a name form one patient
+        admission(name=None, hospital="H3", date_of_admission=day + datetime.timedelta(days=5)),
+    ]
     result = {r.hospital: (r.admissions, r.readmissions, r.readmission_rate_pct) for r in profiles.readmission_within_days(admissions(spark, rows)).collect()}
-    assert result == {"H1": (4, 2, D("50.0")), "H2": (1, 0, D("0.0"))}
+    assert result == {"H1": (4, 2, D("50.0")), "H2": (1, 0, D("0.0")), "H3": (4, 1, D("25.0"))}
 
 
 def test_emergency_seasonality(spark):
