@@ -11,7 +11,7 @@ from collections import defaultdict
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from admitflow.functions.text import normalize_name_text
+from admitflow.functions.text import normalize_name_text, normalized_name
 from admitflow.plans import approximate, models, profiles
 from admitflow.sources.tables import read_admissions
 from tests.builders import admission, admissions
@@ -116,3 +116,15 @@ def test_held_out_split_keeps_copies_together(spark):
     assert train.count() + test.count() == 20_000
     assert 0.17 < test.count() / 20_000 < 0.23
     assert {tuple(r) for r in models._split(rows, 0.2, seed=7)[1].collect()} == {tuple(r) for r in test.collect()}
+
+
+def test_ascii_names_normalised_in_spark_as_in_python(spark):
+    rng = random.Random(3)
+    every_ascii = "".join(chr(i) for i in range(128))
+    names = [every_ascii, f" \x1c{every_ascii}\t\x0b ", None, "", "   ", "Zoë  Smith", "ＡＢＣ"]
+    for _ in range(300):
+        names.append("".join(rng.choice("aB \t\n\r\x0b\x0c\x1c\x1f.-'Zz") for _ in range(rng.randrange(0, 12))))
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    actual = [(r.name, r.key) for r in df.withColumn("key", normalized_name(F.col("name"))).collect()]
+    assert len(actual) == len(names)
+    assert all(key == normalize_name_text(name) for name, key in actual)
