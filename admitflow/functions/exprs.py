@@ -46,9 +46,30 @@ def round_ratio(num: Column, den: Column, places: int) -> Column:
     return F.when(d != 0, (signed.cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(38,{places})"))
 
 
+# Hundredths are summed in two 64-bit parts: the value divided by 2^20 (rounded down) and
+# the remainder.
+_SPLIT_BITS = 20
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Aggregate: exact sum of the non-null values of a column with at most two decimals
+    (bills, day counts) as decimal(22,2); null when there are none.
+
+    Each value is taken in hundredths as a 64-bit integer (at most 10^12 in magnitude) and
+    split into a high part, floor(v / 2^20), and a low part, 0 <= v - high * 2^20 < 2^20.
+    Both parts are summed as 64-bit integers, which Spark adds far faster than wide
+    decimals, and neither total can overflow before about 9 * 10^12 rows in one group. The
+    two totals are combined in decimal once per group."""
+    hundredths = (col(c).cast(_BILL_SUM_INPUT) * F.lit(100)).cast("long")
+    high = F.sum(F.shiftright(hundredths, _SPLIT_BITS)).cast("decimal(20,0)")
+    low = F.sum(hundredths.bitwiseAND(F.lit((1 << _SPLIT_BITS) - 1))).cast("decimal(20,0)")
+    total = high * F.lit(1 << _SPLIT_BITS).cast("decimal(8,0)") + low
+    return (total * F.lit(Decimal("0.01"))).cast("decimal(22,2)")
+
+
 def money_sum(c: str | Column) -> Column:
     """Aggregate: exact sum of the non-null bills as decimal(22,2); null when there are none."""
-    return F.sum(col(c).cast(_BILL_SUM_INPUT))
+    return exact_sum(c)
 
 
 def money_total(c: str | Column) -> Column:
@@ -69,7 +90,7 @@ def money_mean(c: str | Column) -> Column:
 def mean_rounded(c: str | Column, places: int) -> Column:
     """Aggregate: mean of the non-null values of a bill or day-count column, rounded exactly."""
     c = col(c)
-    return round_ratio(F.sum(c.cast("decimal(22,2)")), F.count(c), places)
+    return round_ratio(exact_sum(c), F.count(c), places)
 
 
 def percent(part: Column, whole: Column, places: int = 1) -> Column:

@@ -19,7 +19,7 @@ def peer_zscores(df: DataFrame, keys: Sequence[str], value: str, max_broadcast_g
     deviation is null or 0, get a null z. The statistics have one row per group and are
     broadcast only after counting them; beyond `max_broadcast_groups` the join shuffles."""
     stats = df.groupBy(*keys).agg(
-        X.exact_mean(F.sum(F.col(value).cast("decimal(12,2)")), F.count(value)).alias("_mean"),
+        X.exact_mean(X.exact_sum(value), F.count(value)).alias("_mean"),
         X.mean_rounded(value, 2).alias("_mean_rounded"),
         F.stddev_samp(value).alias("_sd"),
     )

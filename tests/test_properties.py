@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import random
 from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
@@ -170,3 +171,19 @@ def test_ratio_rounding_is_exact(spark, cases):
     for i, n, d, p in rows:
         got = one[i] if p == 1 else two[i]
         assert got == _half_away(Fraction(n) / d, p), (n, d, p)
+
+
+def test_exact_sum_equals_decimal_sum(spark):
+    rng = random.Random(1)
+    extremes = [Decimal("-99999999.99"), Decimal("99999999.99"), Decimal("0.01"), Decimal("-0.01"), None]
+    values = extremes + [Decimal(rng.randrange(-10**10, 10**10)) / 100 for _ in range(5000)]
+    rows = [(i % 7, v) for i, v in enumerate(values)] + [(99, None)]  # group 99 has no value
+    df = spark.createDataFrame(rows, "g int, v decimal(10,2)")
+    result = df.groupBy("g").agg(X.exact_sum("v").alias("s"))
+    expected = {}
+    for g, v in rows:
+        expected.setdefault(g, None)
+        if v is not None:
+            expected[g] = (expected[g] or 0) + v
+    assert {r.g: r.s for r in result.collect()} == expected
+    assert result.schema["s"].dataType.simpleString() == "decimal(22,2)"
