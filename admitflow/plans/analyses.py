@@ -307,7 +307,7 @@ def repeat_patients(admissions: DataFrame, min_admissions: int = 2) -> DataFrame
         F.max("date_of_admission").alias("last_admission"),
         X.money_sum("billing_amount").alias("_lifetime"),
     ).where(F.col("total_admissions") >= min_admissions)
-    return per_name.select(
+    history = per_name.select(
         "name",
         "total_admissions",
         "conditions_seen",
@@ -317,7 +317,11 @@ def repeat_patients(admissions: DataFrame, min_admissions: int = 2) -> DataFrame
         F.datediff("last_admission", "first_admission").alias("days_as_patient"),
         F.col("_lifetime").cast(X.MONEY).alias("lifetime_billing"),
         X.round_ratio(F.col("_lifetime"), F.col("total_admissions"), 2).alias("avg_billing_per_visit"),
-    ).orderBy(F.desc("total_admissions"), F.desc_nulls_first("lifetime_billing"))
+    )
+    # The global sort samples its input to choose range boundaries and then reads it again.
+    # Merging the distinct-value lists of millions of names is the costly step, so it runs
+    # once, into a checkpoint, rather than once for the sample and once for the sort.
+    return materialize(history).orderBy(F.desc("total_admissions"), F.desc_nulls_first("lifetime_billing"))
 
 
 REPEAT_PATIENTS_SQL = """
