@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 PIECE_WORDS = 24
 HASHES = 3
 BASE_CELLS = 8
-ROUNDS = 40
+ROUNDS = 12
+FIRST_WIDTH = 4
+SECTION_DIGESTS = 16
 RETRIES = 5
 
 
@@ -91,16 +93,28 @@ def peel(cells: Column, width: Column) -> Column:
     return _let(end, lambda s: F.when(clean(s), s["found"]))
 
 
-def difference(a: Column, b: Column) -> Column:
-    """The digests in which two texts differ, from sketches that grow until peeling succeeds.
-    The first is small, for near versions; the next has room for texts that share nothing."""
-    fitted = ((F.size(a) + F.size(b)) / 2 + BASE_CELLS).cast("int")
-    widths = F.array(F.lit(BASE_CELLS), *(fitted * (1 << i) for i in range(RETRIES)))
+def _section_difference(a: Column, b: Column) -> Column:
+    """The differing digests of one section, from sketches that grow until peeling succeeds. The
+    first is small, for near versions; the next has room for texts that share nothing."""
+    fitted = ((F.size(a) + F.size(b)) / 2 + FIRST_WIDTH).cast("int")
+    widths = F.array(F.lit(FIRST_WIDTH), *(fitted * (1 << i) for i in range(RETRIES)))
     attempt = lambda width: peel(subtract(sketch(a, width), sketch(b, width)), width)
     unknown = F.lit(None).cast("array<struct<n: int, key: bigint>>")
     return F.aggregate(widths, unknown, lambda found, width: F.when(found.isNotNull(), found).otherwise(attempt(width)))
 
 
+def difference(a: Column, b: Column) -> Column:
+    """The digests in which two texts differ. Long texts are compared in sections, by the range
+    that a digest falls in, so that the work grows with their length and not its square."""
+    n = F.greatest(F.lit(1), ((F.size(a) + F.size(b)) / SECTION_DIGESTS).cast("int"))
+
+    def section(n: Column, at: Column) -> Column:
+        own = lambda digests: F.filter(digests, lambda d: F.pmod(d, n) == at)
+        return _let(F.struct(own(a).alias("a"), own(b).alias("b")), lambda s: _section_difference(s["a"], s["b"]))
+
+    return _let(n, lambda n: F.flatten(F.transform(F.sequence(F.lit(0), n - 1), lambda at: section(n, at))))
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Shared paragraphs by all paragraphs of two texts (their digests), 0 to 1."""
     total = F.size(a) + F.size(b)

@@ -11,7 +11,7 @@ none and are kept at their cell's probability, or never where a cell has no word
 rows draw alike.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitflow.llm.tables import words
@@ -19,7 +19,8 @@ from admitflow.operators.materialize import broadcast_if_small, materialize
 
 DIMENSIONS = ("source", "lang", "topic")
 FLATTEN = 0.8
-ROUNDS = 30
+ROUNDS = 32
+ROUNDS_A_JOB = 4
 TOLERANCE = 1e-3
 SEED = 17
 
@@ -50,23 +51,24 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS,
     total = fitted.agg(F.sum("mass")).first()[0]
     if not total:
         return fitted
-    shares = {}
     for dimension, target in targets.items():
         present = target.where("share > 0").join(fitted.where("mass > 0").select(dimension).distinct(), dimension)
         whole = present.agg(F.sum("share")).first()[0] or 1.0
-        shares[dimension] = materialize(present.select(dimension, (F.col("share") * total / whole).alias("wanted")))
-    for _ in range(rounds):
-        for dimension, wanted in shares.items():
-            scale = fitted.groupBy(dimension).agg(F.sum("mass").alias("held")).join(wanted, dimension, "left")
-            factor = scale.select(dimension, F.coalesce(F.try_divide("wanted", "held"), F.lit(0.0)).alias("factor"))
-            fitted = fitted.join(factor, dimension).withColumn("mass", F.col("mass") * F.col("factor"))
-            fitted = fitted.withColumn("moved", F.greatest(*(F.abs(F.col("factor") - 1), F.col("moved"))) if "moved" in fitted.columns else F.abs(F.col("factor") - 1)).drop("factor")
+        fitted = fitted.join(present.select(dimension, (F.col("share") * total / whole).alias(f"wanted_{dimension}")), dimension, "left")
+    fitted = materialize(fitted)
+    for _ in range(0, rounds, ROUNDS_A_JOB):
+        for _ in range(ROUNDS_A_JOB):
+            moved = F.lit(0.0)
+            for dimension in targets:
+                held = F.sum("mass").over(Window.partitionBy(dimension))
+                fitted = fitted.withColumn("factor", F.coalesce(F.try_divide(F.col(f"wanted_{dimension}"), held), F.lit(0.0)))
+                fitted = fitted.withColumns({"mass": F.col("mass") * F.col("factor"), f"moved_{dimension}": F.abs(F.col("factor") - 1)})
+                moved = F.greatest(moved, F.col(f"moved_{dimension}"))
         fitted = materialize(fitted)
-        moved = fitted.where("mass > 0").agg(F.max("moved")).first()[0]
-        fitted = fitted.drop("moved")
-        if moved is None or moved < tolerance:
+        most = fitted.where("mass > 0").agg(F.max(moved)).first()[0]
+        if most is None or most < tolerance:
             break
-    return fitted
+    return fitted.select(*cells.columns, "mass")
 
 
 def keep_probabilities(docs: DataFrame, flatten: float = FLATTEN) -> DataFrame:
