@@ -8,7 +8,8 @@ builds a compressed FM-index over its stretches and streams them against it by b
 which reports the intervals that occur twice or more. The covered words are then removed.
 
 An anchor with very many stretches would make one shard large. Its windows are named by a 128-bit
-digest and dealt one by one, over as many shards as they need.
+digest and dealt one by one, over as many shards as they need. A window that a task meets again is
+known to repeat, so however common a window is, its shard gets two rows from a task.
 
 Null, empty and short texts have no window and keep all their words. Repeated rows repeat each
 other's windows, so a text of at least a window that occurs twice goes entirely, in both places.
@@ -29,7 +30,8 @@ WINDOW_WORDS = 35
 ANCHOR_WORDS = 6
 LONGEST_RUN = 64
 SHARD_WORDS = 400_000
-HOT_ANCHOR = 50_000
+HOT_ANCHOR = 10_000
+REMEMBERED = 200_000
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -86,7 +88,8 @@ def _stretches(window: int):
     """The stretches of words around anchors that repeat in the corpus."""
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[int, int, int, bytes]] = []
+        rows: list[tuple[int, int | None, int, bytes]] = []
+        seen: dict[bytes, bool] = {}
         for batch in batches:
             for doc, text, repeated in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "repeated"))):
                 if not repeated:
@@ -101,8 +104,19 @@ def _stretches(window: int):
                         rows.append((anchor, doc, start, words[start : end + window - 1].tobytes()))
                         continue
                     for at in range(start, end):
-                        name = xxhash.xxh3_128_digest(words[at : at + window].tobytes())
-                        rows.append((int.from_bytes(name[:8], "little", signed=True), doc, at, name + NAMED))
+                        name = xxhash.xxh3_128_digest(words[at : at + window].tobytes()) + NAMED
+                        shard = int.from_bytes(name[:8], "little", signed=True)
+                        if name in seen:
+                            # Known to repeat: it needs no shard. The first one's shard hears once.
+                            rows.append((hash((doc, at)), doc, at, KNOWN))
+                            if not seen[name]:
+                                rows.append((shard, None, at, name))
+                            seen[name] = True
+                        else:
+                            rows.append((shard, doc, at, name))
+                            seen[name] = False
+                if len(seen) > REMEMBERED:
+                    seen.clear()
                 if len(rows) > 10_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), STRETCH.types)], STRETCH.names)
                     rows = []
@@ -112,6 +126,7 @@ def _stretches(window: int):
     return stretches
 
 
+KNOWN = b"k"
 NAMED = b"w"  # ends the digest of a window, so its length tells it from a stretch of word hashes
 STRETCH = pa.schema([("shard", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("words", pa.binary())])
 
@@ -123,9 +138,10 @@ def _repeated_intervals(window: int):
         places: dict[bytes, list[tuple[int, int]]] = {}
         for doc, start, words in rows:
             places.setdefault(words, []).append((doc, start))
+        found = [(doc, start, start + window) for doc, start in places.pop(KNOWN, [])]
         named = [w for w in places if len(w) % 8]
         texts = [w for w in places if not len(w) % 8]
-        found = [(doc, start, start + window) for w in named if len(places[w]) > 1 for doc, start in places[w]]
+        found += [(doc, start, start + window) for w in named if len(places[w]) > 1 for doc, start in places[w] if doc is not None]
         intervals = repeats([np.frombuffer(w, np.uint64) for w in texts], window) if texts else []
         for words, some in zip(texts, intervals):
             some = [(0, len(words) // 8)] if len(places[words]) > 1 else some

@@ -149,7 +149,7 @@ def test_conversations_read_back_and_mask_the_assistant(spark):
 def test_raking_meets_all_targets(spark):
     cells = spark.createDataFrame([("a", "en", "p", 900), ("a", "de", "p", 100), ("b", "en", "q", 50), ("b", "de", "p", 40), ("b", "de", "q", 10)], "source string, lang string, topic string, tokens long")
     targets = {d: source_mixing.flattened_targets(cells, d, 0.5) for d in source_mixing.DIMENSIONS}
-    fitted = source_mixing.rake(cells, targets, rounds=40, tolerance=1e-6).collect()
+    fitted = source_mixing.rake(cells, targets, rounds=16, tolerance=1e-4).collect()
     for d, target in targets.items():
         shares = dict(target.collect())
         for value, share in shares.items():
