@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,2)"
 
 # Bills are cast to decimal(12,2) before summing, so a sum is decimal(22,2): room for
-# 10^20 dollars. An unrounded mean divides that by a decimal(12,0) count and keeps 15 places.
+# 10^20 dollars. An unrounded mean divides that by a decimal(15,0) count and keeps 18 places.
 _BILL_SUM_INPUT = "decimal(12,2)"
-_COUNT = "decimal(12,0)"
+_COUNT = "decimal(15,0)"
 
 
 def col(c: str | Column) -> Column:
@@ -78,12 +78,12 @@ def money_total(c: str | Column) -> Column:
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """total / count as a decimal with 15 places, null when count is 0; for ordering and z-scores."""
+    """total / count as a decimal with 18 places, null when count is 0; for ordering and z-scores."""
     return F.try_divide(total.cast("decimal(22,2)"), count.cast(_COUNT))
 
 
 def money_mean(c: str | Column) -> Column:
-    """Aggregate: unrounded mean of the non-null bills (15 places)."""
+    """Aggregate: unrounded mean of the non-null bills (18 places)."""
     return exact_mean(money_sum(c), F.count(col(c)))
 
 
@@ -106,7 +106,9 @@ def count_equal(c: str | Column, value: str) -> Column:
 def ratio_of_means(sum_a: Column, count_a: Column, sum_b: Column, count_b: Column, places: int) -> Column:
     """(sum_a / count_a) / (sum_b / count_b), rounded; null when either mean is null or the
     second mean is 0. Each mean skips its own nulls."""
-    return round_ratio(sum_a * count_b, count_a * sum_b, places)
+    total_a, total_b = (s.cast("decimal(22,2)") for s in (sum_a, sum_b))
+    n_a, n_b = (n.cast(_COUNT) for n in (count_a, count_b))
+    return round_ratio(total_a * n_b, n_a * total_b, places)
 
 
 def stay_days(discharge: str | Column = "discharge_date", admission: str | Column = "date_of_admission") -> Column:

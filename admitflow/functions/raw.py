@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from admitflow.functions.exprs import col
 from admitflow.schema import BILL_LIMIT, MISSING_TOKENS
 
-PLAIN_NUMERAL = r"^-?[0-9]+(\.[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PLAIN_NUMERAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def present(c: str | Column) -> Column:
@@ -34,10 +34,10 @@ def canonical_numeral(c: str | Column) -> Column:
     text is returned unchanged. Each step is a regular expression anchored to the whole
     numeral, applied in a chain, so the expression stays linear in size."""
     c = col(c)
-    no_leading_zeros = F.regexp_replace(c, r"^(-?)0+([0-9]+(\.[0-9]+)?)$", "$1$2")
-    no_zero_fraction = F.regexp_replace(no_leading_zeros, r"^(-?[0-9]+)\.0+$", "$1")
-    no_trailing_zeros = F.regexp_replace(no_zero_fraction, r"^(-?[0-9]+\.[0-9]*[1-9])0+$", "$1")
-    return F.regexp_replace(no_trailing_zeros, r"^-0$", "0")
+    no_leading_zeros = F.regexp_replace(c, r"^(-?)0+([0-9]+(\.[0-9]+)?)\z", "$1$2")
+    no_zero_fraction = F.regexp_replace(no_leading_zeros, r"^(-?[0-9]+)\.0+\z", "$1")
+    no_trailing_zeros = F.regexp_replace(no_zero_fraction, r"^(-?[0-9]+\.[0-9]*[1-9])0+\z", "$1")
+    return F.regexp_replace(no_trailing_zeros, r"^-0\z", "0")
 
 
 def numeric_key(c: str | Column) -> Column:

@@ -21,7 +21,7 @@ _WHITESPACE = re.compile(r"\s+")
 # The ASCII characters that Python counts as white space (str.isspace): tab, line feed,
 # vertical tab, form feed, carriage return, the four separators 0x1C-0x1F, and space.
 _ASCII_WHITESPACE_RUN = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F ]+"
-_ASCII_ONLY = "^[\\x00-\\x7F]*$"
+_ASCII_ONLY = "^[\\x00-\\x7F]*\\z"
 
 
 def normalize_name_text(name: str | None) -> str | None:

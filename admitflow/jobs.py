@@ -184,7 +184,10 @@ def extract_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_extract(read_admission_extract(spark, data_dir))
+    """Runs the cleaning job: the cleaned rows, also written as header CSV, with the records set
+    aside and their reasons beside them, in a new folder under the shared work folder."""
+    folder = work_path(spark, "clean_extract")
+    return loading.run_cleaning_job(read_admission_extract(spark, data_dir), f"{folder}/cleaned_csv", f"{folder}/rejects").rows
 
 
 def extract_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,12 +203,21 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_extract_lines(read_extract_lines(spark, data_dir)).records
+    """The records of all extract files; malformed lines are written with file and line number."""
+    return _parsed(spark, data_dir, work_path(spark, "csv_extract_scan"))
+
+
+def _parsed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    parsed = parse_extract_lines(read_extract_lines(spark, data_dir))
+    parsed.malformed.write.parquet(f"{folder}/malformed_lines")
+    return parsed.records
 
 
 def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = parse_extract_lines(read_extract_lines(spark, data_dir)).records
-    return cleaning.clean_extract(records)
+    """Runs the cleaning job over raw CSV files. Beside the cleaned rows it writes the header CSV,
+    the rejects with their reasons, and the malformed lines."""
+    folder = work_path(spark, "clean_csv_files")
+    return loading.run_cleaning_job(_parsed(spark, data_dir, folder), f"{folder}/cleaned_csv", f"{folder}/rejects").rows
 
 
 def already_loaded_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,42 +3,41 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir), if any."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir).
 
+    Raises when none is configured on a cluster: a job must not keep intermediate data in a
+    machine-local folder there. A local session, which is one machine, gets a new temporary
+    folder."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="admitflow-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
-def work_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh path under the shared checkpoint folder, for tables a job writes for itself.
 
-    Raises when no checkpoint folder is configured: a job must not fall back to a
-    machine-local temporary folder on a cluster.
-    """
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-    return os.path.join(base, "admitflow", *parts, uuid.uuid4().hex)
+def work_path(spark: SparkSession, *parts: str) -> str:
+    """A fresh path under the shared checkpoint folder, for tables a job writes for itself."""
+    return os.path.join(checkpoint_dir(spark), "admitflow", *parts, uuid.uuid4().hex)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage with a reliable checkpoint when a checkpoint
-    folder is configured (it survives lost executors); otherwise persist it to memory and disk."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None and checkpoint_dir(spark):
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    if spark.sparkContext.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Compute `df` once and cut its lineage with a reliable checkpoint, which survives lost
+    executors."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

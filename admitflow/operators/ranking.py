@@ -57,14 +57,14 @@ def _sort_key(value: str, descending: bool) -> Column:
 
 
 def _rows_before(
-    hist: DataFrame, count_col: str, extra_order: list[str], buckets: int | None, rel_error: float, keys: DataFrame
+    hist: DataFrame, count_col: str, extra_order: list[str], buckets: int | None, rel_error: float | None, keys: DataFrame
 ) -> tuple[DataFrame, int]:
     """For each histogram row, the number of rows ordered strictly before it.
 
     `hist` has _g, _o, the count column and optional extra order columns; rows are unique
     in (_g, _o, *extra_order). `keys` has the sort key of every input row as column _od
     (see `_sort_key`); the cut points are its approximate quantiles, read straight from the
-    input without building the histogram first. Returns the histogram with column _before,
+    input without building the histogram first, by default to half a bucket's width. Returns the histogram with column _before,
     and the total.
     """
     n_buckets = _bucket_count(hist, buckets)
@@ -72,7 +72,7 @@ def _rows_before(
     probabilities = [i / n_buckets for i in range(1, n_buckets)]
     cuts: list[float] = []
     if probabilities:
-        found = keys.where(F.col("_od").isNotNull()).approxQuantile("_od", probabilities, rel_error)
+        found = keys.where(F.col("_od").isNotNull()).approxQuantile("_od", probabilities, rel_error or min(0.01, 0.5 / n_buckets))
         cuts = sorted(set(found))
     below = _cuts_below(F.col("_od"), cuts)
     last = len(cuts) + 2
@@ -102,14 +102,14 @@ def rank_lookup(
     descending: bool = True,
     nulls_first: bool = True,
     buckets: int | None = None,
-    rel_error: float = 0.01,
+    rel_error: float | None = None,
 ) -> DataFrame:
     """One row per distinct value of numeric column `value` (null included) with its RANK()
     over all rows of `df`: columns `_v` and `rank_col`. Join it back with a null-safe match."""
     hist = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     hist = _with_order_columns(hist, descending, nulls_first)
     before, _ = _rows_before(hist, "_n", [], buckets, rel_error, df.select(_sort_key(value, descending).alias("_od")))
-    return before.select("_v", (F.col("_before") + 1).cast("int").alias(rank_col))
+    return before.select("_v", (F.col("_before") + 1).cast("long").alias(rank_col))
 
 
 def global_rank(
@@ -120,7 +120,7 @@ def global_rank(
     descending: bool = True,
     nulls_first: bool = True,
     buckets: int | None = None,
-    rel_error: float = 0.01,
+    rel_error: float | None = None,
 ) -> DataFrame:
     """Add `rank_col` = RANK() over all rows ordered by numeric column `value`.
 
@@ -163,7 +163,7 @@ def global_ntile(
     nulls_first: bool = False,
     salts: int = 16,
     buckets: int | None = None,
-    rel_error: float = 0.01,
+    rel_error: float | None = None,
 ) -> DataFrame:
     """Add `tile_col` = NTILE(tiles) over all rows ordered by numeric `value` (ascending,
     nulls last by default). Tile sizes differ by at most one, larger tiles first.

@@ -33,6 +33,12 @@ def billing_anomalies(admissions: DataFrame, z: float = 2.0, tolerance: float =
         .withColumnRenamed("_mean_rounded", "condition_avg")
         .where(F.col("_z") > F.lit(z + tolerance))
     )
+    # A global sort reads its input twice, to sample and to sort: keep the few flagged rows.
+    return materialize(anomaly_report(scored)).orderBy(F.desc("z_score"))
+
+
+def anomaly_report(scored: DataFrame) -> DataFrame:
+    """The reported columns of flagged admissions with _sd, _z and condition_avg."""
     return scored.select(
         "name",
         "age",
@@ -44,7 +50,7 @@ def billing_anomalies(admissions: DataFrame, z: float = 2.0, tolerance: float =
         X.round_half_up("_sd", 2).alias("condition_stddev"),
         X.round_half_up("_z", 2).alias("z_score"),
         F.lit("BILLING ANOMALY").alias("flag"),
-    ).orderBy(F.desc("z_score"))
+    )
 
 
 BILLING_ANOMALIES_SQL = """
@@ -147,8 +153,8 @@ def doctor_scorecard(admissions: DataFrame) -> DataFrame:
         "inconclusive_results",
         X.percent(F.col("abnormal_results"), F.col("total_patients")).alias("abnormal_rate_pct"),
         "emergency_cases",
-        "volume_rank",
-        "billing_rank",
+        F.col("volume_rank").cast("int").alias("volume_rank"),
+        F.col("billing_rank").cast("int").alias("billing_rank"),
     ).orderBy(F.desc("total_patients"))
 
 

@@ -68,8 +68,9 @@ def already_loaded_records(admissions: DataFrame, extract: DataFrame) -> DataFra
 
 @dataclass
 class CleaningOutput:
-    """Where the cleaning job wrote its cleaned rows (CSV) and its rejects (Parquet)."""
+    """The cleaned rows, and where the cleaning job wrote them (CSV) and its rejects (Parquet)."""
 
+    rows: DataFrame
     cleaned_csv: str
     rejects: str
 
@@ -78,9 +79,10 @@ def run_cleaning_job(extract: DataFrame, cleaned_csv: str, rejects: str, replace
     """The cleaning job as a batch job: writes the cleaned rows as header CSV (no index)
     and the records set aside, with their reasons, as Parquet."""
     result = cleaning.clean_records(extract)
-    warehouse.write_csv(result.rows, cleaned_csv, replace=replace)
+    rows = materialize(result.rows)
+    warehouse.write_csv(rows, cleaned_csv, replace=replace)
     result.rejects.write.mode("overwrite" if replace else "errorifexists").parquet(rejects)
-    return CleaningOutput(cleaned_csv=cleaned_csv, rejects=rejects)
+    return CleaningOutput(rows=rows, cleaned_csv=cleaned_csv, rejects=rejects)
 
 
 ANALYSES = {
@@ -99,13 +101,13 @@ ANALYSES = {
 
 def full_refresh(spark: SparkSession, extract: DataFrame, work_dir: str, output: str = "parquet") -> DataFrame:
     """End to end: a fresh empty table under `work_dir`, the cleaning job (cleaned CSV and
-    rejects), a load of the cleaned CSV into the table, and the ten analyses written under
+    rejects), a load of the cleaned rows into the table, and the ten analyses written under
     `work_dir/analyses/<name>`. Returns one row per analysis with its row count and path.
 
     `work_dir` must be a new folder: the job creates everything in it and replaces nothing."""
     cleaned = run_cleaning_job(extract, f"{work_dir}/cleaned_csv", f"{work_dir}/rejects")
     table = warehouse.new_table(spark, work_dir)
-    warehouse.append(warehouse.read_csv(spark, cleaned.cleaned_csv), table)
+    warehouse.append(cleaned.rows, table)
     reloaded = warehouse.read_table(spark, table)
     written = []
     for name, analysis in ANALYSES.items():

@@ -134,7 +134,10 @@ def column_null_profile(admissions: DataFrame) -> DataFrame:
         F.count("value").alias("distinct_values"),
     )
     order = F.array_position(F.array(*[F.lit(c) for c in ADMISSION_COLUMNS]), F.col("column_name"))
-    return profile.orderBy(order).select("column_name", "null_count", "distinct_values")
+    # An empty table has no values to count, but still its columns.
+    names = admissions.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in ADMISSION_COLUMNS])).alias("column_name"))
+    counted = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("null_count", "distinct_values")]
+    return names.join(profile, "column_name", "left").orderBy(order).select("column_name", *counted)
 
 
 COLUMN_NULL_PROFILE_SQL = """
@@ -416,13 +419,15 @@ def readmission_within_days(admissions: DataFrame, days: int = 30) -> DataFrame:
     name within `days` days (on a later day), and that share: the readmission rate. Every
     row counts as an admission; one without an admission date is never a readmission.
 
-    Rows are first collapsed to (name, day, hospital) with their count. A range window over
-    each name's days, from the next day to `days` days ahead, then says whether a later
-    admission exists; it sees one row per day and hospital of a name, never raw rows."""
-    cells = admissions.groupBy("name", "date_of_admission", "hospital").agg(F.count(F.lit(1)).alias("_rows"))
-    ahead = Window.partitionBy("name").orderBy(F.unix_date("date_of_admission")).rangeBetween(1, days)
-    later = F.count(F.lit(1)).over(ahead) > 0
-    flagged = cells.withColumn("_readmitted", F.col("date_of_admission").isNotNull() & later)
+    Rows are first collapsed to the days of each name, where the next day is found, so a name
+    has at most one row per calendar day in its window. The days followed by another are then
+    joined to the (name, day, hospital) counts, a join that adaptive execution can split."""
+    stays = admissions.select("name", "date_of_admission", "hospital")
+    next_day = F.lead("date_of_admission").over(Window.partitionBy("name").orderBy("date_of_admission"))
+    by_day = stays.where(F.col("date_of_admission").isNotNull()).select("name", "date_of_admission").distinct()
+    followed = by_day.withColumn("_next", next_day).where(F.datediff("_next", "date_of_admission") <= days)
+    cells = stays.groupBy("name", "date_of_admission", "hospital").agg(F.count(F.lit(1)).alias("_rows"))
+    flagged = cells.join(followed.select("name", "date_of_admission", F.lit(True).alias("_readmitted")), ["name", "date_of_admission"], "left")
     per_hospital = flagged.groupBy("hospital").agg(
         F.sum("_rows").alias("admissions"),
         F.coalesce(F.sum(F.when(F.col("_readmitted"), F.col("_rows"))), F.lit(0)).cast("long").alias("readmissions"),
@@ -455,7 +460,7 @@ def length_of_stay_outliers(admissions: DataFrame, z: float = 2.0, tolerance: fl
     (condition, admission type) peer group; the stay counterpart of billing anomalies."""
     stays = admissions.withColumn("length_of_stay", X.stay_days()).where(F.col("length_of_stay").isNotNull())
     scored = peer_zscores(stays, ["medical_condition", "admission_type"], "length_of_stay").where(F.col("_z") > F.lit(z + tolerance))
-    return scored.select(
+    flagged = scored.select(
         "name",
         "age",
         "medical_condition",
@@ -466,7 +471,8 @@ def length_of_stay_outliers(admissions: DataFrame, z: float = 2.0, tolerance: fl
         X.round_half_up("_sd", 2).alias("condition_stddev_stay"),
         X.round_half_up("_z", 2).alias("z_score"),
         F.lit("LONG STAY").alias("flag"),
-    ).orderBy(F.desc("z_score"))
+    )
+    return materialize(flagged).orderBy(F.desc("z_score"))
 
 
 LENGTH_OF_STAY_OUTLIERS_SQL = """

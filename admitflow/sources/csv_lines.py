@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admitflow.functions.raw import present
-from admitflow.operators.materialize import broadcast_if_small
+from admitflow.operators.materialize import broadcast_if_small, materialize
 from admitflow.schema import HEADER_TO_COLUMN, RAW_COLUMNS, RAW_FIELDS
 
 _WIDTH = len(RAW_FIELDS)
@@ -53,11 +53,12 @@ def parse_extract_lines(lines: DataFrame, max_broadcast_files: int = 100_000) ->
     text = lines.select(
         "file_name",
         "line_number",
-        F.regexp_replace("line", "\r$", "").alias("line"),
+        F.regexp_replace("line", r"\r\z", "").alias("line"),
     )
-    headers = (
-        text.where(F.col("line_number") == 1)
-        .select("file_name", _tokens(F.col("line")).alias("h"))
+    # One row per file, a file without a line 1 included: that one has no header to go by.
+    first_lines = text.groupBy("file_name").agg(F.max(F.when(F.col("line_number") == 1, F.col("line"))).alias("line"))
+    headers = materialize(
+        first_lines.select("file_name", _tokens(F.coalesce("line", F.lit(""))).alias("h"))
         .select(
             "file_name",
             F.array(*[F.col(f"h.f{i}") for i in range(_WIDTH)]).alias("_header"),

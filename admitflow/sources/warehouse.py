@@ -142,6 +142,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -155,8 +156,10 @@ def jdbc_append(batch: DataFrame, url: str, table: str, properties: dict[str, st
     parallel, one connection per partition (`partitions` caps the connections). Connection
     settings come from the caller's configuration (`url`, `properties` with user, password
     and driver), never from code."""
-    rows = table_rows(batch)
-    check_batch(rows)
-    if partitions is not None:
-        rows = rows.coalesce(partitions)
-    rows.write.mode("append").option("batchsize", 10_000).jdbc(url, table, properties=properties)
+    rows = table_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_batch(rows)
+        sent = rows if partitions is None else rows.coalesce(partitions)
+        sent.write.mode("append").option("batchsize", 10_000).jdbc(url, table, properties=properties)
+    finally:
+        rows.unpersist()

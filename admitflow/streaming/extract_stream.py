@@ -15,6 +15,7 @@ the batch after the write, so restarts neither lose nor double rows.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
 from decimal import Decimal
@@ -27,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from admitflow.functions import exprs as X
 from admitflow.operators.materialize import broadcast_if_small
-from admitflow.plans import cleaning
+from admitflow.plans import analyses, cleaning
 from admitflow.schema import ADMISSION_COLUMNS, EXTRACT_LINEAGE, RAW_COLUMNS
 from admitflow.sources import warehouse
 
@@ -79,6 +80,13 @@ def _batch_folder(path: str, name: str, batch_id: int) -> str:
     return os.path.join(path, f"{warehouse.LOAD_ID}={name}-{batch_id:012d}")
 
 
+def _load_name(spark: SparkSession, name: str, checkpoint: str) -> str:
+    """The query's name with the id that its checkpoint keeps: the same after a restart, another
+    for another checkpoint, so loads of one name never replace each other's folders."""
+    kept = spark.read.text(os.path.join(checkpoint, "metadata")).first()[0]
+    return f"{name}-{json.loads(kept)['id']}"
+
+
 def _start(
     df: DataFrame,
     write: Callable[[DataFrame, int], None],
@@ -117,10 +125,11 @@ def start_extract_load(
     records = deduplicated_records(read_extract_stream(spark, landing_dir, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        load = _load_name(spark, name, checkpoint)
         batch = batch.persist()
         valid = cleaning.typed_admissions(batch.where(F.size("reasons") == 0).drop("reasons"))
-        warehouse.append(valid, table_path, load_id=f"{name}-{batch_id:012d}")
-        batch.where(F.size("reasons") > 0).write.mode("overwrite").parquet(_batch_folder(rejects_path, name, batch_id))
+        warehouse.append(valid, table_path, load_id=f"{load}-{batch_id:012d}")
+        batch.where(F.size("reasons") > 0).write.mode("overwrite").parquet(_batch_folder(rejects_path, load, batch_id))
         batch.unpersist()
 
     return _start(records, write, checkpoint, name, processing_time=processing_time)
@@ -226,7 +235,7 @@ def start_billing_anomalies(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.sortWithinPartitions("billing_amount").write.mode("overwrite").parquet(_batch_folder(rows_path, name, batch_id))
+        batch.sortWithinPartitions("billing_amount").write.mode("overwrite").parquet(_batch_folder(rows_path, _load_name(spark, name, checkpoint), batch_id))
         bill = F.col("billing_amount").cast("decimal(12,2)")
         added = batch.groupBy(*_PEER).agg(
             F.count(bill).alias("bills"),
@@ -273,12 +282,14 @@ def anomalies(spark: SparkSession, work_path: str, z: float = 2.0, tolerance: fl
     The smallest threshold over all groups is pushed down to the Parquet scan."""
     stats = latest_snapshot(spark, os.path.join(work_path, "stats"))
     n = F.col("bills").cast("decimal(20,0)")
-    variance = F.try_divide(n * F.col("bill_square_sum") - F.col("bill_sum") * F.col("bill_sum"), n * (n - F.lit(1)))
+    # The numerator is exact; dividing it as a decimal would keep six places only.
+    spread = (n * F.col("bill_square_sum") - F.col("bill_sum") * F.col("bill_sum")).cast("double")
+    variance = F.try_divide(spread, (n * (n - F.lit(1))).cast("double"))
     stats = stats.select(
         *_PEER,
         X.exact_mean(F.col("bill_sum"), F.col("bills")).alias("_mean"),
         X.round_ratio(F.col("bill_sum"), F.col("bills"), 2).alias("condition_avg"),
-        F.sqrt(variance.cast("double")).alias("_sd"),
+        F.sqrt(variance).alias("_sd"),
     ).where(F.col("_sd") > 0)
     floor = stats.agg(F.min(F.col("_mean").cast("double") + F.lit(z) * F.col("_sd"))).first()[0]
     rows = warehouse.read_table(spark, os.path.join(work_path, "rows"))
@@ -292,15 +303,4 @@ def anomalies(spark: SparkSession, work_path: str, z: float = 2.0, tolerance: fl
         .withColumn("_z", F.try_divide((F.col("billing_amount") - F.col("_mean")).cast("double"), F.col("_sd")))
         .where(F.col("_z") > F.lit(z + tolerance))
     )
-    return scored.select(
-        "name",
-        "age",
-        "medical_condition",
-        "admission_type",
-        "insurance_provider",
-        "billing_amount",
-        "condition_avg",
-        X.round_half_up("_sd", 2).alias("condition_stddev"),
-        X.round_half_up("_z", 2).alias("z_score"),
-        F.lit("BILLING ANOMALY").alias("flag"),
-    ).orderBy(F.desc("z_score"))
+    return analyses.anomaly_report(scored).orderBy(F.desc("z_score"))
