@@ -16,7 +16,9 @@ table has an empty manifest. Files are written and read through Arrow's file sys
 """
 
 import hashlib
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,29 +30,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
 DICTIONARY_BYTES = 32_768
 SAMPLE_DOCUMENTS = 1_000
 FRAMES = "doc_id long, n_tokens long, frame binary"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space: every run between ASCII spaces is
-    encoded by the library once and remembered."""
+    """Encodes texts with a tokenizer that drops white space and case: every run between ASCII
+    spaces is encoded by the library once and remembered."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.stops = re.compile(rb"([A-Za-z0-9])([,.])(?=\s)").sub
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes], end_id: int) -> list[bytes]:
-        split, end = [t.split() for t in texts], np.array([end_id], "<u4").tobytes()
+        # Case and a comma or stop after a letter don't change a word's ids, so they are set apart
+        # and fewer words differ. Texts that may hold an added token keep their case.
+        apart = [self.stops(rb"\1 \2", t if b"<|" in t else t.lower()) for t in texts]
+        split, end = [t.split() for t in apart], np.array([end_id], "<u4").tobytes()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = list({w for words in split for w in words if w not in self.known})
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known |= {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded)}
+        self.known |= {w: array("I", e.ids).tobytes() for w, e in zip(new, encoded)}
         return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
 
