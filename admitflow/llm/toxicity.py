@@ -1,7 +1,9 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-Features are the distinct character n-grams of a text in lower case, hashed into bins. Each is
-scaled by its naive Bayes log-count ratio, how much more often labelled toxic texts hold it than
+Features are the character n-grams of a text in lower case, hashed into bins, each with its
+density: how often it stands in the text for the text's length, on a logarithmic scale. A word that
+a long text holds once by chance so counts less than one that a text dwells on. Each feature is
+scaled by its naive Bayes log-count ratio, how much denser it is in labelled toxic texts than in
 others, and a logistic regression is fitted on the scaled features. Training uses a bounded
 sample of labelled rows (`max_rows`); scoring reads every whole text. Only text enters a score.
 
@@ -22,7 +24,11 @@ from admitflow.operators.materialize import materialize
 SIZES = (4, 5)
 BINS = 1 << 18
 MAX_ROWS = 12_000
-MAX_FEATURES = 6_000
+MAX_FEATURES = 1_000
+# Added to a text's length, so that one n-gram does not dominate a short text.
+EXTRA_CHARS = 300
+# Densities are whole multiples of 1 / STEPS, so their sums don't depend on the order of rows.
+STEPS = 256
 
 
 @dataclass(frozen=True)
@@ -46,33 +52,44 @@ def ngram_bins(text: str | None) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint32)
 
 
+def densities(text: str | None, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct bins of a text that are `used` (a flag per bin), and the density of each."""
+    bins = ngram_bins(text)
+    held, times = np.unique(bins[used[bins]], return_counts=True)
+    return held, np.rint(STEPS * np.log1p(1000 * times / (len(text or "") + EXTRA_CHARS)))
+
+
 def _count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and other texts of a partition hold each bin."""
-    counts = np.zeros((2, BINS), np.int64)
+    """Per bin: its summed density in a partition's toxic and other texts, and how many hold it."""
+    sums, texts, every = np.zeros((2, BINS), np.int64), np.zeros(BINS, np.int64), np.ones(BINS, bool)
     for batch in batches:
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            counts[toxic][np.unique(ngram_bins(text))] += 1
-    held = np.flatnonzero(counts.sum(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[1][held]), pa.array(counts[0][held])], ["bin", "toxic", "other"])
+            held, density = densities(text, every)
+            sums[toxic][held] += density.astype(np.int64)
+            texts[held] += 1
+    held = np.flatnonzero(texts)
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (held, sums[1][held], sums[0][held], texts[held])], ["bin", "toxic", "other", "texts"])
 
 
 def _choose_features(counts: DataFrame, n_toxic: int, n_other: int, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The bins that tell the classes apart best, with their log-count ratios."""
-    rows = np.array(counts.groupBy("bin").agg(F.sum("toxic"), F.sum("other")).orderBy("bin").collect(), np.int64).reshape(-1, 3)
-    bins, toxic, other = rows.T
+    rows = np.array(counts.groupBy("bin").agg(F.sum("toxic"), F.sum("other"), F.sum("texts")).orderBy("bin").collect(), np.int64).reshape(-1, 4)
+    bins, toxic, other, texts = rows[:, 0], rows[:, 1] / STEPS, rows[:, 2] / STEPS, rows[:, 3]
     ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((other + 1) / (n_other + 2))
-    strength = np.where(toxic + other >= 3, np.abs(ratio) * np.sqrt(toxic / n_toxic + other / n_other), 0)
+    strength = np.where(texts >= 3, np.abs(ratio) * np.sqrt(toxic / n_toxic + other / n_other), 0)
     chosen = np.sort(np.argsort(-strength, kind="stable")[:max_features])
     chosen = chosen[strength[chosen] > 0]
     return bins[chosen], ratio[chosen]
 
 
-def _fit(features: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> tuple[float, np.ndarray]:
-    """Logistic regression on the scaled features by accelerated gradient steps."""
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    col = np.concatenate([*features, np.zeros(0, np.int64)]).astype(np.int64)
-    value = ratio[col]
-    scale = 1 / np.sqrt(np.maximum(1, np.bincount(row, value**2, len(features))).mean())
+def _fit(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ratio: np.ndarray, steps: int = 300, penalty: float = 1e-5) -> tuple[float, np.ndarray]:
+    """Logistic regression on the scaled features by accelerated gradient steps. A text's features
+    are the places of its bins in `ratio` and their densities."""
+    row = np.repeat(np.arange(len(features)), [len(places) for places, _ in features])
+    col = np.concatenate([places for places, _ in features]).astype(np.int64)
+    value = np.concatenate([density for _, density in features]) * ratio[col]
+    scale = 1 / np.sqrt(max(1e-9, np.bincount(row, value**2, len(features)).mean()))
+    value = value * scale
     w, bias = np.zeros(len(ratio)), float(np.log(labels.mean() / (1 - labels.mean())))
     m, v, mb, vb = np.zeros_like(w), np.zeros_like(w), 0.0, 0.0
     for step in range(1, steps + 1):
@@ -80,9 +97,9 @@ def _fit(features: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, step
         gradient, shift = np.bincount(col, value * error[row], len(w)) / len(labels) + penalty * w, error.mean()
         m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
         mb, vb = 0.9 * mb + 0.1 * shift, 0.999 * vb + 0.001 * shift**2
-        w -= scale * m / (1 - 0.9**step) / (np.sqrt(v / (1 - 0.999**step)) + 1e-9) * 0.1
+        w -= 0.1 * m / (1 - 0.9**step) / (np.sqrt(v / (1 - 0.999**step)) + 1e-9)
         bias -= 0.05 * mb / (1 - 0.9**step) / (np.sqrt(vb / (1 - 0.999**step)) + 1e-9)
-    return bias, w
+    return bias, w * scale
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, max_features: int = MAX_FEATURES) -> ToxicityModel:
@@ -94,27 +111,29 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, max_feat
     n = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(n) < 2:
         return ToxicityModel(20.0 if 1 in n else -20.0, np.zeros(0, np.int64), np.zeros(0))
-    bins, ratio = _choose_features(rows.mapInArrow(_count_bins, "bin long, toxic long, other long"), n[1], n[0], max_features)
+    bins, ratio = _choose_features(rows.mapInArrow(_count_bins, "bin long, toxic long, other long, texts long"), n[1], n[0], max_features)
+    used = np.zeros(BINS, bool)
+    used[bins] = True
 
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([np.flatnonzero(np.isin(bins, ngram_bins(t))) for t in texts.to_pylist()], pa.list_(pa.int64()))
+        found = [densities(t, used) for t in texts.to_pylist()]
+        return pa.array([{"places": np.searchsorted(bins, held), "densities": d} for held, d in found], pa.struct([("places", pa.list_(pa.int64())), ("densities", pa.list_(pa.float64()))]))
 
-    held = rows.select(F.arrow_udf(features, "array<long>")("text"), "toxic").collect()
-    intercept, weights = _fit([np.array(r[0], np.int64) for r in held], np.array([r[1] for r in held], float), ratio)
+    held = rows.select(F.arrow_udf(features, "struct<places: array<long>, densities: array<double>>")("text").alias("f"), "toxic").select("f.*", "toxic").collect()
+    intercept, weights = _fit([(np.array(r[0], np.int64), np.array(r[1], float)) for r in held], np.array([r[2] for r in held], float), ratio)
     return ToxicityModel(intercept, bins, weights * ratio)
 
 
 def score(model: ToxicityModel, text: Column) -> Column:
     """The probability, 0 to 1, that a text is toxic."""
-    table = np.zeros(BINS, np.float32)
-    table = np.zeros(BINS, np.float32)
+    table = np.zeros(BINS)
     table[model.bins] = model.weights
 
     def scores(texts: pa.Array) -> pa.Array:
-        out = []
+        used, out = table != 0, []
         for text in texts.to_pylist():
-            bins = ngram_bins(text)
-            out.append(model.intercept + table[np.unique(bins[table[bins] != 0])].sum(dtype=np.float64))
+            held, density = densities(text, used)
+            out.append(model.intercept + table[held] @ density)
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(out, float), -500, 500))), pa.float64())
 
     return F.arrow_udf(scores, "double").asNondeterministic()(text)
