@@ -7,7 +7,8 @@ the row count, and rounding is half away from zero, as SQL NUMERIC rounding does
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -171,6 +172,22 @@ RISK_TIERS = [(">=", 8, "CRITICAL"), (">=", 5, "HIGH RISK"), (">=", 3, "MODERATE
 LOW_RISK = "LOW RISK"
 
 
+@dataclass(frozen=True)
+class RiskRules:
+    """Points for age, stay, test result and admission type, and the tiers of their sum. Cuts are
+    (operator, limit, result), highest first; the first that holds counts."""
+
+    age: Sequence[tuple[str, float, int]] = tuple(AGE_POINTS)
+    stay: Sequence[tuple[str, float, int]] = tuple(STAY_POINTS)
+    test_results: Mapping[str, int] = field(default_factory=lambda: dict(TEST_POINTS))
+    admission_type: Mapping[str, int] = field(default_factory=lambda: dict(ADMISSION_POINTS))
+    tiers: Sequence[tuple[str, float, str]] = tuple(RISK_TIERS)
+    lowest_tier: str = LOW_RISK
+
+
+STANDARD_RISK = RiskRules()
+
+
 def age_points(c: str | Column = "age") -> Column:
     return threshold_label(c, AGE_POINTS, 0).cast("int")
 
@@ -187,14 +204,16 @@ def admission_points(c: str | Column = "admission_type") -> Column:
     return category_score(c, ADMISSION_POINTS, 0).cast("int")
 
 
-def risk_score(stay: Column | None = None) -> Column:
-    """Additive 0–10 risk score of an admissions row."""
+def risk_score(stay: Column | None = None, rules: RiskRules = STANDARD_RISK) -> Column:
+    """Additive risk score of an admissions row, 0–10 by the standard rules."""
     stay = stay_days() if stay is None else stay
-    return (age_points() + stay_points(stay) + test_points() + admission_points()).cast("int")
+    by_size = threshold_label("age", rules.age, 0) + threshold_label(stay, rules.stay, 0)
+    by_text = category_score("test_results", rules.test_results, 0) + category_score("admission_type", rules.admission_type, 0)
+    return (by_size + by_text).cast("int")
 
 
-def risk_tier(score: Column) -> Column:
-    return threshold_label(score, RISK_TIERS, LOW_RISK)
+def risk_tier(score: Column, rules: RiskRules = STANDARD_RISK) -> Column:
+    return threshold_label(score, rules.tiers, rules.lowest_tier)
 
 
 def month_start(c: str | Column = "date_of_admission") -> Column:

@@ -74,6 +74,13 @@ def bill_in_cents(numeral: str | Column) -> Column:
     return F.when(rounded < F.lit(BILL_LIMIT), signed.cast("decimal(10,2)"))
 
 
+def date_as_iso(c: str | Column, date_format: str) -> Column:
+    """A date text in `date_format` (a Spark datetime pattern, such as dd/MM/yyyy) written as
+    yyyy-MM-dd; any other text stays as it is."""
+    c = col(c)
+    return F.coalesce(F.date_format(F.try_to_date(c, date_format), "yyyy-MM-dd"), c)
+
+
 def iso_date(c: str | Column) -> Column:
     """The date of a real yyyy-MM-dd text, else null ('2021-02-30' and '03/10/2024' give null)."""
     c = col(c)

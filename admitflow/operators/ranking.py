@@ -3,27 +3,29 @@
 `Window.orderBy(...)` with no partitioning moves every row into one task. These
 operators compute the same numbers in distributed steps:
 
-1. Pre-aggregate the sort key into a histogram: one row per distinct key value (and salt,
-   for NTILE) with its row count. A key value shared by a third of all rows is one row here.
+1. Pre-aggregate the sort key into a histogram: one row per distinct key value with its
+   row count. A key value shared by a third of all rows is one row here.
 2. Cut the histogram into buckets at approximate quantiles of the key, taken over the
    input rows in one pass without a shuffle. The cut points only affect balance, never
    results: equal keys always share a bucket, and a hot key is one histogram row.
 3. Per bucket, total the counts. That table has one row per bucket (a fixed, small number),
    so its running totals are taken on the driver and added back as a literal map.
 4. Inside each bucket, a window partitioned by bucket gives the rows before each key.
-5. Join the histogram back to the rows: rank = rows before + 1. For NTILE, rows sharing a
-   key are split by a salt and numbered within (key, salt), so no key lands in one task.
+5. Join the histogram back to the rows: rank = rows before + 1.
 
-The plain window versions are kept as `window_rank` and `window_ntile`: they are the
-oracle in tests and fine for inputs known to be small.
+NTILE needs a place for every row, ties included, so it range-partitions the rows by the key and
+a tie breaker and numbers each range behind the ones before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitflow.functions.exprs import col
+from admitflow.operators.materialize import materialize
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -56,6 +58,16 @@ def _sort_key(value: str, descending: bool) -> Column:
     return -v if descending else v
 
 
+def _running_totals(totals: dict[int, int]) -> tuple[Callable[[Column], Column], int]:
+    """From the rows per bucket: a function from a bucket to the rows in all buckets before it,
+    and the number of all rows."""
+    running, pairs = 0, []
+    for bucket in sorted(totals):
+        pairs += [F.lit(bucket), F.lit(running).cast("long")]
+        running += totals[bucket]
+    return lambda bucket: F.element_at(F.create_map(*pairs), bucket) if pairs else F.lit(0).cast("long"), running
+
+
 def _rows_before(
     hist: DataFrame, count_col: str, extra_order: list[str], buckets: int | None, rel_error: float | None, keys: DataFrame
 ) -> tuple[DataFrame, int]:
@@ -82,16 +94,10 @@ def _rows_before(
     )
     # One row per bucket: a bounded table, so its running totals are computed on the driver.
     totals = {row["_b"]: row["_t"] for row in keyed.groupBy("_b").agg(F.sum(count_col).alias("_t")).collect()}
-    offsets: dict[int, int] = {}
-    running = 0
-    for bucket in sorted(totals):
-        offsets[bucket] = running
-        running += totals[bucket]
-    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o).cast("long"))]) if offsets else None
+    offset, running = _running_totals(totals)
     within = Window.partitionBy("_b").orderBy("_g", "_o", *extra_order).rowsBetween(Window.unboundedPreceding, -1)
     before_in_bucket = F.coalesce(F.sum(count_col).over(within), F.lit(0)).cast("long")
-    offset = F.element_at(offset_map, F.col("_b")) if offset_map is not None else F.lit(0).cast("long")
-    return keyed.withColumn("_before", offset + before_in_bucket).drop("_od", "_b"), running
+    return keyed.withColumn("_before", offset(F.col("_b")) + before_in_bucket).drop("_od", "_b"), running
 
 
 def rank_lookup(
@@ -132,15 +138,6 @@ def global_rank(
     return df.join(lookup, df[value].eqNullSafe(lookup["_v"]), "inner").drop("_v")
 
 
-def window_rank(df: DataFrame, value: str, rank_col: str = "rank", *, descending: bool = True, nulls_first: bool = True) -> DataFrame:
-    """RANK() with a plain global window: one task; for small inputs and as a test oracle."""
-    if descending:
-        order = F.desc_nulls_first(value) if nulls_first else F.desc_nulls_last(value)
-    else:
-        order = F.asc_nulls_first(value) if nulls_first else F.asc_nulls_last(value)
-    return df.withColumn(rank_col, F.rank().over(Window.orderBy(order)))
-
-
 def _tile(row_number: Column, total: int, tiles: int) -> Column:
     """NTILE(tiles) of a 1-based global row number: the first `total % tiles` tiles get one extra row."""
     size, extra = divmod(total, tiles)
@@ -152,6 +149,18 @@ def _tile(row_number: Column, total: int, tiles: int) -> Column:
     return F.when(row_number <= F.lit(big), first_part).otherwise(second_part).cast("int")
 
 
+def number_rows(df: DataFrame, order: list[Column], number_col: str, buckets: int | None = None) -> tuple[DataFrame, int]:
+    """Adds the 1-based place of every row in a global order, and returns the number of rows.
+
+    The rows are cut into ranges of the whole order, tie breakers included, so rows with equal
+    first keys spread over as many tasks as their number needs. Each range is numbered by itself,
+    behind the counts of the ranges before it. Adds the range as column `_range`."""
+    ranged = materialize(df.repartitionByRange(_bucket_count(df, buckets), *order).withColumn("_range", F.spark_partition_id()))
+    offset, total = _running_totals({row["_range"]: row["count"] for row in ranged.groupBy("_range").count().collect()})
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(*order)).cast("long")
+    return ranged.withColumn(number_col, offset(F.col("_range")) + number), total
+
+
 def global_ntile(
     df: DataFrame,
     value: str,
@@ -159,34 +168,11 @@ def global_ntile(
     tiles: int,
     tile_col: str = "tile",
     *,
-    descending: bool = False,
     nulls_first: bool = False,
-    salts: int = 16,
     buckets: int | None = None,
-    rel_error: float | None = None,
 ) -> DataFrame:
-    """Add `tile_col` = NTILE(tiles) over all rows ordered by numeric `value` (ascending,
-    nulls last by default). Tile sizes differ by at most one, larger tiles first.
-
-    Rows with equal values are ordered by a hash salt of `tie_break`, then `tie_break`;
-    each (value, salt) cell is numbered in its own task, so a value shared by many rows
-    does not gather them into one task. `df` is read twice: pass a materialised DataFrame.
-    """
-    salt = F.pmod(F.xxhash64(col(tie_break)), F.lit(salts)).cast("int")
-    rows = df.withColumn("_s", salt)
-    hist = rows.groupBy(F.col(value).alias("_v"), "_s").agg(F.count(F.lit(1)).alias("_n"))
-    hist = _with_order_columns(hist, descending, nulls_first)
-    before, total = _rows_before(hist, "_n", ["_s"], buckets, rel_error, df.select(_sort_key(value, descending).alias("_od")))
-    before = before.select("_v", F.col("_s").alias("_hs"), "_before")
-    joined = rows.join(before, rows[value].eqNullSafe(before["_v"]) & (rows["_s"] == before["_hs"]), "inner")
-    within = Window.partitionBy("_v", "_s").orderBy(col(tie_break))
-    number = F.col("_before") + F.row_number().over(within)
-    if total == 0:
-        return joined.withColumn(tile_col, F.lit(None).cast("int")).drop("_v", "_s", "_hs", "_before")
-    return joined.withColumn(tile_col, _tile(number, total, tiles)).drop("_v", "_s", "_hs", "_before")
-
-
-def window_ntile(df: DataFrame, value: str, tie_break: str, tiles: int, tile_col: str = "tile", *, nulls_first: bool = False) -> DataFrame:
-    """NTILE with a plain global window ordered ascending by value, then tie_break."""
-    order = F.asc_nulls_first(value) if nulls_first else F.asc_nulls_last(value)
-    return df.withColumn(tile_col, F.ntile(tiles).over(Window.orderBy(order, F.asc(tie_break))))
+    """Add `tile_col` = NTILE(tiles) over all rows ordered ascending by `value` (nulls last by
+    default), then by `tie_break`. Tile sizes differ by at most one, larger tiles first."""
+    by_value = F.asc_nulls_first(value) if nulls_first else F.asc_nulls_last(value)
+    numbered, total = number_rows(df, [by_value, F.asc(tie_break)], "_number", buckets)
+    return numbered.withColumn(tile_col, _tile(F.col("_number"), total, tiles)).drop("_number", "_range")

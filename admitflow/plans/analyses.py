@@ -11,6 +11,8 @@ independently over a view named `admissions`; the tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,9 +82,9 @@ ORDER BY z_score DESC
 """
 
 
-def risk_segmentation(admissions: DataFrame) -> DataFrame:
-    """Additive 0–10 risk score and tier for every admission (repeats included), sorted by
-    score descending, then bill descending with nulls first."""
+def risk_segmentation(admissions: DataFrame, rules: X.RiskRules = X.STANDARD_RISK) -> DataFrame:
+    """Additive risk score (0–10 by the standard rules) and tier for every admission (repeats
+    included), sorted by score descending, then bill descending with nulls first."""
     stay = X.stay_days()
     scored = admissions.select(
         "name",
@@ -92,8 +94,8 @@ def risk_segmentation(admissions: DataFrame) -> DataFrame:
         "test_results",
         stay.alias("length_of_stay"),
         "billing_amount",
-        X.risk_score(stay).alias("total_risk_score"),
-    ).withColumn("risk_tier", X.risk_tier(F.col("total_risk_score")))
+        X.risk_score(stay, rules).alias("total_risk_score"),
+    ).withColumn("risk_tier", X.risk_tier(F.col("total_risk_score"), rules))
     return scored.orderBy(F.desc("total_risk_score"), F.desc_nulls_first("billing_amount"))
 
 
@@ -356,7 +358,7 @@ ORDER BY total_admissions DESC, lifetime_billing DESC NULLS FIRST
 def hospital_efficiency(admissions: DataFrame, tiles: int = 4) -> DataFrame:
     """Per hospital: volume, mean stay, mean bill, bill per stay day (ratio of the two
     unrounded means), abnormal rate, distinct doctors, and quartiles on rounded mean stay
-    and rounded abnormal rate (ascending, nulls last; ties ordered by a hash of the name)."""
+    and rounded abnormal rate (ascending, nulls last; ties ordered by name)."""
     stay = X.stay_days()
     # Pre-aggregate per (hospital, doctor): the distinct doctor count then needs no extra
     # expansion, and a hot hospital's rows spread over its doctors in the first shuffle.
@@ -388,11 +390,9 @@ def hospital_efficiency(admissions: DataFrame, tiles: int = 4) -> DataFrame:
     )
     # Read three times below (two tilings and the report): compute it once.
     report = materialize(report)
-    # Ties are ordered by hospital name (salts=1): a tie group holds one row per hospital,
-    # already aggregated, so even a large one is cheap to number in one task.
-    by_stay = global_ntile(report.select("hospital", "avg_los_days"), "avg_los_days", "hospital", tiles, "los_efficiency_quartile", salts=1)
+    by_stay = global_ntile(report.select("hospital", "avg_los_days"), "avg_los_days", "hospital", tiles, "los_efficiency_quartile")
     by_outcome = global_ntile(
-        report.select("hospital", "abnormal_rate_pct"), "abnormal_rate_pct", "hospital", tiles, "outcome_quality_quartile", salts=1
+        report.select("hospital", "abnormal_rate_pct"), "abnormal_rate_pct", "hospital", tiles, "outcome_quality_quartile"
     )
     report = report.join(by_stay.select("hospital", "los_efficiency_quartile"), "hospital").join(
         by_outcome.select("hospital", "outcome_quality_quartile"), "hospital"
@@ -486,11 +486,12 @@ ORDER BY medical_condition, normal_rate_pct DESC
 """
 
 
-def demographic_matrix(admissions: DataFrame) -> DataFrame:
+def demographic_matrix(admissions: DataFrame, bands: Sequence[tuple[int, int, str]] = X.AGE_BANDS, other_band: str = X.ELDERLY_BAND) -> DataFrame:
     """Condition mix within each age band and gender: count, mean bill and stay, abnormal
-    rate and share of the (band, gender) rows. Sorted by band, gender, count descending."""
+    rate and share of the (band, gender) rows. Sorted by band, gender, count descending.
+    `bands` are (low, high, label), inclusive; every other age falls in `other_band`."""
     stay = X.stay_days()
-    grouped = admissions.groupBy(X.age_band().alias("age_band"), "gender", "medical_condition").agg(
+    grouped = admissions.groupBy(X.range_band("age", bands, other_band).alias("age_band"), "gender", "medical_condition").agg(
         F.count(F.lit(1)).alias("patient_count"),
         X.mean_rounded("billing_amount", 2).alias("avg_billing"),
         X.mean_rounded(stay, 1).alias("avg_los_days"),
@@ -538,13 +539,10 @@ FROM s
 ORDER BY age_band, gender, patient_count DESC
 """
 
-# Concentration flag on the rounded share of a condition within a blood type, highest first.
-CONCENTRATION_FLAGS = [(">", 20, "HIGH CONCENTRATION"), (">", 15, "MODERATE")]
-
 
-def blood_type_concentration(admissions: DataFrame) -> DataFrame:
+def blood_type_concentration(admissions: DataFrame, high: float = 20, moderate: float = 15) -> DataFrame:
     """Share of each condition within each exact blood type, mean bill, abnormal rate and a
-    flag tested on the rounded share. Sorted by blood type, then share descending."""
+    flag for rounded shares above `high` or `moderate` percent. Sorted by blood type, then share descending."""
     grouped = admissions.groupBy("blood_type", "medical_condition").agg(
         F.count(F.lit(1)).alias("observed_count"),
         X.mean_rounded("billing_amount", 2).alias("avg_billing"),
@@ -559,7 +557,7 @@ def blood_type_concentration(admissions: DataFrame) -> DataFrame:
         X.percent(F.col("_abnormal"), F.col("observed_count")).alias("abnormal_rate_pct"),
     )
     report = report.withColumn(
-        "concentration_flag", X.threshold_label(F.col("pct_within_blood_type"), CONCENTRATION_FLAGS, "NORMAL")
+        "concentration_flag", X.threshold_label(F.col("pct_within_blood_type"), [(">", high, "HIGH CONCENTRATION"), (">", moderate, "MODERATE")], "NORMAL")
     )
     return report.orderBy("blood_type", F.desc("pct_within_blood_type"))
 

@@ -1,12 +1,15 @@
 """Approximate distinct counts and percentiles, trading a bounded error for speed at scale.
 
-Distinct patients use HyperLogLog++ sketches (`approx_count_distinct`), which merge
-partially per task and never gather a group's names; percentiles use Spark's
+Distinct patients use HyperLogLog sketches, which merge partially per task and never gather a
+group's names. Hospitals are many and mostly small, so theirs are of the kind that grows with its
+group; percentiles use Spark's
 `percentile_approx` (Greenwald–Khanna summaries, also merged partially).
 """
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +25,12 @@ QUARTILES_AND_P90 = [0.25, 0.5, 0.75, 0.9]
 
 def approx_patients_by_hospital(admissions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per hospital: exact admissions and an estimate of distinct patient names."""
+    precision = ceil(2 * log2(1.04 / rsd))
+    # Hashed first, because the sketch passes over empty text.
+    name = F.when(F.col("name").isNotNull(), F.xxhash64("name"))
     grouped = admissions.groupBy("hospital").agg(
         F.count(F.lit(1)).alias("admissions"),
-        F.approx_count_distinct("name", rsd).alias("_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(name, F.lit(min(21, max(4, precision))))).alias("_estimate"),
     )
     return grouped.select("hospital", "admissions", F.least("_estimate", "admissions").alias("estimated_patients"))
 

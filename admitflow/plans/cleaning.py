@@ -17,7 +17,7 @@ Steps, in this order:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,17 +32,22 @@ NUMERIC_FIELDS = ["age", "billing_amount"]
 DATE_FIELDS = ["date_of_admission", "discharge_date"]
 
 
-def comparison_key(c: str) -> Column:
+def comparison_key(c: str, date_format: str | None = None) -> Column:
     """A raw field as it takes part in deduplication (see module docstring)."""
+    if date_format:
+        return R.date_as_iso(R.present(c), date_format)
     return R.numeric_key(c) if c in NUMERIC_FIELDS else R.present(c)
 
 
-def normalized_records(extract: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def normalized_records(extract: DataFrame, keep: list[str] | None = None, date_formats: Mapping[str, str] | None = None) -> DataFrame:
     """Raw records with their 14 admission fields replaced by comparison keys.
 
-    `keep` lists other columns to carry along (lineage, room number)."""
-    carried = [F.col(c) for c in (keep or [])]
-    return extract.select(*carried, *[comparison_key(c).alias(c) for c in ADMISSION_COLUMNS])
+    `keep` lists other columns to carry along (lineage, room number). `date_formats` gives the
+    pattern of date columns that are not sent as yyyy-MM-dd."""
+    carried, formats = [F.col(c) for c in (keep or [])], date_formats or {}
+    if not formats.keys() <= {*DATE_FIELDS}:
+        raise ValueError(f"date formats are for {DATE_FIELDS}, not {sorted(formats)}")
+    return extract.select(*carried, *[comparison_key(c, formats.get(c)).alias(c) for c in ADMISSION_COLUMNS])
 
 
 def contract_checks(field: Callable[[str], Column] = F.col) -> list[X.Check]:
@@ -99,22 +104,23 @@ class CleanedExtract:
     rejects: DataFrame
 
 
-def clean_records(extract: DataFrame) -> CleanedExtract:
-    """Clean raw extract records (any lineage columns are ignored)."""
+def clean_records(extract: DataFrame, date_formats: Mapping[str, str] | None = None) -> CleanedExtract:
+    """Clean raw extract records (any lineage columns are ignored). Dates are yyyy-MM-dd unless
+    `date_formats` gives a column's pattern, such as {"discharge_date": "dd/MM/yyyy"}."""
     # Deduplicate by grouping, counting copies. The validity test below then refers to an
     # aggregate as well, so Catalyst keeps it above the deduplication: it runs once per
     # distinct record, after the shuffle, on plain columns. A test on the keys alone would be
     # pushed below the aggregate with every normalising expression inlined into it.
-    distinct = normalized_records(extract).groupBy(*ADMISSION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = normalized_records(extract, date_formats=date_formats).groupBy(*ADMISSION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     breaks = F.when(F.col("_copies") > 0, breaks_contract())
     valid = distinct.where(~breaks).drop("_copies")
     rejects = distinct.where(breaks).select(*ADMISSION_COLUMNS, contract_reasons().alias("reasons"))
     return CleanedExtract(rows=typed_admissions(valid), rejects=rejects)
 
 
-def clean_extract(extract: DataFrame) -> DataFrame:
+def clean_extract(extract: DataFrame, date_formats: Mapping[str, str] | None = None) -> DataFrame:
     """The cleaned admission rows of a batch of raw extract records."""
-    return clean_records(extract).rows
+    return clean_records(extract, date_formats).rows
 
 
 def extract_contract_violations(extract: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ through `sources.warehouse`, which checks the table contract before writing anyt
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,10 +76,12 @@ class CleaningOutput:
     rejects: str
 
 
-def run_cleaning_job(extract: DataFrame, cleaned_csv: str, rejects: str, replace: bool = False) -> CleaningOutput:
+def run_cleaning_job(
+    extract: DataFrame, cleaned_csv: str, rejects: str, replace: bool = False, date_formats: Mapping[str, str] | None = None
+) -> CleaningOutput:
     """The cleaning job as a batch job: writes the cleaned rows as header CSV (no index)
     and the records set aside, with their reasons, as Parquet."""
-    result = cleaning.clean_records(extract)
+    result = cleaning.clean_records(extract, date_formats)
     rows = materialize(result.rows)
     warehouse.write_csv(rows, cleaned_csv, replace=replace)
     result.rejects.write.mode("overwrite" if replace else "errorifexists").parquet(rejects)

@@ -413,7 +413,6 @@ FROM s
 """
 
 
-
 def readmission_within_days(admissions: DataFrame, days: int = 30) -> DataFrame:
     """Per hospital: admissions, those followed by another admission of the same patient
     name within `days` days (on a later day), and that share: the readmission rate. Every
@@ -427,7 +426,10 @@ def readmission_within_days(admissions: DataFrame, days: int = 30) -> DataFrame:
     by_day = stays.where(F.col("date_of_admission").isNotNull()).select("name", "date_of_admission").distinct()
     followed = by_day.withColumn("_next", next_day).where(F.datediff("_next", "date_of_admission") <= days)
     cells = stays.groupBy("name", "date_of_admission", "hospital").agg(F.count(F.lit(1)).alias("_rows"))
-    flagged = cells.join(followed.select("name", "date_of_admission", F.lit(True).alias("_readmitted")), ["name", "date_of_admission"], "left")
+    # Rows without a name count as one patient.
+    followed = followed.select(F.col("name").alias("_name"), F.col("date_of_admission").alias("_day"), F.lit(True).alias("_readmitted"))
+    same_day = F.col("name").eqNullSafe(F.col("_name")) & (F.col("date_of_admission") == F.col("_day"))
+    flagged = cells.join(followed, same_day, "left")
     per_hospital = flagged.groupBy("hospital").agg(
         F.sum("_rows").alias("admissions"),
         F.coalesce(F.sum(F.when(F.col("_readmitted"), F.col("_rows"))), F.lit(0)).cast("long").alias("readmissions"),

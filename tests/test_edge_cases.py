@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from admitflow.plans import analyses, dashboard, profiles
+from admitflow.functions import exprs as X
+from admitflow.plans import analyses, approximate, dashboard, profiles
 from tests.builders import admission, admissions
 
 D = Decimal
@@ -300,3 +301,27 @@ def test_monthly_coverage(spark):
         (datetime.date(2023, 1, 1), 31, 31, 31, D("100.0"), None),
         (datetime.date(2024, 2, 1), 3, 2, 29, D("6.9"), "PARTIAL"),
     ]
+
+
+def test_own_risk_rules(spark):
+    rules = X.RiskRules(age=[(">=", 30, 5)], stay=[(">", 1, 1)], test_results={"Normal": 2}, admission_type={"Elective": 4}, tiers=[(">", 11, "TOP")], lowest_tier="REST")
+    rows = admissions(spark, [admission(name="a", age=30, stay=2), admission(name="b", age=29, stay=2, test_results="Abnormal")])
+    assert {r.name: (r.total_risk_score, r.risk_tier) for r in analyses.risk_segmentation(rows, rules).collect()} == {"a": (12, "TOP"), "b": (5, "REST")}
+
+
+def test_own_age_bands(spark):
+    rows = admissions(spark, [admission(age=a) for a in (9, 10, 20, 21, None)])
+    got = analyses.demographic_matrix(rows, [(10, 20, "10-20")], "other").collect()
+    assert {r.age_band: r.patient_count for r in got} == {"10-20": 2, "other": 3}
+
+
+def test_own_concentration_limits(spark):
+    rows = admissions(spark, [admission(medical_condition=c) for c in "aaaaaabbbc"])
+    got = analyses.blood_type_concentration(rows, high=50, moderate=10).collect()
+    assert [r.concentration_flag for r in got] == ["HIGH CONCENTRATION", "MODERATE", "NORMAL"]
+
+
+def test_estimate_counts_an_empty_name_and_no_null(spark):
+    rows = admissions(spark, [admission(name=n) for n in ("", "", None, "x")] + [admission(hospital="none", name=None)])
+    got = {r.hospital: (r.admissions, r.estimated_patients) for r in approximate.approx_patients_by_hospital(rows).collect()}
+    assert got == {"Test Hospital": (4, 2), "none": (1, 0)}

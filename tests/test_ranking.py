@@ -6,7 +6,21 @@ import random
 
 import pytest
 
-from admitflow.operators.ranking import global_ntile, global_rank, window_ntile, window_rank
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from admitflow.operators.ranking import global_ntile, global_rank, number_rows
+
+
+def window_rank(df, value, *, descending=True, nulls_first=True):
+    """RANK() with a plain global window, in one task."""
+    order = getattr(F, f"{'desc' if descending else 'asc'}_nulls_{'first' if nulls_first else 'last'}")
+    return df.withColumn("rank", F.rank().over(Window.orderBy(order(value))))
+
+
+def window_ntile(df, value, tie_break, tiles):
+    """NTILE with a plain global window ordered by value, nulls last, then tie_break."""
+    return df.withColumn("tile", F.ntile(tiles).over(Window.orderBy(F.asc_nulls_last(value), tie_break)))
 
 
 def values(spark, n, distinct, nulls, seed):
@@ -28,14 +42,14 @@ def test_rank_equals_window(spark, buckets, descending, nulls_first, distinct):
 @pytest.mark.parametrize("n", [1, 2, 5, 10, 59, 1000])
 def test_ntile_equals_window_with_name_ties(spark, n):
     df = values(spark, n, 7, 0.1, n)
-    fast = {r.key: r.tile for r in global_ntile(df, "v", "key", 4, salts=1, buckets=3).collect()}
+    fast = {r.key: r.tile for r in global_ntile(df, "v", "key", 4, buckets=3).collect()}
     plain = {r.key: r.tile for r in window_ntile(df, "v", "key", 4).collect()}
     assert fast == plain
 
 
-def test_salted_ntile_keeps_tile_sizes_and_value_order(spark):
+def test_ntile_keeps_tile_sizes_and_value_order(spark):
     df = values(spark, 1001, 4, 0.1, 1)
-    tiled = global_ntile(df, "v", "key", 4, salts=8, buckets=4).collect()
+    tiled = global_ntile(df, "v", "key", 4, buckets=4).collect()
     sizes = sorted(sum(1 for r in tiled if r.tile == t) for t in range(1, 5))
     assert sizes == [250, 250, 250, 251]
     assert [sum(1 for r in tiled if r.tile == t) for t in range(1, 5)] == [251, 250, 250, 250]
@@ -48,3 +62,15 @@ def test_scalable_rank_has_no_single_partition_window(spark):
     plan = global_rank(df, "v", buckets=4)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "SinglePartition" in window_rank(df, "v")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_with_one_value_are_numbered_in_several_tasks(spark):
+    df = values(spark, 2000, 1, 0.0, 3)
+    numbered, total = number_rows(df, [F.asc("v"), F.asc("key")], "number", buckets=8)
+    rows = numbered.orderBy("key").collect()
+    assert total == 2000 and [r.number for r in rows] == list(range(1, 2001))
+    assert len({r._range for r in rows}) >= 4
+
+
+def test_ntile_of_an_empty_table(spark):
+    assert global_ntile(values(spark, 1, 1, 0.0, 4).where("false"), "v", "key", 4).collect() == []

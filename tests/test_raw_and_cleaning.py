@@ -177,3 +177,14 @@ def test_late_arrivals_use_utc_day(spark):
     records = [raw_record(2, date_of_admission="2022-12-31"), raw_record(3, date_of_admission="2023-01-02"), raw_record(4, date_of_admission="bad")]
     late = cleaning.late_arrivals(extract(spark, records)).collect()
     assert [(r.line_number, r.days_late) for r in late] == [(2, 32)]
+
+
+def test_dates_in_a_given_format(spark):
+    # Made-up records; the admission date is ISO, the discharge date day first.
+    days = ["09/01/2023", "2023-01-10", "31/02/2023", "1/9/23"]
+    records = extract(spark, [raw_record(i, name=f"p{i}", discharge_date=day) for i, day in enumerate(days)])
+    cleaned = cleaning.clean_records(records, {"discharge_date": "dd/MM/yyyy"})
+    assert {r.name: r.discharge_date.isoformat() for r in cleaned.rows.collect()} == {"p0": "2023-01-09", "p1": "2023-01-10"}
+    assert {r.name: r.discharge_date for r in cleaned.rejects.collect()} == {"p2": "31/02/2023", "p3": "1/9/23"}
+    with pytest.raises(ValueError):
+        cleaning.clean_records(records, {"name": "dd/MM/yyyy"})
