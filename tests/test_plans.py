@@ -9,6 +9,9 @@ import re
 import pytest
 
 from admitflow import jobs
+from admitflow.operators.outliers import peer_zscores
+from admitflow.plans.analyses import PEER_GROUP
+from admitflow.sources.tables import read_admissions
 from tests.conftest import data_dir
 
 
@@ -50,7 +53,9 @@ def test_scan_prunes_columns(spark):
 
 
 def test_peer_statistics_are_broadcast(spark):
-    df = jobs.billing_anomalies(spark, data_dir("sf0.001"))
+    # The billing analysis checkpoints its few flagged rows before it sorts them, so the join shows
+    # in the plan of its first part only.
+    df = peer_zscores(read_admissions(spark, data_dir("sf0.001")), PEER_GROUP, "billing_amount")
     df.collect()
     assert "BroadcastHashJoin" in plan_of(df)
 
