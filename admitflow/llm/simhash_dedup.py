@@ -63,13 +63,19 @@ def block_masks(max_distance: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def distance(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
+    """The number of differing bits. Counted unsigned: numpy counts the bits of a negative number's
+    absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def close_links(group: np.ndarray, max_distance: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Links that connect the fingerprints of one group as all close pairs would."""
     left, links = group, []
     while len(left):
         reached, left = [left[0]], left[1:]
         while reached and len(left):
-            near = np.bitwise_count(left ^ reached[-1]) <= max_distance
+            near = distance(left, reached[-1]) <= max_distance
             links.append((np.full(near.sum(), reached.pop()), left[near]))
             reached += links[-1][1].tolist()
             left = left[~near]
@@ -87,7 +93,7 @@ def _link_sorted(max_distance: int):
         links = []
         for step in range(1, SMALL_GROUP):
             at = np.flatnonzero(room > step)
-            at = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= max_distance]
+            at = at[distance(prints[at], prints[at + step]) <= max_distance]
             links.append((prints[at], prints[at + step]))
         for start, size in zip(starts[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
             links += close_links(prints[start : start + size], max_distance)

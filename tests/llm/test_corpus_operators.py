@@ -92,6 +92,18 @@ def test_near_duplicates_link_all_close_fingerprints(spark, texts):
     assert {i: r["component_id"] for i, r in got.items()} == dict(enumerate(component))
 
 
+@pytest.mark.parametrize("others", [[0], [33], [0, 40]])
+def test_fingerprints_that_differ_in_the_sign_bit_link(spark, others):
+    rng = random.Random(6)
+    flipped = sum(1 << bit for bit in [63, *others])
+    signed = [np.array([p, p ^ flipped], np.uint64).view(np.int64).tolist() for p in (rng.getrandbits(64) for _ in range(20))]
+    want = {frozenset(pair) for pair in signed}
+    rows = spark.createDataFrame([(p,) for pair in signed for p in pair], "fingerprint long")
+    assert {frozenset(link) for link in simhash_dedup.linked_fingerprints(rows).collect()} == want
+    large = simhash_dedup.close_links(np.array(signed).ravel(), simhash_dedup.MAX_DISTANCE)
+    assert {frozenset(link) for a, b in large for link in zip(a.tolist(), b.tolist())} == want
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (159, 200), (200, 159)]
     got = dict(components.components(spark.createDataFrame(links, "a long, b long")).collect())
