@@ -3,6 +3,9 @@
 Every stage takes (spark, docs, data_dir) and returns a DataFrame. All but the last return the
 columns of `documents`; the last adds token ids. A stage's result is written as Parquet and read
 again as the next one's input, so a lost executor costs at most the running stage.
+
+A doc_id may be null or repeated, so stages find rows again by a digest of all their columns. The
+near-duplicate stage leaves no two rows with the same text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,25 +22,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.where(score < jobs.TOXIC_FROM)
 
 
+def digested(docs: DataFrame) -> DataFrame:
+    """The documents with `row`, a 64-bit digest of all columns."""
+    return docs.withColumn("row", F.xxhash64(*docs.columns))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document, the one with the smallest id, of each group of near duplicates."""
-    first = simhash_dedup.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keeps one row, one with the smallest id, of each group of near duplicates. Rows without an
+    id come last."""
+    rows = digested(docs).withColumn("row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    groups = simhash_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages that several documents hold. Texts without one stay as they are; documents of
     which nothing is left go."""
-    remaining = substring_dedup.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    joined = docs.join(remaining, "doc_id", "left").where("kept IS NULL OR kept != ''")
+    rows = digested(docs)
+    remaining = substring_dedup.remove_repeats(rows.select(F.col("row").alias("doc_id"), "text")).where("n_removed > 0")
+    joined = rows.join(remaining.select(F.col("doc_id").alias("row"), "kept"), "row", "left").where("kept IS NULL OR kept != ''")
     changed = {"text": F.coalesce("kept", "text"), "n_chars": F.coalesce(F.length("kept").cast("long"), "n_chars")}
     return joined.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Samples documents so that sources, languages and topics meet their target shares."""
-    kept = source_mixing.keep_probabilities(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = digested(docs)
+    kept = source_mixing.keep_probabilities(rows.withColumn("doc_id", F.col("row"))).where("kept").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
