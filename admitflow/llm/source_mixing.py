@@ -2,9 +2,11 @@
 
 Iterative proportional fitting rakes the token weights of (source, language, topic) cells: in
 turn, each dimension's sums are scaled to their targets, until all hold at once. The ratio of a
-cell's raked to its actual tokens gives the probability with which its documents are kept, the
-largest probabilities that keep all shares right. Each document's draw is a hash of its doc_id,
-so a sample is the same on every run.
+cell's raked to its actual tokens is the probability with which its documents are kept. The sums
+add up to a stated share of all tokens, and no cell gets more than it has: cells and groups too
+small for their target stay whole, and the others make up for them. So a rare group doesn't
+change how much of the corpus stays. Each document's draw is a hash of its doc_id, so a sample is
+the same on every run.
 
 Null and empty values of a dimension are one group. Tokens are words; texts without a word add
 none and are kept at their cell's probability, or never where a cell has no word at all. Repeated
@@ -19,6 +21,7 @@ from admitflow.operators.materialize import broadcast_if_small, materialize
 
 DIMENSIONS = ("source", "lang", "topic")
 FLATTEN = 0.8
+KEEP = 0.5  # More would leave groups of a few per cent short of their flattened share.
 ROUNDS = 32
 ROUNDS_A_JOB = 4
 TOLERANCE = 1e-3
@@ -42,27 +45,53 @@ def flattened_targets(cells: DataFrame, dimension: str, flatten: float = FLATTEN
     return groups.where("share > 0")
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS, tolerance: float = TOLERANCE) -> DataFrame:
+def reachable_targets(target: DataFrame, held: DataFrame, dimension: str, wanted: float) -> DataFrame:
+    """Tokens wanted of each group, `wanted` in all: in proportion to its share, or all that it has
+    where that is less. `held` has the dimension and the `tokens` of each group."""
+    groups = materialize(target.where("share > 0").join(held.where("tokens > 0"), dimension).select(dimension, "share", "tokens"))
+    scale, before = 0.0, None
+    while scale != before:
+        whole = F.col("share") * scale >= F.col("tokens")
+        full, share = groups.agg(F.sum(F.when(whole, F.col("tokens"))), F.sum(F.when(~whole, F.col("share")))).first()
+        if not share:
+            return groups.select(dimension, F.col("tokens").cast("double").alias(f"wanted_{dimension}"))
+        before, scale = scale, max(scale, (wanted - (full or 0)) / share)
+    return groups.select(dimension, F.least(F.col("share") * scale, "tokens").alias(f"wanted_{dimension}"))
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS, tolerance: float = TOLERANCE, keep: float | None = None) -> DataFrame:
     """The cells with a column `mass`, whose sums over each dimension have the target shares.
 
     `cells` has the dimensions and `tokens`. Each target has its dimension and `share`, of any
-    sum; groups without a target or a positive share get no mass."""
+    sum; groups without a target or a positive share get no mass. With `keep`, the masses add up
+    to that share of all tokens and none exceeds its cell's tokens; without, they add up to all
+    tokens and have no bound."""
     fitted = materialize(cells.withColumn("mass", F.col("tokens").cast("double")))
     total = fitted.agg(F.sum("mass")).first()[0]
     if not total:
         return fitted
     for dimension, target in targets.items():
-        present = target.where("share > 0").join(fitted.where("mass > 0").select(dimension).distinct(), dimension)
-        whole = present.agg(F.sum("share")).first()[0] or 1.0
-        fitted = fitted.join(present.select(dimension, (F.col("share") * total / whole).alias(f"wanted_{dimension}")), dimension, "left")
+        held = fitted.groupBy(dimension).agg(F.sum("tokens").alias("tokens"))
+        if keep is None:
+            present = target.where("share > 0").join(held.where("tokens > 0").select(dimension), dimension)
+            whole = present.agg(F.sum("share")).first()[0] or 1.0
+            wanted = present.select(dimension, (F.col("share") * total / whole).alias(f"wanted_{dimension}"))
+        else:
+            wanted = reachable_targets(target, held, dimension, keep * total)
+        fitted = fitted.join(wanted, dimension, "left")
     fitted = materialize(fitted)
+    bound = F.lit(float("inf")) if keep is None else F.col("tokens").cast("double")
     for _ in range(0, rounds, ROUNDS_A_JOB):
         for _ in range(ROUNDS_A_JOB):
             moved = F.lit(0.0)
             for dimension in targets:
-                held = F.sum("mass").over(Window.partitionBy(dimension))
-                fitted = fitted.withColumn("factor", F.coalesce(F.try_divide(F.col(f"wanted_{dimension}"), held), F.lit(0.0)))
-                fitted = fitted.withColumns({"mass": F.col("mass") * F.col("factor"), f"moved_{dimension}": F.abs(F.col("factor") - 1)})
+                group, wanted = Window.partitionBy(dimension), F.coalesce(f"wanted_{dimension}", F.lit(0.0))
+                fitted = fitted.withColumns({"held": F.sum("mass").over(group), "full": F.sum(F.when(F.col("mass") >= bound, F.col("mass")).otherwise(0.0)).over(group)})
+                # To grow, a group scales its cells below the bound; to shrink, all.
+                grown = F.when(F.col("mass") >= bound, 1.0).otherwise(F.try_divide(wanted - F.col("full"), F.col("held") - F.col("full")))
+                factor = F.when(wanted > F.col("held"), grown).otherwise(F.try_divide(wanted, F.col("held")))
+                fitted = fitted.withColumn("factor", F.coalesce(factor, F.lit(0.0)))
+                fitted = fitted.withColumns({"mass": F.least(F.col("mass") * F.col("factor"), bound), f"moved_{dimension}": F.abs(F.col("factor") - 1)})
                 moved = F.greatest(moved, F.col(f"moved_{dimension}"))
         fitted = materialize(fitted)
         most = fitted.where("mass > 0").agg(F.max(moved)).first()[0]
@@ -71,12 +100,13 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS,
     return fitted.select(*cells.columns, "mass")
 
 
-def keep_probabilities(docs: DataFrame, flatten: float = FLATTEN) -> DataFrame:
-    """Per document: doc_id, source, lang, topic, tokens, probability, kept."""
+def keep_probabilities(docs: DataFrame, flatten: float = FLATTEN, keep: float = KEEP) -> DataFrame:
+    """Per document: doc_id, source, lang, topic, tokens, probability, kept. About `keep` of all
+    tokens stay, or more where all shares allow it."""
     cell = [F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"), topic(F.coalesce("text", F.lit(""))).alias("topic")]
     rows = materialize(docs.select("doc_id", *cell, F.size(words(F.col("text"))).cast("long").alias("tokens")))
     cells = materialize(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    raked = rake(cells, {d: flattened_targets(cells, d, flatten) for d in DIMENSIONS})
+    raked = rake(cells, {d: flattened_targets(cells, d, flatten) for d in DIMENSIONS}, keep=keep)
     ratio = raked.select(*DIMENSIONS, F.coalesce(F.try_divide("mass", "tokens"), F.lit(0.0)).alias("ratio"))
     most = ratio.agg(F.max("ratio")).first()[0] or 1.0
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 11) / F.lit(float(1 << 53))

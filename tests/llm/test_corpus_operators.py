@@ -169,6 +169,16 @@ def test_raking_meets_all_targets(spark):
             assert mass / 1100 == pytest.approx(share / sum(shares.values()), rel=1e-2)
 
 
+def test_rare_groups_do_not_change_how_much_stays(spark):
+    rows = [(i, "word " * 50, ["en", "en", "de"][i % 3], f"s{i % 4}") for i in range(600)]
+    rare = [(1000, "a licensed word", None, None), (1001, "one @ word", "fr", "s0")]
+    for more in ([], rare[:1], rare):
+        docs = spark.createDataFrame(rows + more, "doc_id long, text string, lang string, source string")
+        got = source_mixing.keep_probabilities(docs).collect()
+        assert sum(r["tokens"] * r["probability"] for r in got) >= 0.495 * sum(r["tokens"] for r in got)
+        assert all(r["probability"] == pytest.approx(1, rel=1e-2) for r in got if r["doc_id"] >= 1000)
+
+
 def test_mixing_keeps_each_document_by_its_probability(spark, texts):
     docs = documents(spark, texts)
     got = by_id(source_mixing.keep_probabilities(docs))
