@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitflow.llm import bpe, licence_scan, quality_rules, simhash_dedup, source_mixing, substring_dedup, token_files, toxicity
+from admitflow.llm import (
+    bpe,
+    collocations,
+    licence_scan,
+    neighbours,
+    quality_rules,
+    simhash_dedup,
+    source_mixing,
+    substring_dedup,
+    token_files,
+    toxicity,
+    whitening,
+)
 from admitflow.llm.tables import documents, read, tokenizer_file
 from admitflow.operators.materialize import materialize, work_path
 
@@ -70,3 +82,20 @@ def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_path(spark, "tokens")
     token_files.write(documents(spark, data_dir), folder, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return token_files.read(spark, folder).select("doc_id", "start", bpe.n_ids(F.col("ids")).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases of two to four words."""
+    return collocations.collocations(documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all others."""
+    return neighbours.search(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinates on the four leading components. A deviation too large
+    for 64 bits is null; `whitening.whiten` gives it as a decimal."""
+    rows = whitening.whiten(read(spark, data_dir, "embeddings"))
+    return rows.select("vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error")
