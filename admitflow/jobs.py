@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admitflow.operators.materialize import work_path
-from admitflow.plans import analyses, approximate, cleaning, dashboard, loading, models, profiles
+from admitflow.operators.materialize import shared_path, work_path
+from admitflow.plans import analyses, approximate, associations, capacity, cleaning, dashboard, loading, models, patients, profiles, recovery
 from admitflow.sources.csv_lines import parse_extract_lines
 from admitflow.sources.tables import read_admission_extract, read_admissions, read_extract_lines
 
@@ -183,11 +183,12 @@ def extract_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame
     return cleaning.extract_contract_violations(read_admission_extract(spark, data_dir))
 
 
-def clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the cleaning job: the cleaned rows, also written as header CSV, with the records set
-    aside and their reasons beside them, in a new folder under the shared work folder."""
-    folder = work_path(spark, "clean_extract")
-    return loading.run_cleaning_job(read_admission_extract(spark, data_dir), f"{folder}/cleaned_csv", f"{folder}/rejects").rows
+def clean_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Runs the cleaning job: the cleaned rows, also published as header CSV in the folder `output`
+    (by default `clean_extract` under the shared work folder) with the records set aside and their
+    reasons. `loading.current_cleaning` reads the last run's output there."""
+    folder = output or shared_path(spark, "clean_extract")
+    return loading.publish_cleaning_job(read_admission_extract(spark, data_dir), folder).rows
 
 
 def extract_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +203,10 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.late_arrivals(read_admission_extract(spark, data_dir))
 
 
-def csv_extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all extract files; malformed lines are written with file and line number."""
-    return _parsed(spark, data_dir, work_path(spark, "csv_extract_scan"))
+def csv_extract_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The records of all extract files. Malformed lines are written with file and line number to
+    `malformed_lines` in the new folder `output`."""
+    return _parsed(spark, data_dir, output or work_path(spark, "csv_extract_scan"))
 
 
 def _parsed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -213,10 +215,10 @@ def _parsed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return parsed.records
 
 
-def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the cleaning job over raw CSV files. Beside the cleaned rows it writes the header CSV,
-    the rejects with their reasons, and the malformed lines."""
-    folder = work_path(spark, "clean_csv_files")
+def clean_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Runs the cleaning job over raw CSV files. Beside the cleaned rows it writes the header CSV
+    (`cleaned_csv`), the rejects with their reasons and the malformed lines to the new folder `output`."""
+    folder = output or work_path(spark, "clean_csv_files")
     return loading.run_cleaning_job(_parsed(spark, data_dir, folder), f"{folder}/cleaned_csv", f"{folder}/rejects").rows
 
 
@@ -260,3 +262,44 @@ def hospital_case_mix_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.monthly_coverage(read_admissions(spark, data_dir))
+
+
+def resolve_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every admissions row with its patient's key under the shared work folder, and returns
+    one row per patient."""
+    path = work_path(spark, "linked_admissions")
+    patients.link_patients(read_admissions(spark, data_dir)).write.parquet(path)
+    return patients.resolve_patients(spark.read.parquet(path))
+
+
+def concurrent_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patients.concurrent_stays(read_admissions(spark, data_dir))
+
+
+def deidentified_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release copy, with tokens keyed by the session's setting `spark.admitflow.tokenSecret`."""
+    return patients.deidentified_admissions(read_admissions(spark, data_dir), patients.token_secret(spark))
+
+
+def hospital_bed_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.hospital_bed_occupancy(read_admissions(spark, data_dir))
+
+
+def blood_type_condition_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    return associations.blood_type_condition_association(read_admissions(spark, data_dir))
+
+
+def condition_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return associations.condition_seasonality(read_admissions(spark, data_dir))
+
+
+def risk_factor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return associations.risk_factor_influence(read_admissions(spark, data_dir))
+
+
+def recover_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions won back from rejected extract records. Records that still fail are written with
+    their reasons under the shared work folder."""
+    recovered = recovery.recover_rejected_records(read_admission_extract(spark, data_dir))
+    recovered.rejects.write.parquet(f"{work_path(spark, 'recover_rejected_records')}/rejects")
+    return recovered.rows

@@ -33,6 +33,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_dir(spark), "admitflow", *parts, uuid.uuid4().hex)
 
 
+def shared_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the shared checkpoint folder that stays the same from run to run."""
+    return os.path.join(checkpoint_dir(spark), "admitflow", *parts)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage with a reliable checkpoint, which survives lost
     executors."""

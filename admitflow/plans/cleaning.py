@@ -104,20 +104,30 @@ class CleanedExtract:
     rejects: DataFrame
 
 
-def clean_records(extract: DataFrame, date_formats: Mapping[str, str] | None = None) -> CleanedExtract:
-    """Clean raw extract records (any lineage columns are ignored). Dates are yyyy-MM-dd unless
-    `date_formats` gives a column's pattern, such as {"discharge_date": "dd/MM/yyyy"}."""
-    # Deduplicate by grouping, counting copies. The validity test below then refers to an
-    # aggregate as well, so Catalyst keeps it above the deduplication: it runs once per
-    # distinct record, after the shuffle, on plain columns. A test on the keys alone would be
-    # pushed below the aggregate with every normalising expression inlined into it.
-    distinct = normalized_records(extract, date_formats=date_formats).groupBy(*ADMISSION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+def distinct_records(extract: DataFrame, date_formats: Mapping[str, str] | None = None) -> DataFrame:
+    """The distinct normalized records of an extract with their number of copies (`_copies`)."""
+    return normalized_records(extract, date_formats=date_formats).groupBy(*ADMISSION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def split_records(distinct: DataFrame) -> CleanedExtract:
+    """Splits the result of `distinct_records` into typed rows and rejects. Both halves read it, so a
+    job that needs both passes it materialised.
+
+    The validity test refers to the number of copies as well, an aggregate, so Catalyst keeps it above
+    the deduplication: it runs once per distinct record, after the shuffle, on plain columns. A test on
+    the keys alone would be pushed below the aggregate with every normalising expression inlined."""
     breaks = F.when(F.col("_copies") > 0, breaks_contract())
     valid = distinct.where(~breaks).drop("_copies")
     rejects = distinct.where(breaks).select(*ADMISSION_COLUMNS, contract_reasons().alias("reasons"))
     return CleanedExtract(rows=typed_admissions(valid), rejects=rejects)
 
 
+def clean_records(extract: DataFrame, date_formats: Mapping[str, str] | None = None) -> CleanedExtract:
+    """Clean raw extract records (any lineage columns are ignored). Dates are yyyy-MM-dd unless
+    `date_formats` gives a column's pattern, such as {"discharge_date": "dd/MM/yyyy"}."""
+    return split_records(distinct_records(extract, date_formats))
+
+
 def clean_extract(extract: DataFrame, date_formats: Mapping[str, str] | None = None) -> DataFrame:
     """The cleaned admission rows of a batch of raw extract records."""
     return clean_records(extract, date_formats).rows

@@ -306,11 +306,11 @@ def best_medication_by_condition(admissions: DataFrame) -> DataFrame:
             X.count_equal("test_results", "Normal").alias("normal_outcomes"),
         )
     )
-    # normal / n as a decimal with 18 places: equal fractions give equal decimals, and
-    # different fractions with denominators below 10^9 differ in it.
-    pairs = pairs.withColumn(
-        "_rate", F.try_divide(F.col("normal_outcomes").cast("decimal(20,0)"), F.col("total_prescriptions").cast("decimal(20,0)"))
-    )
+    # The first 36 digits of normal / n, in two parts: equal fractions have equal digits, and
+    # different ones with denominators below 10^18 differ in them.
+    n, scale = F.col("total_prescriptions").cast("decimal(18,0)"), F.lit(10**18).cast("decimal(19,0)")
+    shifted = F.col("normal_outcomes").cast("decimal(18,0)") * scale
+    pairs = pairs.withColumn("_rate", F.struct(F.call_function("div", shifted, n), F.call_function("div", (shifted % n) * scale, n)))
     best = leaders(pairs, ["medical_condition"], [F.desc("_rate")])
     return best.select(
         "medical_condition",

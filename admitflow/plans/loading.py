@@ -76,16 +76,34 @@ class CleaningOutput:
     rejects: str
 
 
-def run_cleaning_job(
-    extract: DataFrame, cleaned_csv: str, rejects: str, replace: bool = False, date_formats: Mapping[str, str] | None = None
-) -> CleaningOutput:
+def run_cleaning_job(extract: DataFrame, cleaned_csv: str, rejects: str, date_formats: Mapping[str, str] | None = None) -> CleaningOutput:
     """The cleaning job as a batch job: writes the cleaned rows as header CSV (no index)
-    and the records set aside, with their reasons, as Parquet."""
-    result = cleaning.clean_records(extract, date_formats)
-    rows = materialize(result.rows)
-    warehouse.write_csv(rows, cleaned_csv, replace=replace)
-    result.rejects.write.mode("overwrite" if replace else "errorifexists").parquet(rejects)
-    return CleaningOutput(rows=rows, cleaned_csv=cleaned_csv, rejects=rejects)
+    and the records set aside, with their reasons, as Parquet, both to new folders.
+
+    The extract is parsed and deduplicated once; rows and rejects are split from the stored result."""
+    result = cleaning.split_records(materialize(cleaning.distinct_records(extract, date_formats)))
+    warehouse.write_csv(result.rows, cleaned_csv)
+    result.rejects.write.mode("errorifexists").parquet(rejects)
+    return CleaningOutput(rows=result.rows, cleaned_csv=cleaned_csv, rejects=rejects)
+
+
+def publish_cleaning_job(extract: DataFrame, folder: str, date_formats: Mapping[str, str] | None = None) -> CleaningOutput:
+    """Runs the cleaning job into a new run folder under `folder` and then names that run the current
+    one, so its output replaces that of the run before for everyone who reads `current_cleaning`. An
+    unfinished run is never current, and earlier runs stay for readers that still use them."""
+    run = f"{folder}/{warehouse.new_load_id()}"
+    output = run_cleaning_job(extract, f"{run}/cleaned_csv", f"{run}/rejects", date_formats)
+    named = extract.sparkSession.range(1, numPartitions=1).select(
+        F.current_timestamp().alias("published_at"), F.lit(output.cleaned_csv).alias("cleaned_csv"), F.lit(output.rejects).alias("rejects")
+    )
+    named.write.mode("append").parquet(f"{folder}/published")
+    return output
+
+
+def current_cleaning(spark: SparkSession, folder: str) -> CleaningOutput:
+    """The output of the last run that `publish_cleaning_job` finished under `folder`."""
+    last = spark.read.parquet(f"{folder}/published").orderBy(F.desc("published_at")).first()
+    return CleaningOutput(rows=warehouse.read_csv(spark, last["cleaned_csv"]), cleaned_csv=last["cleaned_csv"], rejects=last["rejects"])
 
 
 ANALYSES = {

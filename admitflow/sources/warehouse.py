@@ -112,15 +112,14 @@ def append(batch: DataFrame, path: str, load_id: str | None = None, check: bool
     return load_id
 
 
-def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Write admission rows as header CSV files with the source headers and no index column.
 
     Text is written exactly: no trimming, quotes doubled inside quoted fields, missing
-    values as empty fields. `replace=True` replaces what is at `path`; by default an
-    existing path is an error."""
+    values as empty fields. An existing path is an error."""
     renamed = df.select(*[F.col(c).alias(COLUMN_TO_HEADER[c]) for c in df.columns])
     (
-        renamed.write.mode("overwrite" if replace else "errorifexists")
+        renamed.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

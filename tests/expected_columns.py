@@ -587,4 +587,85 @@ EXPECTED_COLUMNS: dict[str, list[tuple[str, str]]] = {
         ("coverage_pct", "DecimalType(38,1)"),
         ("flag", "StringType"),
     ],
+    "resolve_patients": [
+        ("normalized_name", "StringType"),
+        ("gender", "StringType"),
+        ("blood_type", "StringType"),
+        ("first_birth_year", "LongType"),
+        ("last_birth_year", "LongType"),
+        ("name_variants", "ArrayType(StringType)"),
+        ("admissions", "LongType"),
+        ("admission_days", "LongType"),
+        ("first_admission", "DateType"),
+        ("last_admission", "DateType"),
+    ],
+    "hospital_bed_occupancy": [
+        ("hospital", "StringType"),
+        ("month_start", "DateType"),
+        ("bed_days", "LongType"),
+        ("avg_daily_patients", "DecimalType(38,1)"),
+        ("peak_patients", "LongType"),
+        ("peak_day", "DateType"),
+    ],
+    "concurrent_stays": [
+        ("name", "StringType"),
+        ("hospital", "StringType"),
+        ("date_of_admission", "DateType"),
+        ("discharge_date", "DateType"),
+        ("total_billed", "DecimalType(38,2)"),
+        ("overlapping_stays", "LongType"),
+    ],
+    "deidentified_admissions": [
+        ("patient_token", "StringType"),
+        ("age_band", "StringType"),
+        ("gender", "StringType"),
+        ("blood_type", "StringType"),
+        ("medical_condition", "StringType"),
+        ("admission_year", "IntegerType"),
+        ("admission_type", "StringType"),
+        ("length_of_stay", "IntegerType"),
+        ("insurance_provider", "StringType"),
+        ("billing_amount", "DecimalType(10,2)"),
+        ("medication", "StringType"),
+        ("test_results", "StringType"),
+    ],
+    "recover_rejected_records": [
+        ("name", "StringType"),
+        ("age", "IntegerType"),
+        ("gender", "StringType"),
+        ("blood_type", "StringType"),
+        ("medical_condition", "StringType"),
+        ("date_of_admission", "DateType"),
+        ("doctor", "StringType"),
+        ("hospital", "StringType"),
+        ("insurance_provider", "StringType"),
+        ("billing_amount", "DecimalType(10,2)"),
+        ("admission_type", "StringType"),
+        ("discharge_date", "DateType"),
+        ("medication", "StringType"),
+        ("test_results", "StringType"),
+    ],
+    "blood_type_condition_association": [
+        ("blood_type", "StringType"),
+        ("medical_condition", "StringType"),
+        ("observed_count", "LongType"),
+        ("expected_count", "DecimalType(38,2)"),
+        ("observed_to_expected", "DecimalType(38,2)"),
+        ("adjusted_residual", "DecimalType(38,2)"),
+    ],
+    "condition_seasonality": [
+        ("medical_condition", "StringType"),
+        ("calendar_month", "IntegerType"),
+        ("admissions", "LongType"),
+        ("observed_days", "LongType"),
+        ("admissions_per_day", "DecimalType(38,2)"),
+        ("seasonal_index", "DecimalType(38,2)"),
+    ],
+    "risk_factor_influence": [
+        ("factor", "StringType"),
+        ("risk_tier", "StringType"),
+        ("tier_without_factor", "StringType"),
+        ("admissions", "LongType"),
+        ("pct_of_tier", "DecimalType(38,1)"),
+    ],
 }

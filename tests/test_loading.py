@@ -77,6 +77,15 @@ def test_cleaning_job_writes_rows_and_rejects(spark, tmp_path):
     assert [r.reasons for r in rejects] == [["age:not_a_number"]]
 
 
+def test_a_published_run_replaces_the_one_before(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    loading.publish_cleaning_job(extract(spark, [raw_record(2), raw_record(3, age="abc")]), folder)
+    loading.publish_cleaning_job(extract(spark, [raw_record(2, name="Second Run")]), folder)
+    current = loading.current_cleaning(spark, folder)
+    assert [r["name"] for r in current.rows.collect()] == ["Second Run"]
+    assert spark.read.parquet(current.rejects).count() == 0
+
+
 def test_new_table_starts_empty(spark, tmp_path):
     path = warehouse.new_table(spark, str(tmp_path))
     assert warehouse.read_table(spark, path).count() == 0
@@ -93,16 +102,18 @@ def test_raw_csv_files_read_from_storage(spark, tmp_path):
     folder = tmp_path / "incoming"
     folder.mkdir()
     (folder / "a.csv").write_text(HEADER + "\n" + "\n".join(csv_text(made_up_line(i, name=f"P{i}, Jr")) for i in range(5)) + "\n")
-    (folder / "b.csv").write_text(HEADER + "\n" + csv_text(made_up_line(9, bill="NaN")) + "\n")
-    records = read_extract_csv(spark, str(folder))
-    assert records.count() == 6
+    (folder / "b.csv").write_text(HEADER + "\n" + csv_text(made_up_line(9, bill="NaN")) + "\nshort,line\n" + ",".join("long" * 4) + "\n")
+    parsed = read_extract_csv(spark, str(folder))
+    records = parsed.records
+    assert records.count() == 6 == len(records.select("name").collect())
+    assert [(r["file_name"][-5:], r["line"]) for r in parsed.malformed.orderBy("line").collect()] == [("b.csv", ",".join("long" * 4)), ("b.csv", "short,line")]
     assert records.where("billing_amount IS NULL").count() == 1
     assert cleaning.clean_extract(records).count() == 6
     bad = tmp_path / "bad"
     bad.mkdir()
     (bad / "c.csv").write_text(HEADER.replace(",Room Number", "") + "\n" + ",".join(["x"] * 14) + "\n")
     with pytest.raises(Exception):
-        read_extract_csv(spark, str(bad)).collect()
+        read_extract_csv(spark, str(bad)).records.collect()
 
 
 def test_large_batches_take_the_shuffle_path(spark, tmp_path):

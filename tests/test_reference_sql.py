@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from admitflow import jobs
-from admitflow.plans import analyses, cleaning, dashboard, loading, profiles
+from admitflow.plans import analyses, associations, capacity, cleaning, dashboard, loading, patients, profiles
 from tests.conftest import assert_same_rows, data_dir, duck
 from tests.expected_columns import EXPECTED_COLUMNS
 
@@ -61,11 +61,17 @@ WITH_SQL = {
     "extract_file_summary": cleaning.EXTRACT_FILE_SUMMARY_SQL,
     "late_arrivals": cleaning.LATE_ARRIVALS_SQL,
     "already_loaded_records": loading.ALREADY_LOADED_RECORDS_SQL,
+    "concurrent_stays": patients.CONCURRENT_STAYS_SQL,
+    "hospital_bed_occupancy": capacity.HOSPITAL_BED_OCCUPANCY_SQL,
+    "blood_type_condition_association": associations.BLOOD_TYPE_CONDITION_ASSOCIATION_SQL,
+    "condition_seasonality": associations.CONDITION_SEASONALITY_SQL,
+    "risk_factor_influence": associations.RISK_FACTOR_INFLUENCE_SQL,
 }
 
 READ_ONLY_JOBS = sorted(
     [*WITH_SQL, "name_variant_groups", "approx_patients_by_hospital", "approx_monthly_distinct_patients",
-     "billing_percentiles_by_condition", "csv_extract_scan", "clean_csv_files", "stay_length_model", "abnormal_result_model"]
+     "billing_percentiles_by_condition", "csv_extract_scan", "clean_csv_files", "stay_length_model", "abnormal_result_model",
+     "resolve_patients", "deidentified_admissions", "recover_rejected_records"]
 )
 
 
