@@ -1,6 +1,8 @@
 """The corpus jobs: each takes a session and the folder that holds the corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitflow.llm import (
@@ -16,6 +18,7 @@ from admitflow.llm import (
     toxicity,
     whitening,
 )
+from admitflow.llm.licence_texts import LICENCES
 from admitflow.llm.tables import documents, read, tokenizer_file
 from admitflow.operators.materialize import materialize, work_path
 
@@ -60,14 +63,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.select("*", failed.alias("base_failed"), (~failed & quality_rules.verdict(rules)).alias("kept"))
 
 
+def text_topic(text: Column) -> Column:
+    """What a text is about, where the corpus doesn't say, by marks that are cheap to find: legal
+    notices, contact details, tables and markup, or else prose."""
+    return (
+        F.when(F.lower(text).contains("licens"), "legal")
+        .when(text.contains("@"), "contact")
+        .when(text.contains(" | ") | text.contains("***") | text.contains("</"), "markup")
+        .otherwise("prose")
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep probabilities that even out sources, languages and topics, and the sample drawn."""
-    return source_mixing.keep_probabilities(documents(spark, data_dir))
+    topic = text_topic(F.coalesce("text", F.lit("")))
+    return source_mixing.keep_probabilities(documents(spark, data_dir), {"source": F.col("source"), "lang": F.col("lang"), "topic": topic})
 
 
-def licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known licences that each document's whole text or any of its lines equals."""
-    return licence_scan.scan(documents(spark, data_dir), licence_scan.known_licences(spark))
+def licences(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The known licences that each document's whole text or any of its lines equals. Whole licence
+    texts are read from `folder`, else from the one that LICENCE_DIR names, else from where Debian
+    systems keep them."""
+    folder = folder or os.environ.get("LICENCE_DIR", "/usr/share/common-licenses")
+    return licence_scan.scan(documents(spark, data_dir), licence_scan.known_licences(spark, [*LICENCES, *licence_scan.licence_files(folder)]))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Samples a corpus so that sources, languages and topics meet target shares of its tokens.
 
-Iterative proportional fitting rakes the token weights of (source, language, topic) cells: in
-turn, each dimension's sums are scaled to their targets, until all hold at once. The ratio of a
+Iterative proportional fitting rakes the token weights of (source, language, topic) cells, or of
+whatever dimensions the caller names: in turn, each dimension's sums are scaled to their targets, until all hold at once. The ratio of a
 cell's raked to its actual tokens is the probability with which its documents are kept. The sums
 add up to a stated share of all tokens, and no cell gets more than it has: cells and groups too
 small for their target stay whole, and the others make up for them. So a rare group doesn't
@@ -13,32 +13,23 @@ none and are kept at their cell's probability, or never where a cell has no word
 rows draw alike.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitflow.llm.tables import words
 from admitflow.operators.materialize import broadcast_if_small, materialize
 
-DIMENSIONS = ("source", "lang", "topic")
 FLATTEN = 0.8
-KEEP = 0.5  # More would leave groups of a few per cent short of their flattened share.
+# Groups below this share of all tokens don't limit how much is kept; they stay whole.
+RARE = 0.01
 ROUNDS = 32
 ROUNDS_A_JOB = 4
 TOLERANCE = 1e-3
 SEED = 17
 
 
-def topic(text: Column) -> Column:
-    """What a text is about, by marks that are cheap to find: legal notices, contact details,
-    tables and markup, or else prose."""
-    return (
-        F.when(F.lower(text).contains("licens"), "legal")
-        .when(text.contains("@"), "contact")
-        .when(text.contains(" | ") | text.contains("***") | text.contains("</"), "markup")
-        .otherwise("prose")
-    )
-
-
 def flattened_targets(cells: DataFrame, dimension: str, flatten: float = FLATTEN) -> DataFrame:
     """Target shares that lift rare groups: each group's share to a power below one."""
     groups = cells.groupBy(dimension).agg(F.pow(F.sum("tokens"), F.lit(flatten)).alias("share"))
@@ -100,15 +91,37 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS,
     return fitted.select(*cells.columns, "mass")
 
 
-def keep_probabilities(docs: DataFrame, flatten: float = FLATTEN, keep: float = KEEP) -> DataFrame:
-    """Per document: doc_id, source, lang, topic, tokens, probability, kept. About `keep` of all
-    tokens stay, or more where all shares allow it."""
-    cell = [F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"), topic(F.coalesce("text", F.lit(""))).alias("topic")]
-    rows = materialize(docs.select("doc_id", *cell, F.size(words(F.col("text"))).cast("long").alias("tokens")))
-    cells = materialize(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    raked = rake(cells, {d: flattened_targets(cells, d, flatten) for d in DIMENSIONS}, keep=keep)
-    ratio = raked.select(*DIMENSIONS, F.coalesce(F.try_divide("mass", "tokens"), F.lit(0.0)).alias("ratio"))
+def allowed_share(cells: DataFrame, targets: dict[str, DataFrame], rare: float = RARE) -> float:
+    """The largest share of all tokens at which every group that is not rare can meet its target."""
+    total, allowed = cells.agg(F.sum("tokens")).first()[0] or 0, 1.0
+    for dimension, target in targets.items():
+        held = cells.groupBy(dimension).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
+        groups = materialize(held.join(target.where("share > 0"), dimension))
+        shares = groups.agg(F.sum("share")).first()[0]
+        room = F.col("tokens") * F.lit(shares or 1.0) / (F.col("share") * F.lit(float(total or 1)))
+        allowed = min(allowed, groups.where(F.col("tokens") >= rare * total).agg(F.min(room)).first()[0] or 1.0)
+    return allowed
+
+
+def keep_probabilities(
+    docs: DataFrame, dimensions: Mapping[str, Column] | None = None, targets: Mapping[str, DataFrame] | None = None, flatten: float = FLATTEN, keep: float | None = None
+) -> DataFrame:
+    """Per document: doc_id, its groups, tokens, probability, kept.
+
+    `dimensions` names the groupings and gives each as a column of `docs` (source and lang, unless
+    told otherwise). `targets` gives the shares wanted of a dimension's groups, a table of the
+    dimension and `share`; the others' shares are flattened. About `keep` of all tokens stay, by
+    default as much as the targets allow."""
+    dimensions = dimensions or {"source": F.col("source"), "lang": F.col("lang")}
+    names = list(dimensions)
+    rows = materialize(
+        docs.select("doc_id", *[F.coalesce(c.cast("string"), F.lit("")).alias(name) for name, c in dimensions.items()], F.size(words(F.col("text"))).cast("long").alias("tokens"))
+    )
+    cells = materialize(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
+    wanted = {d: targets[d] if targets and d in targets else flattened_targets(cells, d, flatten) for d in names}
+    raked = rake(cells, wanted, keep=allowed_share(cells, wanted) if keep is None else keep)
+    ratio = raked.select(*names, F.coalesce(F.try_divide("mass", "tokens"), F.lit(0.0)).alias("ratio"))
     most = ratio.agg(F.max("ratio")).first()[0] or 1.0
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 11) / F.lit(float(1 << 53))
-    mixed = rows.join(broadcast_if_small(ratio.select(*DIMENSIONS, (F.col("ratio") / most).alias("probability"))), list(DIMENSIONS))
-    return mixed.select("doc_id", *DIMENSIONS, "tokens", "probability", (draw < F.col("probability")).alias("kept"))
+    mixed = rows.join(broadcast_if_small(ratio.select(*names, (F.col("ratio") / most).alias("probability"))), names)
+    return mixed.select("doc_id", *names, "tokens", "probability", (draw < F.col("probability")).alias("kept"))

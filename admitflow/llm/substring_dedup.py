@@ -195,5 +195,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, hot: int = HOT_A
     """Each document without the words of repeated windows: doc_id, n_words, n_removed and kept,
     the remaining words joined by single spaces."""
     remove = F.arrow_udf(_remove, "struct<n_words: long, n_removed: long, kept: string>").asNondeterministic()
-    joined = docs.select("doc_id", "text").join(repeated_passages(docs, window, hot), "doc_id", "left")
+    # A digest of id and text tells rows apart, as two texts may share an id or have none.
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    found = repeated_passages(rows.select(F.col("row").alias("doc_id"), "text"), window, hot).withColumnRenamed("doc_id", "row")
+    joined = rows.join(found, "row", "left")
     return joined.select("doc_id", remove("text", "intervals").alias("r")).select("doc_id", "r.*")

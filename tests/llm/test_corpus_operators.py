@@ -160,7 +160,7 @@ def test_conversations_read_back_and_mask_the_assistant(spark):
 
 def test_raking_meets_all_targets(spark):
     cells = spark.createDataFrame([("a", "en", "p", 900), ("a", "de", "p", 100), ("b", "en", "q", 50), ("b", "de", "p", 40), ("b", "de", "q", 10)], "source string, lang string, topic string, tokens long")
-    targets = {d: source_mixing.flattened_targets(cells, d, 0.5) for d in source_mixing.DIMENSIONS}
+    targets = {d: source_mixing.flattened_targets(cells, d, 0.5) for d in ("source", "lang", "topic")}
     fitted = source_mixing.rake(cells, targets, rounds=16, tolerance=1e-4).collect()
     for d, target in targets.items():
         shares = dict(target.collect())
@@ -169,6 +169,23 @@ def test_raking_meets_all_targets(spark):
             assert mass / 1100 == pytest.approx(share / sum(shares.values()), rel=1e-2)
 
 
+def test_callers_name_dimensions_and_targets(spark):
+    """Half of the tokens are English; a quarter is wanted, so two thirds of all can stay."""
+    docs = spark.createDataFrame([(i, "one two", "en" if i % 2 else "de", str(i % 3)) for i in range(1200)], "doc_id long, text string, code string, source string")
+    targets = {"lang": spark.createDataFrame([("en", 1.0), ("de", 3.0)], "lang string, share double")}
+    got = source_mixing.keep_probabilities(docs, {"lang": F.col("code")}, targets).groupBy("lang").agg(F.avg("probability"), F.avg(F.col("kept").cast("int"))).collect()
+    assert {r[0]: r[1] for r in got} == {"de": pytest.approx(1), "en": pytest.approx(1 / 3, rel=1e-2)}
+    assert {r[0]: r[2] for r in got} == {"de": 1.0, "en": pytest.approx(1 / 3, abs=0.08)}
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    rng = random.Random(6)
+    passage, alone = invented(rng, 40, 9_000), invented(rng, 40, 9_000)
+    docs = spark.createDataFrame([(1, passage), (1, alone), (None, passage), (None, " ".join(alone.split()[::-1]))], "doc_id long, text string")
+    got = substring_dedup.remove_repeats(docs, 38).collect()
+    assert sorted((str(r["doc_id"]), r["n_removed"]) for r in got) == [("1", 0), ("1", 40), ("None", 0), ("None", 40)]
+
+
 def test_rare_groups_do_not_change_how_much_stays(spark):
     rows = [(i, "word " * 50, ["en", "en", "de"][i % 3], f"s{i % 4}") for i in range(600)]
     rare = [(1000, "a licensed word", None, None), (1001, "one @ word", "fr", "s0")]
@@ -206,12 +223,37 @@ def test_licences_are_found_in_other_spellings(spark):
     from admitflow.llm.licence_texts import LICENCES
 
     mit = "Copyright (c) 2031 Nobody\n\n" + LICENCES[0][1].replace("sublicense", "sub-license").upper().replace(". ", ".\n")
-    texts = [mit, "Some words.\nreleased under the  MIT licence\nmore", "MIT", None, "", mit + " and more"]
+    unnamed = [f"{line}\n\n{LICENCES[0][1]}" for line in ("Copyright (c) Jane Roe", "Copyright Jane Roe and others", "(C) 2031 X")]
+    texts = [mit, "Some words.\nreleased under the  MIT licence\nmore", "MIT", None, "", mit + " and more", *unnamed, "copyright holders\n" + LICENCES[0][1]]
     got = by_id(licence_scan.scan(documents(spark, texts), licence_scan.known_licences(spark)))
-    assert [got[i]["text_license"] for i in range(6)] == ["MIT", None, None, None, None, None]
+    assert [got[i]["text_license"] for i in range(10)] == ["MIT", None, None, None, None, None, "MIT", "MIT", "MIT", None]
     assert [got[i]["licenses"] for i in range(6)] == [["MIT"], ["MIT"], [], [], [], []]
 
 
+def test_licences_of_a_folder_equal_plain_comparison(spark, tmp_path):
+    """Whole texts read from files, found whatever their case, line breaks and punctuation."""
+    rng = random.Random(2)
+    for name in ("Invented-1", "Invented-2", "Other-2.5"):
+        (tmp_path / name).write_text(f"Copyright 1999 {name}\n" + "\n".join(invented(rng, 30) for _ in range(40)))
+    listed = licence_scan.licence_files(str(tmp_path))
+    assert [name for name, _ in listed] == ["Invented-1.0", "Invented-2.0", "Other-2.5"]
+    assert licence_scan.licence_files(str(tmp_path / "none")) == []
+    texts = [t.split("\n", 1)[1] for _, t in listed] + [None, "", "w1 w2"]
+    texts += [t.upper().replace(" ", "\n  ") for t in texts[:3]] + [texts[0] + " more", texts[1][:-4]]
+    plain = {" ".join("".join(c if c.isalnum() else " " for c in t.split("\n", 1)[1].lower()).split()): name for name, t in listed}
+    expected = [plain.get(" ".join("".join(c if c.isalnum() else " " for c in (t or "").lower()).split())) for t in texts]
+    got = by_id(licence_scan.scan(documents(spark, texts), licence_scan.known_licences(spark, listed)))
+    assert [got[i]["text_license"] for i in range(len(texts))] == expected and sum(e is not None for e in expected) == 6
+
+
+def test_other_tokenizers_are_refused():
+    spec = open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8").read(), open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8").read()
+    with pytest.raises(ValueError, match="byte-level"):
+        bpe.ByteBPE(spec[1])
+    with pytest.raises(ValueError, match="word rules"):
+        token_files.WordEncoder(spec[0])
+
+
 def test_token_files_read_back_in_order(spark, texts, tmp_path):
     path = tokenizer_file("word_bpe_49k.json")
     library, start = Tokenizer.from_file(path), 0
@@ -224,6 +266,9 @@ def test_token_files_read_back_in_order(spark, texts, tmp_path):
     first = manifest.orderBy("shard").first()
     assert token_files.TokenFile(first["path"]).find(1) == got[1]["ids"]
     assert token_files.TokenFile(first["path"]).find(-5) is None
+    unnamed = spark.createDataFrame([(3, "three"), (None, "none"), (3, "again")], "doc_id long, text string")
+    token_files.write(unnamed, f"{tmp_path}/unnamed", path, end_id=2, n_files=2)
+    assert [r["doc_id"] for r in token_files.read(spark, f"{tmp_path}/unnamed").orderBy("start").collect()] == [None, 3, 3]
     token_files.write(documents(spark, []), os.path.join(tmp_path, "none"), path, end_id=2)
     assert token_files.read(spark, os.path.join(tmp_path, "none")).count() == 0
 

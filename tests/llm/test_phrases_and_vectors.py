@@ -53,6 +53,7 @@ def test_phrases_equal_plain_counts(spark, text_rows, min_count, top, broadcast,
     monkeypatch.setattr(collocations, "TILE", 4)
     if not broadcast:
         monkeypatch.setattr(collocations, "broadcast_if_small", lambda rows: rows)
+        monkeypatch.setattr(collocations, "SHARED_PAIRS", 0)
     docs = spark.createDataFrame([(*r, 1, "w", 2) for r in text_rows], TEXTS).repartition(3)
     got = sorted(map(tuple, collocations.collocations(docs, min_count, top).collect()))
     assert got == plain_collocations(text_rows, min_count, top)
@@ -124,7 +125,8 @@ def test_few_vectors_are_all_found(spark):
     assert [tuple(r) for r in found] == [(0, 1, 1, pytest.approx(5**0.5)), (0, 2, 2, pytest.approx(13**0.5))]
 
 
-def test_whitening_equals_a_double_precision_solution(spark, vector_rows):
+def test_whitening_equals_a_double_precision_solution(spark, vector_rows, monkeypatch):
+    monkeypatch.setattr(whitening, "MERGED_AT_ONCE", 3)
     got = whitening.whiten(vectors(spark, vector_rows), components=4).toPandas()
     kept = [(i, v) for i, v in vector_rows if v and None not in v and np.isfinite(v).all()]
     x = np.floor(256 * np.array([v for _, v in kept])).astype(int)
