@@ -22,35 +22,40 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.where(score < jobs.TOXIC_FROM)
 
 
+# The stages' own columns; `documents` has no such names.
+ROW, LEFT = "__row_digest", "__text_left"
+
+
 def digested(docs: DataFrame) -> DataFrame:
-    """The documents with `row`, a 64-bit digest of all columns."""
-    return docs.withColumn("row", F.xxhash64(*docs.columns))
+    """The documents with a 64-bit digest of all columns."""
+    return docs.withColumn(ROW, F.xxhash64(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one row, one with the smallest id, of each group of near duplicates. Rows without an
     id come last."""
-    rows = digested(docs).withColumn("row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
-    groups = simhash_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
-    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
+    rows = digested(docs).withColumn(ROW, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(ROW)))
+    groups = simhash_dedup.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(ROW))
+    return rows.join(first, ROW, "left_semi").dropDuplicates([ROW]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages that several documents hold. Texts without one stay as they are; documents of
     which nothing is left go."""
     rows = digested(docs)
-    remaining = substring_dedup.remove_repeats(rows.select(F.col("row").alias("doc_id"), "text")).where("n_removed > 0")
-    joined = rows.join(remaining.select(F.col("doc_id").alias("row"), "kept"), "row", "left").where("kept IS NULL OR kept != ''")
-    changed = {"text": F.coalesce("kept", "text"), "n_chars": F.coalesce(F.length("kept").cast("long"), "n_chars")}
-    return joined.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
+    remaining = substring_dedup.remove_repeats(rows.select(F.col(ROW).alias("doc_id"), "text")).where("n_removed > 0")
+    joined = rows.join(remaining.select(F.col("doc_id").alias(ROW), F.col("kept").alias(LEFT)), ROW, "left")
+    changed = {"text": F.coalesce(LEFT, "text"), "n_chars": F.coalesce(F.length(LEFT).cast("long"), "n_chars")}
+    whole = F.col(LEFT).isNull() | (F.col(LEFT) != "")
+    return joined.where(whole).select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Samples documents so that sources, languages and topics meet their target shares."""
+    """Samples documents so that sources and languages meet their target shares."""
     rows = digested(docs)
-    kept = source_mixing.keep_probabilities(rows.withColumn("doc_id", F.col("row"))).where("kept").select(F.col("doc_id").alias("row"))
-    return rows.join(kept, "row", "left_semi").select(*docs.columns)
+    kept = source_mixing.keep_probabilities(rows.withColumn("doc_id", F.col(ROW))).where("kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
