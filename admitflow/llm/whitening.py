@@ -5,7 +5,7 @@ Entries become whole numbers, floor(scale * entry), so every sum over the table
 not depend on how Spark deals the rows. The model is fitted on the distinct vectors: copies, however
 many, weigh once. Two passes give their number, their sums and the products of their entries, each
 centred on the nearest whole number to its mean before multiplying; the rest of the mean is taken
-off exactly at the end. Only sums reach the driver: one number for each pair of dimensions.
+off exactly at the end. Only sums reach the driver, one number for each pair of dimensions.
 
 The eigenvectors start in single precision and are refined by the iterations of Ogita and Aishima,
 matrix products in extended precision. Eigenvalues too close to tell apart at the reached precision
@@ -16,6 +16,7 @@ repeated rows stay. Columns other than the id and the vector are not used. An em
 rows. Where fewer components have any variance than asked for, the others' `whitened` is null.
 """
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -29,6 +30,7 @@ from admitflow.llm.vectors import dimension, matrix, packed, unpacked
 from admitflow.operators.materialize import materialize
 
 ROWS_AT_ONCE = 1_024
+MERGED_AT_ONCE = 32
 REFINEMENTS = 20
 # Eigenvalues are told apart from this many times the error bound on.
 APART = 100
@@ -74,18 +76,27 @@ def _slices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarra
             yield unpacked(batch["x"].slice(i, ROWS_AT_ONCE), np.int64, width)
 
 
-def totals(vectors: DataFrame, width: int, measure: Callable[[np.ndarray], np.ndarray], number: str) -> np.ndarray:
-    """The sum of `measure` (rows -> one flat array) over a table of packed vectors. Each task adds
-    up its rows, and Spark adds the tasks' totals cell by cell."""
-    kind = pa.float64() if number == "double" else pa.decimal128(38, 0)
+def totals(vectors: DataFrame, width: int, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of `measure` (rows -> one flat array) over a table of packed vectors. Each task adds up
+    its rows to one array; groups of these are added on until few enough are left for the driver."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(measure, _slices(batches, width)))
-        if not np.isscalar(total):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total.tolist()).cast(kind) if number == "double" else pa.array(total.tolist(), kind)], ["cell", "total"])
+        yield from _one_row(map(measure, _slices(batches, width)))
 
-    cells = vectors.mapInArrow(add, f"cell int, total {number}").groupBy("cell").agg(F.sum("total").alias("total"))
-    return np.array([r["total"] if number == "double" else int(r["total"]) for r in sorted(cells.collect())], float if number == "double" else object)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _one_row(pickle.loads(t) for batch in batches for t in batch["total"].to_pylist())
+
+    sums, tasks = vectors.mapInArrow(add, "total binary"), vectors.rdd.getNumPartitions()
+    while tasks > MERGED_AT_ONCE:
+        tasks = -(-tasks // MERGED_AT_ONCE)
+        sums = sums.repartition(tasks).mapInArrow(merge, "total binary")
+    return sum(pickle.loads(r["total"]) for r in sums.collect())
+
+
+def _one_row(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    total = sum(arrays)
+    if not np.isscalar(total):
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(total)])], ["total"])
 
 
 def products(y: np.ndarray) -> np.ndarray:
@@ -99,9 +110,9 @@ def products(y: np.ndarray) -> np.ndarray:
 
 def covariance(vectors: DataFrame, width: int) -> tuple[int, list[int], np.ndarray]:
     """Number and sums of packed whole-number vectors, and n * n times their covariance, exactly."""
-    n, *sums = totals(vectors, width, lambda x: np.append(len(x), x.astype(object).sum(axis=0)), "decimal(38,0)").tolist()
+    n, *sums = totals(vectors, width, lambda x: np.append(len(x), x.astype(object).sum(axis=0))).tolist()
     nearest = np.array([round(Fraction(s, n)) for s in sums], np.int64)
-    gram = totals(vectors, width, lambda x: products(x - nearest).ravel(), "decimal(38,0)").reshape(width, width)
+    gram = totals(vectors, width, lambda x: products(x - nearest).ravel()).reshape(width, width)
     rest = np.array(sums, object) - n * nearest.astype(object)
     return n, sums, n * gram - np.outer(rest, rest)
 
@@ -179,7 +190,7 @@ def identity_error(distinct: DataFrame, width: int, model: Whitening) -> float |
         w = model.project(model.centred(x))[:, used]
         return np.concatenate([w.sum(axis=0), (w.T @ w).ravel()])
 
-    means, squares = np.split(totals(distinct, width, moments, "double") / model.n, [len(used)])
+    means, squares = np.split(totals(distinct, width, moments) / model.n, [len(used)])
     return float(np.abs(squares.reshape(len(used), -1) - np.outer(means, means) - np.eye(len(used))).max())
 
 
