@@ -7,7 +7,8 @@ deletes that boundary and refreshes the two neighbouring ranks. Words too long f
 scans keep the same ranks in a heap. Ids travel as packed little-endian unsigned 32-bit integers, one binary value per text.
 
 Null texts count as empty and have no ids. Strings of added tokens inside a text become those
-tokens. Ids outside the vocabulary decode to nothing.
+tokens. Ids outside the vocabulary decode to nothing. Repeated rows are encoded as often as they
+occur; other columns are not used.
 """
 
 import heapq
@@ -28,7 +29,7 @@ PATTERN = (
 )
 LONG_WORD = 256
 TEXTS_AT_ONCE = 500
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 UNMERGED = np.int32(2**31 - 1)
 # White space other than the plain space. Between two white-space characters a space does not
 # start a word.
@@ -81,20 +82,17 @@ class RankTable:
 class ByteBPE:
     def __init__(self, spec: str):
         parsed = json.loads(spec)
+        rules = parsed["pre_tokenizer"] or {}
+        if parsed["normalizer"] or (rules.get("type"), rules.get("add_prefix_space"), rules.get("use_regex")) != ("ByteLevel", False, True):
+            raise ValueError("only tokenizers that split plain text by the byte-level rules can be used")
         vocab, merges = parsed["model"]["vocab"], parsed["model"]["merges"]
         letters = byte_alphabet()
-        byte_of = {letter: b for b, letter in enumerate(letters)}
         merges = [m.split(" ") if isinstance(m, str) else m for m in merges]
         self.byte_ids = np.array([vocab[letter] for letter in letters], np.int32)
         self.pairs = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(merges)}
         self.ranks = RankTable(list(self.pairs))
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int32)
         self.added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.bytes_of = [b""] * (1 + max([*vocab.values(), *self.added.values()]))
-        for token, i in vocab.items():
-            self.bytes_of[i] = bytes(byte_of[c] for c in token if c in byte_of)
-        for token, i in self.added.items():
-            self.bytes_of[i] = token.encode()
         by_length = sorted(self.added, key=len, reverse=True)
         self.split_added = re.compile("(" + "|".join(map(re.escape, by_length)) + ")" if by_length else "((?!))")
         self.split_words = regex.compile(PATTERN).findall
@@ -193,10 +191,24 @@ class ByteBPE:
                 known.pop(stretches[0], None)
         return out
 
-    def decode(self, ids: bytes) -> str:
-        table = self.bytes_of
-        known = [i for i in np.frombuffer(ids, "<u4").tolist() if i < len(table)]
-        return b"".join(map(table.__getitem__, known)).decode("utf-8", "replace")
+
+@lru_cache(maxsize=2)
+def token_bytes(spec: str) -> list[bytes]:
+    """The bytes that each id of a tokenizer stands for: all that decoding needs."""
+    parsed = json.loads(spec)
+    vocab, added = parsed["model"]["vocab"], {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    byte_of = {letter: b for b, letter in enumerate(byte_alphabet())}
+    table = [b""] * (1 + max([*vocab.values(), *added.values()]))
+    for token, i in vocab.items():
+        table[i] = bytes(byte_of[c] for c in token if c in byte_of)
+    for token, i in added.items():
+        table[i] = token.encode()
+    return table
+
+
+def decode_ids(table: list[bytes], ids: bytes) -> str:
+    known = [i for i in np.frombuffer(ids, "<u4").tolist() if i < len(table)]
+    return b"".join(map(table.__getitem__, known)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -228,8 +240,8 @@ def decoder(spark: SparkSession, tokenizer: str):
     spec = _spec(spark, tokenizer)
 
     def decode(ids: pa.Array) -> pa.Array:
-        bpe = load(spec.value)
-        return pa.array([bpe.decode(i or b"") for i in ids.to_pylist()], pa.string())
+        table = token_bytes(spec.value)
+        return pa.array([decode_ids(table, i or b"") for i in ids.to_pylist()], pa.string())
 
     return F.arrow_udf(decode, "string").asNondeterministic()
 
