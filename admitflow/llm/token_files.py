@@ -12,10 +12,13 @@ and can still be read alone. A folder holds
 
 Ids are little-endian unsigned 32-bit integers. Every file has a unique name, so a task that runs
 twice leaves a file that no manifest lists. Null and empty texts hold the end id alone. An empty
-table has an empty manifest. Files are written and read through Arrow's file systems.
+table has an empty manifest. Repeated rows are written as often as they occur; other columns are not
+used. Files are written and read through Arrow's file systems.
 """
 
 import hashlib
+import json
+import os
 import re
 import uuid
 from array import array
@@ -24,44 +27,95 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
+PLAIN_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
+# The rules of a tokenizer file under which words can be encoded one by one.
+NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}],
+}
+WORDS = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
+PRE_TOKENIZER = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": WORDS}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+WORDS_AT_ONCE = 500
 DICTIONARY_BYTES = 32_768
 SAMPLE_DOCUMENTS = 1_000
+# Stands for a missing doc_id in the files.
+NO_ID = -(2**63)
 FRAMES = "doc_id long, n_tokens long, frame binary"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and case: every run between ASCII
-    spaces is encoded by the library once and remembered."""
+    """Encodes texts with a tokenizer that drops white space and case: every distinct run between
+    ASCII spaces is encoded by the library once and remembered, and Arrow puts the ids together."""
 
     def __init__(self, spec: str):
+        parsed = json.loads(spec)
+        if [parsed["normalizer"], parsed["pre_tokenizer"]] != [NORMALIZER, PRE_TOKENIZER]:
+            raise ValueError("only tokenizers that drop case and white space by the usual word rules can be used")
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocab = parsed["model"]["vocab"]
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.ends_word[[i for token, i in vocab.items() if token.endswith(parsed["model"]["end_of_word_suffix"])]] = True
         self.stops = re.compile(rb"([A-Za-z0-9])([,.])(?=\s)").sub
         self.known: dict[bytes, bytes] = {}
 
+    def ids_of(self, words: list[bytes]) -> list[bytes]:
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        plain = [w for w in new if w.decode().lower().isalpha()]
+        self.known |= self.encode_letters([plain[i : i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)])
+        new = [w for w in new if w not in self.known]
+        self.known |= {w: array("I", ids).tobytes() for w, ids in zip(new, self.library_ids(new))}
+        return [self.known[w] for w in words]
+
+    def library_ids(self, texts: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+
+    def encode_letters(self, groups: list[list[bytes]]) -> dict[bytes, bytes]:
+        """Words of letters only, each group encoded as one text: every word ends with a token that
+        ends words. A group whose tokens tell another number of words apart is left out."""
+        found: dict[bytes, bytes] = {}
+        for words, ids in zip(groups, self.library_ids([b" ".join(words) for words in groups])):
+            ids = np.array(ids, "<u4")
+            cuts = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
+            packed = ids.tobytes()
+            if len(cuts) == len(words) + 1:
+                found |= {w: packed[a:b] for w, a, b in zip(words, cuts, cuts[1:])}
+        return found
+
     def encode(self, texts: list[bytes], end_id: int) -> list[bytes]:
         # Case and a comma or stop after a letter don't change a word's ids, so they are set apart
         # and fewer words differ. Texts that may hold an added token keep their case.
-        apart = [self.stops(rb"\1 \2", t if b"<|" in t else t.lower()) for t in texts]
-        split, end = [t.split() for t in apart], np.array([end_id], "<u4").tobytes()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known |= {w: array("I", e.ids).tobytes() for w, e in zip(new, encoded)}
-        return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
+        apart = [self.stops(rb"\1 \2", t if b"<|" in t else t.lower()).translate(PLAIN_SPACES) for t in texts]
+        split = pc.split_pattern(pa.array(apart, pa.large_binary()), b" ")
+        words = split.values.dictionary_encode()
+        ids = pa.array(self.ids_of(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        places = np.frombuffer(ids.buffers()[1], np.int64)[split.offsets.to_numpy()].tolist()
+        packed, end = ids.buffers()[2] or b"", np.array([end_id], "<u4").tobytes()
+        packed = memoryview(packed)
+        return [bytes(packed[start:stop]) + end for start, stop in zip(places, places[1:])]
 
 
 @lru_cache(maxsize=2)
 def load(spec: str) -> WordEncoder:
+    # Spark runs a task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(spec)
 
 
@@ -116,13 +170,14 @@ def _write_range(folder: str, digest: str):
 
 def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, n_files: int | None = None) -> DataFrame:
     """Encodes every text, appends `end_id` and writes the ids to a new `folder` in ascending
-    doc_id order. Returns the manifest: shard, path, n_documents, n_tokens, start (ids before the
-    file), dictionary. `docs`: doc_id (integer, not null), text."""
+    doc_id order, documents without an id first. Returns the manifest: shard, path, n_documents, n_tokens, start (ids before the
+    file), dictionary. `docs`: doc_id (integer), text."""
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as file:
         spec = spark.sparkContext.broadcast(file.read())
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    chosen = [r["doc_id"] for r in texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()]
+    sample = texts.where(F.col("doc_id").isin(chosen)).limit(SAMPLE_DOCUMENTS)
     dictionary = train_dictionary([bytes(r["frame"]) for r in sample.mapInArrow(_encoded(spec, end_id, None, 4096), FRAMES).collect()])
     digest = hashlib.sha256(dictionary).hexdigest()[:16]
     system, path = _open(folder)
@@ -181,4 +236,4 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of a folder: doc_id, start (ids of all documents before it), packed ids."""
     files = spark.read.parquet(f"{folder}/manifest").select("shard", "path", "start")
     n = max(1, files.count())
-    return files.repartitionById(n, F.col("shard").cast("int")).mapInArrow(_read_files, "doc_id long, start long, ids binary")
+    return files.repartitionById(n, F.col("shard").cast("int")).mapInArrow(_read_files, "doc_id long, start long, ids binary").withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
