@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from admitflow.operators.materialize import broadcast_if_small, materialize, work_path
+from admitflow.operators.materialize import materialize
 from admitflow.operators.ranking import number_rows
 
 BLOCK_BYTES = 12_000_000
@@ -33,6 +33,9 @@ TILE = 1_024
 # Tiles are told apart up to this many along each side; further out, none is crowded.
 TILES = 16
 LONGEST = 4
+# Up to this many frequent words or pairs are sent to every task (12 to 30 bytes each); more are
+# joined to the blocks.
+SHARED = 2_000_000
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 LETTERS = bytes.maketrans(bytes(range(65, 91)) + BREAKS + b"\t", bytes(range(97, 123)) + b"\n" * len(BREAKS) + b" ")
 
@@ -45,6 +48,10 @@ def unpack(value: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(value), np.int32)
 
 
+def unpack_words(value: bytes) -> pa.Array:
+    return pa.array(zstandard.ZstdDecompressor().decompress(value).split(b" ")).cast(pa.string())
+
+
 def coded(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     """Distinct words, and the texts as their codes with -1 between pieces."""
     spaced = b"\n".join(texts).translate(LETTERS).replace(b"\n", b" \n ")
@@ -57,7 +64,7 @@ def coded(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
 
 
 def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of one language as rows: block, lang, ids (packed word codes), words (packed)."""
+    """Texts of one language as rows: block, lang, n (words), ids (packed word codes), words (packed)."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         by_lang: dict[str, list[list[bytes]]] = {}
@@ -72,7 +79,10 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in ((lang, texts) for lang, blocks in by_lang.items() for texts in blocks):
             words, codes = coded(texts)
             listed = zstandard.ZstdCompressor(level=1).compress(b" ".join(words))
-            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([lang]), pa.array([pack(codes)]), pa.array([listed])], ["block", "lang", "ids", "words"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.array([lang]), pa.array([int((codes >= 0).sum())]), pa.array([pack(codes)]), pa.array([listed])],
+                ["block", "lang", "n", "ids", "words"],
+            )
             number += 1
 
 
@@ -80,7 +90,7 @@ def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each block with their codes and counts."""
     for batch in batches:
         for block, lang, ids, listed in zip(*(batch[c].to_pylist() for c in ("block", "lang", "ids", "words"))):
-            words = pa.array(zstandard.ZstdDecompressor().decompress(listed).split(b" ")).cast(pa.string())
+            words = unpack_words(listed)
             codes = unpack(ids)
             counts = np.bincount(codes[codes >= 0], minlength=len(words))
             used = np.flatnonzero(counts)
@@ -147,19 +157,35 @@ def relabelled(blocks: DataFrame, known: DataFrame, pairs: bool) -> DataFrame:
     return materialize(by_block.applyInArrow(replace, "block long, ids binary"))
 
 
+def relabelled_by_lookup(blocks: DataFrame, frequent: DataFrame, pairs: bool) -> DataFrame:
+    """The same when `frequent` (key, or lang and word, with id) is small enough for every task."""
+    known = blocks.sparkSession.sparkContext.broadcast(frequent.select(*(["key"] if pairs else ["lang", "word"]), "id").toArrow())
+
+    def word_ids(codes: np.ndarray, lang: str, words: pa.Array) -> np.ndarray:
+        own = known.value.filter(pc.equal(known.value["lang"], lang))
+        place = pc.index_in(words, own["word"]).fill_null(-1).to_numpy(zero_copy_only=False)
+        # The last entry serves places and codes of -1.
+        ids = np.append(own["id"].to_numpy(), -1)[place]
+        return np.append(ids, -1)[codes]
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = map(unpack, batch["ids"].to_pylist())
+            if pairs:
+                new = [relabel(pair_keys(i), known.value) for i in ids]
+            else:
+                new = [word_ids(i, lang, unpack_words(words)) for i, lang, words in zip(ids, batch["lang"].to_pylist(), batch["words"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["block"], pa.array(map(pack, new), pa.binary())], ["block", "ids"])
+
+    return materialize(blocks.mapInArrow(replace, "block long, ids binary"))
+
+
 def ranked(frequent: DataFrame, keys: list[str]) -> DataFrame:
     """Adds `id`, numbered from 0 by falling count."""
     numbered, _ = number_rows(frequent, [F.desc("count"), *map(F.asc, keys)], "number")
     return materialize(numbered.withColumn("id", (F.col("number") - 1).cast("int")).drop("number", "_range"))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """The rows written once to the shared work folder, compressed, and read from there."""
-    path = work_path(rows.sparkSession, "phrases")
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def whole(c: str | Column) -> Column:
     """A count as a decimal, whose products with small factors can't overflow."""
     return (F.col(c) if isinstance(c, str) else c).cast("decimal(20,0)")
@@ -206,21 +232,25 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2_000) -> Data
     parts of its lowest-scoring cut), n (all words of the language), score = 2,000,000 a / (l + r),
     rounded down."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    blocks = materialize(texts.mapInArrow(blocks_of, "block long, lang string, ids binary, words binary"))
-    words = stored(blocks.mapInArrow(words_of, "block long, key long, lang string, word string, count long"))
-    n_words = words.groupBy("lang").agg(F.sum("count").alias("n"))
+    blocks = materialize(texts.mapInArrow(blocks_of, "block long, lang string, n long, ids binary, words binary"))
+    n_words = materialize(blocks.groupBy("lang").agg(F.sum("n").alias("n")))
+    words = blocks.mapInArrow(words_of, "block long, key long, lang string, word string, count long")
     frequent = words.groupBy("lang", "word").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
     frequent = ranked(frequent, ["lang", "word"])
-    known = words.drop("count").join(broadcast_if_small(frequent), ["lang", "word"])
-    blocks = relabelled(blocks, known, pairs=False)
+    if frequent.count() <= SHARED:
+        blocks = relabelled_by_lookup(blocks, frequent, pairs=False)
+    else:
+        blocks = relabelled(blocks, words.drop("count").join(frequent, ["lang", "word"]), pairs=False)
     one = F.array("count")
     phrases = [frequent.select("id", "lang", "count", F.col("word").alias("text"), F.col("word").alias("last"), one.alias("starts"), one.alias("ends"))]
     for length in range(2, LONGEST + 1):
-        pairs = stored(blocks.mapInArrow(pairs_of, "block long, key long, count long"))
+        pairs = blocks.mapInArrow(pairs_of, "block long, key long, count long")
         frequent = pairs.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
         frequent = ranked(frequent, ["key"])
-        if length < LONGEST:
-            blocks = relabelled(blocks, pairs.drop("count").join(broadcast_if_small(frequent), "key"), pairs=True)
+        if length < LONGEST and frequent.count() <= SHARED:
+            blocks = relabelled_by_lookup(blocks, frequent, pairs=True)
+        elif length < LONGEST:
+            blocks = relabelled(blocks, pairs.drop("count").join(frequent, "key"), pairs=True)
         sides = frequent.select("id", "count", F.shiftright("key", 32).cast("int").alias("left"), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("right"))
         phrases.append(longer_phrases(sides, phrases[-1], length))
     kept = None

@@ -52,8 +52,7 @@ def test_phrases_equal_plain_counts(spark, text_rows, min_count, top, broadcast,
     monkeypatch.setattr(collocations, "BLOCK_BYTES", 2_000)
     monkeypatch.setattr(collocations, "TILE", 4)
     if not broadcast:
-        monkeypatch.setattr(collocations, "broadcast_if_small", lambda rows: rows)
-        monkeypatch.setattr(collocations, "SHARED_PAIRS", 0)
+        monkeypatch.setattr(collocations, "SHARED", 0)
     docs = spark.createDataFrame([(*r, 1, "w", 2) for r in text_rows], TEXTS).repartition(3)
     got = sorted(map(tuple, collocations.collocations(docs, min_count, top).collect()))
     assert got == plain_collocations(text_rows, min_count, top)
