@@ -8,18 +8,24 @@ watermark, because records may arrive years after admission and none may be drop
 lateness; the state therefore grows with the number of distinct records and is kept in
 the RocksDB state store (on local disk of the executors, checkpointed to shared storage).
 
-Outputs go through `foreachBatch` into folders named by query and batch id. A batch that
+A record that was sent many times would meet its copies in one task of the deduplication,
+so copies are first dropped within each Arrow batch, before the shuffle.
+
+Outputs go through `foreachBatch` into folders named by checkpoint and batch id. A batch that
 is replayed after a failure rewrites exactly its own folder, and the checkpoint commits
-the batch after the write, so restarts neither lose nor double rows.
+the batch after the write, so restarts neither lose nor double rows. Several streams, each
+with its own checkpoint, may share a result folder: readers add their results up. Each stream
+deduplicates its own records only, so streams that share a folder should read different files.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +69,21 @@ def read_extract_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
     return reader.parquet(landing_dir).select(*EXTRACT_LINEAGE, *RAW_COLUMNS)
 
 
+def drop_nearby_copies(records: DataFrame) -> DataFrame:
+    """The records with equal rows of one Arrow batch reduced to one. It takes no shuffle and no
+    state, and leaves a record sent a million times to the deduplication about a hundred times."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.to_pandas().duplicated()))
+
+    return records.mapInArrow(distinct, records.schema)
+
+
 def deduplicated_records(stream: DataFrame) -> DataFrame:
     """Normalised records, each distinct record once over the whole stream, with the
     reasons it breaks the table contract (empty when valid)."""
-    normalized = cleaning.normalized_records(stream).dropDuplicates(ADMISSION_COLUMNS)
+    normalized = drop_nearby_copies(cleaning.normalized_records(stream)).dropDuplicates(ADMISSION_COLUMNS)
     return normalized.withColumn("reasons", cleaning.contract_reasons())
 
 
@@ -80,11 +97,16 @@ def _batch_folder(path: str, name: str, batch_id: int) -> str:
     return os.path.join(path, f"{warehouse.LOAD_ID}={name}-{batch_id:012d}")
 
 
-def _load_name(spark: SparkSession, name: str, checkpoint: str) -> str:
-    """The query's name with the id that its checkpoint keeps: the same after a restart, another
-    for another checkpoint, so loads of one name never replace each other's folders."""
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a checkpoint keeps: the same after a restart, another for another checkpoint."""
     kept = spark.read.text(os.path.join(checkpoint, "metadata")).first()[0]
-    return f"{name}-{json.loads(kept)['id']}"
+    return json.loads(kept)["id"]
+
+
+def _load_name(spark: SparkSession, name: str, checkpoint: str) -> str:
+    """The query's name with its checkpoint's id, so loads of one name never replace each
+    other's folders."""
+    return f"{name}-{_stream_id(spark, checkpoint)}"
 
 
 def _start(
@@ -135,18 +157,35 @@ def start_extract_load(
     return _start(records, write, checkpoint, name, processing_time=processing_time)
 
 
-def _snapshot_writer(result_path: str) -> Callable[[DataFrame, int], None]:
+def _snapshot_folder(spark: SparkSession, result_path: str, checkpoint: str, batch_id: int) -> str:
+    return os.path.join(result_path, f"stream_id={_stream_id(spark, checkpoint)}", f"batch_id={batch_id}")
+
+
+def _snapshot_writer(spark: SparkSession, result_path: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(result_path, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(_snapshot_folder(spark, result_path, checkpoint, batch_id))
 
     return write
 
 
-def latest_snapshot(spark: SparkSession, result_path: str) -> DataFrame:
-    """The most recent complete result written by a streaming aggregation."""
+def _added_up(results: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key from the results of several streams; all other columns are totals."""
+    totals = [f for f in results.schema if f.name not in {*keys, "stream_id", "batch_id"}]
+    return results.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in totals])
+
+
+MONTH = ["admission_year", "admission_month"]
+
+
+def latest_snapshot(spark: SparkSession, result_path: str, keys: list[str] | None = None) -> DataFrame:
+    """The current result of a streaming aggregation that writes it whole with every batch: the
+    newest snapshot of each stream that writes to the folder, added up per key."""
     snapshots = spark.read.parquet(result_path)
-    last = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    newest = snapshots.groupBy("stream_id").agg(F.max("batch_id").alias("batch_id")).collect()  # a row per checkpoint
+    current = F.lit(False)
+    for stream in newest:
+        current |= (F.col("stream_id") == stream.stream_id) & (F.col("batch_id") == stream.batch_id)
+    return _added_up(snapshots.where(current), keys or MONTH)
 
 
 def start_monthly_volume(
@@ -170,7 +209,7 @@ def start_monthly_volume(
         F.count(F.lit(1)).alias("total_admissions"),
         X.money_total("billing_amount").alias("total_billing"),
     )
-    return _start(monthly, _snapshot_writer(result_path), checkpoint, name, "complete", processing_time=processing_time)
+    return _start(monthly, _snapshot_writer(spark, result_path, checkpoint), checkpoint, name, "complete", processing_time=processing_time)
 
 
 HOSPITAL_DAY = ["hospital", "date_of_admission"]
@@ -198,17 +237,18 @@ def start_hospital_daily_admissions(
         F.count(F.lit(1)).alias("admissions"),
         X.count_equal("admission_type", "Emergency").alias("emergency_admissions"),
     )
-    return _start(daily, _snapshot_writer(result_path), checkpoint, name, "update", processing_time=processing_time)
+    return _start(daily, _snapshot_writer(spark, result_path, checkpoint), checkpoint, name, "update", processing_time=processing_time)
 
 
 def current_cells(spark: SparkSession, result_path: str, keys: list[str] | None = None) -> DataFrame:
-    """The current result of an update-mode aggregation: for each key, the values written by
-    the newest micro-batch that changed it (one grouped pass over the written changes)."""
+    """The current result of an update-mode aggregation: for each key and stream, the values
+    written by the newest micro-batch that changed it (one grouped pass over the written
+    changes), added up over the streams that write to the folder."""
     keys = keys or HOSPITAL_DAY
     changes = spark.read.parquet(result_path)
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_newest"))
-    return newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
+    values = [c for c in changes.columns if c not in {*keys, "stream_id", "batch_id"}]
+    newest = changes.groupBy(*keys, "stream_id").agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_newest"))
+    return _added_up(newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values]), keys)
 
 
 _PEER = ["medical_condition", "admission_type"]
@@ -234,6 +274,7 @@ def start_billing_anomalies(
     stats_path = os.path.join(work_path, "stats")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        snapshot = _snapshot_folder(spark, stats_path, checkpoint, batch_id)
         batch = batch.persist()
         batch.sortWithinPartitions("billing_amount").write.mode("overwrite").parquet(_batch_folder(rows_path, _load_name(spark, name, checkpoint), batch_id))
         bill = F.col("billing_amount").cast("decimal(12,2)")
@@ -243,7 +284,7 @@ def start_billing_anomalies(
             F.sum(bill * bill).alias("bill_square_sum"),
         )
         merged = added
-        previous = _stats_before(spark, stats_path, batch_id)
+        previous = _stats_before(spark, os.path.dirname(snapshot), batch_id)
         if previous is not None:
             merged = previous.unionByName(added).groupBy(*_PEER).agg(
                 F.sum("bills").alias("bills"),
@@ -255,14 +296,14 @@ def start_billing_anomalies(
             F.col("bills").cast("long").alias("bills"),
             F.col("bill_sum").cast("decimal(22,2)").alias("bill_sum"),
             F.col("bill_square_sum").cast("decimal(38,4)").alias("bill_square_sum"),
-        ).write.mode("overwrite").parquet(os.path.join(stats_path, f"batch_id={batch_id}"))
+        ).write.mode("overwrite").parquet(snapshot)
         batch.unpersist()
 
     return _start(rows, write, checkpoint, name, processing_time=processing_time)
 
 
 def _stats_before(spark: SparkSession, stats_path: str, batch_id: int) -> DataFrame | None:
-    """The newest per-group sums written by an earlier batch, if any."""
+    """The newest per-group sums written by an earlier batch of the same stream, if any."""
     try:
         snapshots = spark.read.parquet(stats_path)
     except AnalysisException:  # no snapshot written yet
@@ -280,7 +321,7 @@ def anomalies(spark: SparkSession, work_path: str, z: float = 2.0, tolerance: fl
 
     The sample deviation comes from exact decimal sums, sqrt((n·Σx² − (Σx)²) / (n(n−1))).
     The smallest threshold over all groups is pushed down to the Parquet scan."""
-    stats = latest_snapshot(spark, os.path.join(work_path, "stats"))
+    stats = latest_snapshot(spark, os.path.join(work_path, "stats"), _PEER)
     n = F.col("bills").cast("decimal(20,0)")
     # The numerator is exact; dividing it as a decimal would keep six places only.
     spread = (n * F.col("bill_square_sum") - F.col("bill_sum") * F.col("bill_sum")).cast("double")

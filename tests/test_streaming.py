@@ -103,3 +103,31 @@ def test_failed_batch_is_replayed_without_doubling(spark, tmp_path, monkeypatch)
     S.start_extract_load(*args, max_files_per_trigger=1).awaitTermination()
     expected = cleaning.clean_extract(first.unionByName(second))
     assert_same_rows(warehouse.read_table(spark, table).collect(), expected.collect())
+
+
+def test_streams_with_own_checkpoints_share_a_result_folder(spark, tmp_path):
+    first, second = waves(spark)
+    fresh = second.where("name LIKE 'Q%' OR name = 'Outlier'")  # no record of the first wave
+    cleaned = cleaning.clean_extract(first.unionByName(fresh))
+    monthly, daily, state = (str(tmp_path / d) for d in ("monthly", "daily", "anomalies"))
+    for number, records in enumerate((first, fresh)):
+        landing = str(tmp_path / f"landing-{number}")
+        land(records, landing, 1)
+        args = lambda job: (str(tmp_path / f"checkpoint-{job}-{number}"),)
+        glob = os.path.join(landing, "*")
+        S.start_monthly_volume(spark, glob, monthly, *args("m")).awaitTermination()
+        S.start_hospital_daily_admissions(spark, glob, daily, *args("d")).awaitTermination()
+        S.start_billing_anomalies(spark, glob, state, *args("a")).awaitTermination()
+    totals = cleaned.groupBy(F.year("date_of_admission"), F.month("date_of_admission")).agg(
+        F.count(F.lit(1)), F.sum("billing_amount").cast("decimal(38,2)")
+    )
+    assert_same_rows(S.latest_snapshot(spark, monthly).collect(), totals.collect())
+    assert S.current_cells(spark, daily).agg(F.sum("admissions")).first()[0] == cleaned.count()
+    assert_same_rows(S.anomalies(spark, state).collect(), analyses.billing_anomalies(cleaned).collect())
+
+
+def test_copies_of_one_record_are_dropped_before_the_shuffle(spark):
+    records = spark.range(0, 30_000, numPartitions=2).selectExpr("CASE WHEN id % 3 > 0 THEN 'sent again' END AS name", "CAST(id % 2 AS STRING) AS age")
+    left = S.drop_nearby_copies(records)
+    assert left.count() <= 4 * 4  # four distinct rows in each of at most four Arrow batches
+    assert_same_rows(left.distinct().collect(), records.distinct().collect())
