@@ -124,6 +124,29 @@ def test_few_vectors_are_all_found(spark):
     assert [tuple(r) for r in found] == [(0, 1, 1, pytest.approx(5**0.5)), (0, 2, 2, pytest.approx(13**0.5))]
 
 
+def test_each_part_meets_its_queries_once(spark, monkeypatch):
+    """However many queries there are, a part is compared once per share of them, and few candidates
+    are left beyond a query's nearest list."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3_000, 16)).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>").repartition(6)
+    monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 8)
+    calls, compare = spark.sparkContext.accumulator(0), neighbours.nearest
+
+    def counted(*given):
+        calls.add(1)
+        return compare(*given)
+
+    monkeypatch.setattr(neighbours, "nearest", counted)
+    found = neighbours.search(rows, F.col("vec_id") % 5 == 0, k=5).toPandas()
+    assert 0 < calls.value <= 2 * 54  # two passes over the lists, the square root of the vectors
+    near = np.sqrt(((x[::5, None].astype(float) - x[None]) ** 2).sum(axis=2))
+    near[np.arange(600), np.arange(0, 3_000, 5)] = np.inf
+    best = {(5 * q, i) for q, row in enumerate(near.argsort(axis=1)[:, :5].tolist()) for i in row}
+    assert len(found) == 3_000 and len(best & {*zip(found["query_id"], found["vec_id"])}) >= 0.9 * len(best)
+    assert all(near[q // 5, i] == s for q, i, s in zip(found["query_id"], found["vec_id"], found["score"]))
+
+
 def test_whitening_equals_a_double_precision_solution(spark, vector_rows, monkeypatch):
     monkeypatch.setattr(whitening, "MERGED_AT_ONCE", 3)
     got = whitening.whiten(vectors(spark, vector_rows), components=4).toPandas()
