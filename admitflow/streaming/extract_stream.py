@@ -49,16 +49,20 @@ EXTRACT_SCHEMA = T.StructType(
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def use_rocksdb_state_store(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session chose a provider already.
 
     The provider is fixed when a checkpoint is first written, so call this before
-    starting a query on a new checkpoint."""
+    starting a query on a new checkpoint. Micro-batches save the changes of the state, not all
+    of it, unless the session says otherwise."""
     current = spark.conf.get(_STATE_STORE_CONF, None)
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(_STATE_STORE_CONF, _ROCKSDB)
+    if _CHANGELOG_CONF not in spark.conf.getAll:
+        spark.conf.set(_CHANGELOG_CONF, "true")
 
 
 def read_extract_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
