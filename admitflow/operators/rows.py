@@ -30,3 +30,12 @@ def anti_join_rows(left: DataFrame, right: DataFrame, columns: Sequence[str]) ->
     """Rows of `left` with no equal row (all columns, null-safe) in `right`."""
     right_keys = right.select(*columns).distinct()
     return left.join(right_keys, null_safe_match(left, right_keys, columns), "left_anti")
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits of a SHA-256 over the columns' values, each with its length, and null apart from any
+    text: equal for equal rows and, for all practical purposes, only for those. Rows that are wide
+    are counted and matched by it with a fraction of the traffic."""
+    texts = [F.col(c).cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, 16)

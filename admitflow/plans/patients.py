@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from admitflow.functions import exprs as X
 from admitflow.functions.text import normalized_name
 from admitflow.operators.aggregates import sorted_distinct_array
-from admitflow.operators.materialize import broadcast_if_small
-from admitflow.operators.rows import null_safe_match
+from admitflow.operators.materialize import broadcast_if_small, materialize
+from admitflow.operators.rows import null_safe_match, row_digest
 from admitflow.schema import ADMISSION_COLUMNS
 
 # A patient's key: these columns and the first birth year of the chain.
@@ -75,6 +75,15 @@ def _elapsed(events: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     return days.select(*keys, "day", began.alias(f"{prefix}_began"), F.sum("ends").over(until).alias(f"{prefix}_over"))
 
 
+def _names_in_two_places(stays: DataFrame) -> DataFrame:
+    """Names with stays at two hospitals in one calendar month. Stays that share a day share its month,
+    so no other name has concurrent stays."""
+    last = F.date_sub("discharge_date", 1)
+    months = F.sequence(*[F.year(day) * 12 + F.month(day) for day in (F.col("date_of_admission"), last)])
+    by_month = stays.select("name", "hospital", F.explode(months).alias("_month")).groupBy("name", "_month")
+    return by_month.agg(F.min("hospital").alias("_a"), F.max("hospital").alias("_b")).where("_a != _b").select("name").distinct()
+
+
 def concurrent_stays(admissions: DataFrame) -> DataFrame:
     """Stays that share a day with a stay of the same name at another hospital, with the number of
     such stays. Exact repeats of a row count once; a stay lasts until the day before discharge.
@@ -82,14 +91,12 @@ def concurrent_stays(admissions: DataFrame) -> DataFrame:
     Two stays overlap when each begins before the other is over. So the stays that overlap one are
     those that began before its discharge less those over by its admission, and these two numbers
     come from running totals over days. The totals of the stay's own hospital are taken off. No pairs
-    are formed: a common name has one row per day, or per hospital and day, in the running totals."""
-    stays = (
-        admissions.where("discharge_date > date_of_admission")
-        .groupBy(*ADMISSION_COLUMNS).agg(F.count(F.lit(1)))
-        .groupBy(*STAY).agg(X.money_total("billing_amount").alias("total_billed"))
-    )
-    several = stays.groupBy("name").agg(F.min("hospital").alias("_a"), F.max("hospital").alias("_b")).where("_a != _b").select("name")
-    stays = stays.join(several, "name", "left_semi")
+    are formed: a common name has one row per day, or per hospital and day, in the running totals.
+    Names that were never at two hospitals in one month are left out first, most of a usual table."""
+    others = [c for c in ADMISSION_COLUMNS if c not in (*STAY, "billing_amount")]
+    rows = admissions.where("discharge_date > date_of_admission").select(*STAY, "billing_amount", row_digest(others).alias("_others"))
+    stays = rows.join(broadcast_if_small(_names_in_two_places(rows), max_rows=500_000), "name", "left_semi").distinct()
+    stays = materialize(stays.groupBy(*STAY).agg(X.money_total("billing_amount").alias("total_billed")))
     event = F.explode(
         F.array(
             F.struct(F.col("date_of_admission").alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
