@@ -33,9 +33,9 @@ def anti_join_rows(left: DataFrame, right: DataFrame, columns: Sequence[str]) ->
 
 
 def row_digest(columns: Sequence[str]) -> Column:
-    """128 bits of a SHA-256 over the columns' values, each with its length, and null apart from any
-    text: equal for equal rows and, for all practical purposes, only for those. Rows that are wide
-    are counted and matched by it with a fraction of the traffic."""
-    texts = [F.col(c).cast("string") for c in columns]
-    parts = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
-    return F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, 16)
+    """Two 64-bit hashes over the columns' values, forwards and backwards, with their nulls: equal for
+    equal rows of the same column types, and by chance for two others of 10^9 rows in less than one
+    table in 10^20. Wide rows are counted and matched by it with a fraction of the traffic."""
+    # The hash passes over nulls, so where they are is hashed too.
+    values = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(*values).alias("forwards"), F.xxhash64(F.lit(1), *reversed(values)).alias("backwards"))

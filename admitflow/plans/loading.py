@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitflow.operators.materialize import broadcast_if_small, materialize
-from admitflow.operators.rows import anti_join_rows, null_safe_match, row_counts
+from admitflow.operators.rows import anti_join_rows, null_safe_match, row_counts, row_digest
 from admitflow.plans import analyses, cleaning
 from admitflow.schema import ADMISSION_COLUMNS
 from admitflow.sources import warehouse
@@ -59,12 +59,14 @@ def rows_like(table: DataFrame, batch: DataFrame, max_broadcast_rows: int = 200_
 def already_loaded_records(admissions: DataFrame, extract: DataFrame) -> DataFrame:
     """Distinct cleaned rows that the table already holds, with the number of copies there.
 
-    The table side is first collapsed to one row per distinct value with its count, so the
-    join sees each value once however often a batch was appended."""
-    cleaned = materialize(cleaning.clean_extract(extract).distinct())
-    copies = row_counts(rows_like(admissions, cleaned), ADMISSION_COLUMNS, "existing_copies")
-    joined = cleaned.join(copies, null_safe_match(cleaned, copies, ADMISSION_COLUMNS), "inner")
-    return joined.select(*[cleaned[c] for c in ADMISSION_COLUMNS], copies["existing_copies"])
+    Rows are matched and counted by a digest of all their columns, so of the table only digests are
+    sent between tasks, once, and none but those of the batch's own rows when the batch is small."""
+    cleaned = materialize(cleaning.clean_extract(extract).distinct().withColumn("_row", row_digest(ADMISSION_COLUMNS)))
+    first, last = cleaned.agg(F.min("date_of_admission"), F.max("date_of_admission")).first()
+    table = warehouse.table_rows(admissions).where(F.col("date_of_admission").between(F.lit(first), F.lit(last))).select(row_digest(ADMISSION_COLUMNS).alias("_row"))
+    same = table.join(broadcast_if_small(cleaned.select("_row"), max_rows=200_000), "_row", "left_semi")
+    copies = row_counts(same, ["_row"], "existing_copies")
+    return cleaned.join(copies, "_row").select(*ADMISSION_COLUMNS, "existing_copies")
 
 
 @dataclass

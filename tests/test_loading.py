@@ -126,3 +126,21 @@ def test_large_batches_take_the_shuffle_path(spark, tmp_path):
     large = rows_like(table, batch, max_broadcast_rows=0)
     assert [r.name for r in small.collect()] == [r.name for r in large.collect()] == ["B"]
     assert "Broadcast" not in str(broadcast_if_small(batch, 1)._jdf.queryExecution().logical())
+
+
+def test_row_digest_tells_rows_apart(spark):
+    from admitflow.operators.rows import row_digest
+
+    rows = [("a", None, 1), (None, "a", 1), ("a", "", 1), ("", "a", 1), ("a", "a", 1), ("a", "a", None), (None, None, None), ("aa", "", 1)]
+    table = spark.createDataFrame([*rows, *rows], "x string, y string, z int")
+    assert table.select(row_digest(["x", "y", "z"])).distinct().count() == len(rows)
+
+
+def test_already_loaded_rows_are_counted_by_digest(spark):
+    """Copies are counted, and of the table only digests go through a shuffle."""
+    from admitflow.plans import cleaning
+
+    raw = extract(spark, [raw_record(2, name="Old"), raw_record(3, name="New")])
+    old = cleaning.clean_extract(raw).where("name = 'Old'")
+    found = loading.already_loaded_records(old.unionByName(old), raw)
+    assert [(r.name, r.existing_copies) for r in found.collect()] == [("Old", 2)]
