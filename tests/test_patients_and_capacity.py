@@ -246,3 +246,14 @@ def test_leaving_out_a_risk_factor(spark):
     rules = X.RiskRules(age=[(">=", 70, 9)], tiers=[(">=", 9, "old")], lowest_tier="young")
     moved = {(r["risk_tier"], r["tier_without_factor"]) for r in associations.risk_factor_influence(admissions(spark, rows), rules).where(F.col("factor") == "age").collect()}
     assert moved == {("old", "young"), ("young", "young")}
+
+
+def test_only_names_at_two_hospitals_in_a_month_are_compared(spark):
+    day = datetime.date
+    rows = [
+        ("both", "A", day(2023, 1, 30), day(2023, 3, 2)), ("both", "B", day(2023, 3, 1), day(2023, 3, 5)),
+        ("apart", "A", day(2023, 1, 30), day(2023, 2, 1)), ("apart", "B", day(2023, 2, 1), day(2023, 2, 5)),
+        ("one", "A", day(2023, 1, 1), day(2023, 1, 9)), ("one", "A", day(2023, 1, 2), day(2023, 1, 5)),
+    ]
+    stays = spark.createDataFrame(rows, "name string, hospital string, date_of_admission date, discharge_date date")
+    assert [r.name for r in patients._names_in_two_places(stays).collect()] == ["both"]
