@@ -81,8 +81,8 @@ def contract_reasons(field: Callable[[str], Column] = F.col) -> Column:
     return X.check_labels(contract_checks(field))
 
 
-def typed_admissions(valid: DataFrame) -> DataFrame:
-    """Valid normalized records as typed admissions rows, in table column order."""
+def typed_admissions(valid: DataFrame, *others: Column) -> DataFrame:
+    """Valid normalized records as typed admissions rows, in table column order, then `others`."""
     columns = []
     for c in ADMISSION_COLUMNS:
         if c == "age":
@@ -93,7 +93,7 @@ def typed_admissions(valid: DataFrame) -> DataFrame:
             columns.append(R.iso_date(c).alias(c))
         else:
             columns.append(F.col(c))
-    return valid.select(*columns)
+    return valid.select(*columns, *others)
 
 
 @dataclass

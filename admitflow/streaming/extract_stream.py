@@ -79,22 +79,19 @@ def drop_nearby_copies(records: DataFrame) -> DataFrame:
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(~batch.to_pandas().duplicated()))
+            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
     return records.mapInArrow(distinct, records.schema)
 
 
 def deduplicated_records(stream: DataFrame) -> DataFrame:
-    """Normalised records, each distinct record once over the whole stream, with the
-    reasons it breaks the table contract (empty when valid)."""
-    normalized = drop_nearby_copies(cleaning.normalized_records(stream)).dropDuplicates(ADMISSION_COLUMNS)
-    return normalized.withColumn("reasons", cleaning.contract_reasons())
+    """Normalised records, each distinct record once over the whole stream."""
+    return drop_nearby_copies(cleaning.normalized_records(stream)).dropDuplicates(ADMISSION_COLUMNS)
 
 
 def cleaned_rows(stream: DataFrame) -> DataFrame:
     """The typed admission rows of the valid deduplicated records of a stream."""
-    records = deduplicated_records(stream)
-    return cleaning.typed_admissions(records.where(F.size("reasons") == 0).drop("reasons"))
+    return cleaning.typed_admissions(deduplicated_records(stream).where(F.size(cleaning.contract_reasons()) == 0))
 
 
 def _batch_folder(path: str, name: str, batch_id: int) -> str:
@@ -149,13 +146,18 @@ def start_extract_load(
     checkpoint and committed together with the batch's rows."""
     use_rocksdb_state_store(spark)
     records = deduplicated_records(read_extract_stream(spark, landing_dir, max_files_per_trigger))
+    # Typed rows, and beside them the record as sent where it is invalid: one kept copy of a batch
+    # serves the contract check and both writes.
+    rejected = F.when(cleaning.breaks_contract(), F.struct(*ADMISSION_COLUMNS, cleaning.contract_reasons().alias("reasons")))
+    records = cleaning.typed_admissions(records, rejected.alias("rejected"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         load = _load_name(spark, name, checkpoint)
         batch = batch.persist()
-        valid = cleaning.typed_admissions(batch.where(F.size("reasons") == 0).drop("reasons"))
-        warehouse.append(valid, table_path, load_id=f"{load}-{batch_id:012d}")
-        batch.where(F.size("reasons") > 0).write.mode("overwrite").parquet(_batch_folder(rejects_path, load, batch_id))
+        valid = batch.where(F.col("rejected").isNull()).drop("rejected")
+        warehouse.check_batch(valid)
+        warehouse.append(valid, table_path, load_id=f"{load}-{batch_id:012d}", check=False)
+        batch.where(F.col("rejected").isNotNull()).select("rejected.*").write.mode("overwrite").parquet(_batch_folder(rejects_path, load, batch_id))
         batch.unpersist()
 
     return _start(records, write, checkpoint, name, processing_time=processing_time)

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from admitflow.plans import analyses, cleaning
+from admitflow.schema import ADMISSION_COLUMNS
 from admitflow.sources import warehouse
 from admitflow.streaming import extract_stream as S
 from tests.conftest import assert_same_rows
@@ -131,3 +132,18 @@ def test_copies_of_one_record_are_dropped_before_the_shuffle(spark):
     left = S.drop_nearby_copies(records)
     assert left.count() <= 4 * 4  # four distinct rows in each of at most four Arrow batches
     assert_same_rows(left.distinct().collect(), records.distinct().collect())
+
+
+def test_a_batch_is_kept_once(spark, tmp_path, monkeypatch):
+    first, _ = waves(spark)
+    land(first.unionByName(extract(spark, [raw_record(90, age="unknown")])), str(tmp_path / "landing"), 1)
+    kept, frame = [], type(first)
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    table, rejects = str(tmp_path / "table"), str(tmp_path / "rejects")
+    S.start_extract_load(spark, str(tmp_path / "landing" / "*"), table, rejects, str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(kept) == 1
+    assert_same_rows(warehouse.read_table(spark, table).collect(), cleaning.clean_extract(first).collect())
+    rejected = spark.read.parquet(rejects).drop(warehouse.LOAD_ID)
+    assert rejected.columns == [*ADMISSION_COLUMNS, "reasons"]
+    assert [(r.age, r.reasons) for r in rejected.collect()] == [("unknown", ["age:not_a_number"])]
