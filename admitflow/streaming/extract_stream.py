@@ -91,7 +91,7 @@ def deduplicated_records(stream: DataFrame) -> DataFrame:
 
 def cleaned_rows(stream: DataFrame) -> DataFrame:
     """The typed admission rows of the valid deduplicated records of a stream."""
-    return cleaning.typed_admissions(deduplicated_records(stream).where(F.size(cleaning.contract_reasons()) == 0))
+    return cleaning.typed_admissions(deduplicated_records(stream).where(~cleaning.breaks_contract()))
 
 
 def _batch_folder(path: str, name: str, batch_id: int) -> str:

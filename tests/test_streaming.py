@@ -147,3 +147,10 @@ def test_a_batch_is_kept_once(spark, tmp_path, monkeypatch):
     rejected = spark.read.parquet(rejects).drop(warehouse.LOAD_ID)
     assert rejected.columns == [*ADMISSION_COLUMNS, "reasons"]
     assert [(r.age, r.reasons) for r in rejected.collect()] == [("unknown", ["age:not_a_number"])]
+
+
+def test_valid_rows_are_found_without_listing_reasons(spark):
+    first, second = waves(spark)
+    rows = S.cleaned_rows(first.unionByName(second))
+    assert "concat_ws" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(rows.collect(), cleaning.clean_extract(first.unionByName(second)).collect())
