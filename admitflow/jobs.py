@@ -187,8 +187,8 @@ def clean_extract(spark: SparkSession, data_dir: str, output: str | None = None)
     """Runs the cleaning job: the cleaned rows, also published as header CSV in the folder `output`
     (by default `clean_extract` under the shared work folder) with the records set aside and their
     reasons. `loading.current_cleaning` reads the last run's output there."""
-    folder = output or shared_path(spark, "clean_extract")
-    return loading.publish_cleaning_job(read_admission_extract(spark, data_dir), folder).rows
+    folder, run = (output, None) if output else (shared_path(spark, "clean_extract"), work_path(spark, "clean_extract"))
+    return loading.publish_cleaning_job(read_admission_extract(spark, data_dir), folder, run=run).rows
 
 
 def extract_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

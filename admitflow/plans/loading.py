@@ -89,11 +89,13 @@ def run_cleaning_job(extract: DataFrame, cleaned_csv: str, rejects: str, date_fo
     return CleaningOutput(rows=result.rows, cleaned_csv=cleaned_csv, rejects=rejects)
 
 
-def publish_cleaning_job(extract: DataFrame, folder: str, date_formats: Mapping[str, str] | None = None) -> CleaningOutput:
-    """Runs the cleaning job into a new run folder under `folder` and then names that run the current
+def publish_cleaning_job(
+    extract: DataFrame, folder: str, date_formats: Mapping[str, str] | None = None, run: str | None = None
+) -> CleaningOutput:
+    """Runs the cleaning job into the new folder `run`, by default one under `folder`, and then names that run the current
     one, so its output replaces that of the run before for everyone who reads `current_cleaning`. An
     unfinished run is never current, and earlier runs stay for readers that still use them."""
-    run = f"{folder}/{warehouse.new_load_id()}"
+    run = run or f"{folder}/{warehouse.new_load_id()}"
     output = run_cleaning_job(extract, f"{run}/cleaned_csv", f"{run}/rejects", date_formats)
     named = extract.sparkSession.range(1, numPartitions=1).select(
         F.current_timestamp().alias("published_at"), F.lit(output.cleaned_csv).alias("cleaned_csv"), F.lit(output.rejects).alias("rejects")
