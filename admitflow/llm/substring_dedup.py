@@ -177,15 +177,16 @@ def _remove(texts: pa.Array, intervals: pa.Array) -> pa.Array:
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, hot: int = HOT_ANCHOR) -> DataFrame:
     """Per document with repeated windows: doc_id and `intervals`, a list of word ranges (low,
-    high) that cover them. A document's ranges may overlap. `docs`: doc_id (integer), text."""
+    high) that cover them. A document's ranges may overlap. `docs`: doc_id (integer), text. Other
+    columns are not used, but travel with the text: a caller that joins `docs` to the result by doc_id
+    then reads the same shuffle again, and texts cross the network once."""
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
     path = work_path(spark, "anchors")
-    texts.mapInArrow(_anchors(window), "doc_id long, anchor long, times long").write.parquet(path)
+    docs.select("doc_id", "text").mapInArrow(_anchors(window), "doc_id long, anchor long, times long").write.parquet(path)
     anchors = spark.read.parquet(path)
     often = anchors.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor", (F.col("n") > hot).alias("hot"))
     repeated = anchors.join(often, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "hot")).alias("repeated"))
-    around = texts.join(repeated, "doc_id", "left").select("doc_id", "text", "repeated")
+    around = docs.join(repeated, "doc_id", "left")
     dealt = around.mapInArrow(_stretches(window), "shard long, doc_id long, start long, words binary").repartition("shard").sortWithinPartitions("shard")
     found = dealt.mapInArrow(_repeated_intervals(window), "doc_id long, low long, high long")
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("intervals"))
@@ -196,7 +197,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, hot: int = HOT_A
     the remaining words joined by single spaces."""
     remove = F.arrow_udf(_remove, "struct<n_words: long, n_removed: long, kept: string>").asNondeterministic()
     # A digest of id and text tells rows apart, as two texts may share an id or have none.
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    found = repeated_passages(rows.select(F.col("row").alias("doc_id"), "text"), window, hot).withColumnRenamed("doc_id", "row")
-    joined = rows.join(found, "row", "left")
-    return joined.select("doc_id", remove("text", "intervals").alias("r")).select("doc_id", "r.*")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.col("doc_id").alias("id"))
+    joined = rows.join(repeated_passages(rows, window, hot), "doc_id", "left")
+    return joined.select(F.col("id").alias("doc_id"), remove("text", "intervals").alias("r")).select("doc_id", "r.*")

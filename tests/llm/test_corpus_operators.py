@@ -287,3 +287,15 @@ def test_empty_tables(spark):
     ]
     assert [f.count() for f in frames] == [0] * len(frames)
     assert quality_rules.learn(quality_rules.text_statistics(docs), labels) == []
+
+
+def test_texts_are_shuffled_once_to_find_and_remove_repeats(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, f"{passage} one"), (2, f"two {passage}"), (3, "three")], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = substring_dedup.remove_repeats(docs)
+        assert sorted((r["doc_id"], r["kept"]) for r in kept.collect()) == [(1, "one"), (2, "two"), (3, "three")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ReusedExchange" in kept._jdf.queryExecution().executedPlan().toString()
