@@ -71,7 +71,9 @@ class WordEncoder:
         vocab = parsed["model"]["vocab"]
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.ends_word[[i for token, i in vocab.items() if token.endswith(parsed["model"]["end_of_word_suffix"])]] = True
-        self.stops = re.compile(rb"([A-Za-z0-9])([,.])(?=\s)").sub
+        # A search for one fixed byte is several times faster than one for a class of them.
+        self.commas = re.compile(rb",(?=\s)(?<=[A-Za-z0-9],)").sub
+        self.stops = re.compile(rb"\.(?=\s)(?<=[A-Za-z0-9]\.)").sub
         self.known: dict[bytes, bytes] = {}
 
     def ids_of(self, words: list[bytes]) -> list[bytes]:
@@ -102,7 +104,7 @@ class WordEncoder:
     def encode(self, texts: list[bytes], end_id: int) -> list[bytes]:
         # Case and a comma or stop after a letter don't change a word's ids, so they are set apart
         # and fewer words differ. Texts that may hold an added token keep their case.
-        apart = [self.stops(rb"\1 \2", t if b"<|" in t else t.lower()).translate(PLAIN_SPACES) for t in texts]
+        apart = [self.stops(b" .", self.commas(b" ,", t if b"<|" in t else t.lower())).translate(PLAIN_SPACES) for t in texts]
         split = pc.split_pattern(pa.array(apart, pa.large_binary()), b" ")
         words = split.values.dictionary_encode()
         ids = pa.array(self.ids_of(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
